@@ -193,3 +193,30 @@ def run_acceptance_checks(ledger: DataFrame, lines: DataFrame) -> DataFrame:
         has_lb.alias("has_leaderboard"),
         (has_models & has_primary & has_lb).alias("passed"),
     )
+
+
+def dataset_run_health(ledger: DataFrame, long_lb: DataFrame) -> DataFrame:
+    """Per (suite, dataset): run counts, success share, last finish, and the
+    best rank-1 score (finite) with its model over all batches."""
+    runs = ledger.filter(F.col("dataset_name").isNotNull())
+    counts = runs.groupBy("suite", "dataset_name").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count_if(F.col("is_success")).alias("n_success"),
+        F.count_distinct("batch_id").alias("n_batches"),
+        F.max("finished_at").alias("last_finished_at"),
+    )
+    tops = long_lb.filter((F.col("rank") == 1) & F.col("rank_value").isNotNull() & F.col("dataset_name").isNotNull())
+    # Greatest score; ties by least (batch_id, source_file, row_seq).
+    best = tops.groupBy("suite", "dataset_name").agg(
+        F.max("rank_value").alias("best_score"),
+    )
+    tied = tops.join(best, ["suite", "dataset_name"]).filter(F.col("rank_value") == F.col("best_score"))
+    best_model = tied.groupBy("suite", "dataset_name").agg(
+        F.min_by("model", F.struct("batch_id", "source_file", "row_seq")).alias("best_model"),
+        F.first("best_score").alias("best_score"),
+    )
+    return counts.join(best_model, ["suite", "dataset_name"], "left").select(
+        "suite", "dataset_name", "n_runs", "n_success",
+        (F.col("n_success") / F.col("n_runs")).alias("success_share"),
+        "n_batches", "last_finished_at", "best_score", "best_model",
+    )

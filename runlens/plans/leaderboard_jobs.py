@@ -50,3 +50,8 @@ def model_win_counts(spark: SparkSession, base: str) -> DataFrame:
 def run_acceptance_checks(spark: SparkSession, base: str) -> DataFrame:
     """Models, primary metric and leaderboard present for successful tabular runs."""
     return LB.run_acceptance_checks(ledger(spark, base), table(spark, base, "leaderboard_rows"))
+
+
+def dataset_run_health(spark: SparkSession, base: str) -> DataFrame:
+    """Run counts, success share, last finish and best score per suite and dataset."""
+    return LB.dataset_run_health(ledger(spark, base), long_lb(spark, base))
