@@ -54,3 +54,22 @@ def read_ledger_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .withColumn("row_seq", F.monotonically_increasing_id())
         .withColumn("top_n", F.col("top_n").try_cast("int"))
     )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def stream_path(table_dir: str, name: str) -> str:
+    """Path a file stream reads for a table: its folder of landed files, or a
+    one-file glob when the table is a single Parquet file."""
+    import os
+
+    path = table_path(table_dir, name)
+    if os.path.isfile(path):
+        return path[:-1] + "[t]"
+    return path

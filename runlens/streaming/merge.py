@@ -1,0 +1,47 @@
+"""Keyed merge of micro-batch results into a stored table.
+
+The table is partitioned into hash buckets of the key; a merge reads only
+the buckets its updates touch, combines old and new rows per key, and
+overwrites those buckets (dynamic partition overwrite). With an associative,
+idempotent combine, re-running a micro-batch after a failure gives the same
+table, which makes ``foreachBatch`` sinks exactly-once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runlens.session import checkpoint_dir
+from runlens.sources.tables import path_exists
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return (F.abs(F.xxhash64(*[F.col(k) for k in keys])) % buckets).cast("int")
+
+
+def merge_into(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Merge ``updates`` into the table at ``path``. ``combine`` receives the
+    union of stored and new rows (same columns) and returns one row per key."""
+    new = updates.withColumn("bucket", bucket_of(keys, buckets))
+    if path_exists(spark, path):
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        old = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
+        both = old.unionByName(new)
+    else:
+        both = new
+    merged = combine(both.drop("bucket")).withColumn("bucket", bucket_of(keys, buckets))
+    checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
