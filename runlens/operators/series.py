@@ -14,7 +14,9 @@ from runlens.operators.sampling import exact_rank
 
 SERIES = ["dataset_id", "item_id"]
 
-ORDER = [F.col("timestamp"), F.col("target").asc_nulls_last(), F.col("price_min"), F.col("price_max")]
+def time_order() -> list[Column]:
+    """Order of points within a series: time, then target (NULL last), prices."""
+    return [F.col("timestamp"), F.col("target").asc_nulls_last(), F.col("price_min"), F.col("price_max")]
 
 
 def positioned(points: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def positioned(points: DataFrame) -> DataFrame:
     NULL last, then price_min, price_max); adds ``position`` and ``n``."""
     rows = points.filter(F.col("item_id").isNotNull())
     bucket = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
-    ranked = exact_rank(rows, SERIES, ORDER, bucket)
+    ranked = exact_rank(rows, SERIES, time_order(), bucket)
     return ranked.withColumnRenamed("_rank", "position").withColumnRenamed("_n", "n")
 
 
