@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import compare as C
 from runlens.plans.common import baseline_and_candidate, long_lb
+from runlens.plans.leaderboard_jobs import LONG_LEADERBOARD_BODY_SQL
 
 METRIC = "accuracy"
 
@@ -63,3 +64,87 @@ def consecutive_batch_deltas(spark: SparkSession, base: str) -> DataFrame:
 def tabular_score_history(spark: SparkSession, base: str) -> DataFrame:
     """Last ten batch scores per dataset and model, right-aligned."""
     return C.tabular_score_history(C.batch_entries(long_lb(spark, base), METRIC))
+
+
+# DuckDB statements of the comparison jobs with the same default parameters
+# (the two newest well-formed tabular batches, metric accuracy).
+_COMPARE_PRELUDE = f"""
+WITH lb AS ({LONG_LEADERBOARD_BODY_SQL}),
+newest AS (
+  SELECT DISTINCT batch_id FROM run_ledger
+  WHERE suite = 'tabular' AND regexp_full_match(batch_id, '\\d{{8}}T\\d{{6}}Z')
+  ORDER BY batch_id DESC LIMIT 2
+),
+params AS (SELECT min(batch_id) AS b, max(batch_id) AS c FROM newest),
+-- latest collapse of all rows of a batch, then the first row per (dataset, model)
+latest_all AS (
+  SELECT lb.* FROM lb
+  JOIN (SELECT batch_id, dataset_name, max(finished_at) AS mx FROM lb GROUP BY ALL) m
+    ON lb.batch_id = m.batch_id AND lb.dataset_name IS NOT DISTINCT FROM m.dataset_name
+  WHERE m.mx IS NULL OR lb.finished_at = m.mx
+),
+dedupe AS (
+  SELECT batch_id, dataset_name, model,
+         arg_min(run_id, (source_file, row_seq, rank)) AS run_id,
+         arg_min(metrics['accuracy'], (source_file, row_seq, rank)) AS score,
+         count(*) - 1 AS n_dropped
+  FROM latest_all WHERE model IS NOT NULL GROUP BY ALL
+),
+-- rows with a model first, then the latest collapse and the first row per key
+modelled AS (SELECT * FROM lb WHERE model IS NOT NULL),
+latest_modelled AS (
+  SELECT modelled.* FROM modelled
+  JOIN (SELECT batch_id, dataset_name, max(finished_at) AS mx FROM modelled GROUP BY ALL) m
+    ON modelled.batch_id = m.batch_id AND modelled.dataset_name IS NOT DISTINCT FROM m.dataset_name
+  WHERE m.mx IS NULL OR modelled.finished_at = m.mx
+),
+side AS (
+  SELECT batch_id, dataset_name, model,
+         arg_min(metrics['accuracy'], (source_file, row_seq, rank)) AS score
+  FROM latest_modelled GROUP BY ALL
+),
+compared AS (
+  SELECT b.dataset_name, b.model, b.score AS baseline_score, c.score AS candidate_score,
+         c.score - b.score AS delta,
+         CASE WHEN b.score <> 0 THEN (c.score - b.score) / b.score * 100 END AS pct_change,
+         false AS lower_is_better,
+         CASE WHEN c.score - b.score IS NOT NULL THEN c.score - b.score > 0 END AS improved,
+         p.b AS baseline_batch_id, p.c AS candidate_batch_id
+  FROM params p
+  JOIN side b ON b.batch_id = p.b
+  JOIN side c ON c.batch_id = p.c AND b.dataset_name IS NOT DISTINCT FROM c.dataset_name AND b.model = c.model
+)
+"""
+
+LATEST_RUN_PER_DATASET_SQL = _COMPARE_PRELUDE + """
+SELECT source_file, row_seq, rank, dataset_name, run_id, model, finished_at
+FROM latest_all, params WHERE latest_all.batch_id = params.c
+"""
+
+DEDUPE_DATASET_MODEL_SQL = _COMPARE_PRELUDE + """
+SELECT dataset_name, model, run_id, score, n_dropped FROM dedupe, params WHERE dedupe.batch_id = params.c
+"""
+
+COMPARE_BATCHES_SQL = _COMPARE_PRELUDE + "SELECT * FROM compared"
+
+UNMATCHED_COMPARE_KEYS_SQL = _COMPARE_PRELUDE + """
+, b AS (SELECT d.* FROM dedupe d, params p WHERE d.batch_id = p.b),
+c AS (SELECT d.* FROM dedupe d, params p WHERE d.batch_id = p.c)
+SELECT 'baseline_only' AS side, dataset_name, model, score FROM b
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.dataset_name IS NOT DISTINCT FROM b.dataset_name AND c.model = b.model)
+UNION ALL
+SELECT 'candidate_only' AS side, dataset_name, model, score FROM c
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.dataset_name IS NOT DISTINCT FROM c.dataset_name AND b.model = c.model)
+"""
+
+COMPARISON_COVERAGE_SQL = _COMPARE_PRELUDE + """
+, counts AS (
+  SELECT (SELECT count(*) FROM compared) AS matched_pairs,
+         (SELECT count(DISTINCT coalesce(dataset_name, '<null>')) FROM side, params WHERE batch_id = params.b) AS baseline_datasets,
+         (SELECT count(DISTINCT coalesce(dataset_name, '<null>')) FROM side, params WHERE batch_id = params.c) AS candidate_datasets,
+         (SELECT count(DISTINCT coalesce(dataset_name, '<null>')) FROM compared) AS matched_datasets
+)
+SELECT matched_pairs, baseline_datasets, candidate_datasets, matched_datasets,
+       CASE WHEN baseline_datasets > 0 THEN matched_datasets / baseline_datasets * 100 END AS pct_baseline_matched
+FROM counts
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import leaderboard as LB
 from runlens.plans.common import ledger, long_lb, table
+from runlens.plans.ledger_jobs import TYPED_LEDGER_SQL, strip_sql
 
 WIDE_METRICS = ["accuracy", "f1", "roc_auc", "r2", "score_val"]
 
@@ -55,3 +56,55 @@ def run_acceptance_checks(spark: SparkSession, base: str) -> DataFrame:
 def dataset_run_health(spark: SparkSession, base: str) -> DataFrame:
     """Run counts, success share, last finish and best score per suite and dataset."""
     return LB.dataset_run_health(ledger(spark, base), long_lb(spark, base))
+
+
+# DuckDB statement of the long leaderboard (tables registered as views).
+_LB_RANK_METRICS = "['accuracy', 'r2', 'roc_auc', 'f1', 'score_test', 'score_val', 'MASE', 'WQL', 'root_mean_squared_error', 'mean_absolute_error']"
+
+LONG_LEADERBOARD_BODY_SQL = f"""
+WITH led AS ({TYPED_LEDGER_SQL}),
+docs AS (
+  SELECT run_id, source, folder,
+         CASE source WHEN 'scores_json' THEN 0 WHEN 'html' THEN 1 WHEN 'models_artifact' THEN 2 ELSE 3 END AS s,
+         CASE folder WHEN 'models-training' THEN 0 WHEN 'models-training-2' THEN 1
+                     WHEN 'leaderboard-evaluation' THEN 2 ELSE 3 END AS f
+  FROM leaderboard_rows GROUP BY ALL
+),
+chosen AS (SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY s, f, folder, source) = 1),
+lines AS (SELECT l.* FROM leaderboard_rows l JOIN chosen c USING (run_id, source, folder)),
+first_line AS (
+  SELECT run_id, source, folder, metrics AS first_metrics FROM lines
+  QUALIFY row_number() OVER (PARTITION BY run_id, source, folder ORDER BY position, entry_id) = 1
+),
+doc_metric AS (
+  SELECT run_id, source, folder,
+         coalesce(
+           list_filter({_LB_RANK_METRICS}, lambda k: list_contains(map_keys(first_metrics), k))[1],
+           list_min(map_keys(first_metrics))) AS rank_metric
+  FROM first_line
+),
+valued AS (
+  SELECT l.*, d.rank_metric,
+         CASE WHEN isfinite(l.metrics[d.rank_metric]) THEN l.metrics[d.rank_metric] END AS value
+  FROM lines l JOIN doc_metric d USING (run_id, source, folder)
+),
+ranked AS (
+  SELECT run_id, source AS leaderboard_source, {strip_sql('model')} AS model,
+         CAST(row_number() OVER (PARTITION BY run_id, source, folder
+                                 ORDER BY value DESC NULLS LAST, position, entry_id) AS INTEGER) AS rank,
+         rank_metric,
+         map_from_entries(list_filter(map_entries(metrics), lambda e: isfinite(e.value))) AS metrics
+  FROM valued
+)
+SELECT led.source_file, led.row_seq, led.batch_id, led.run_id, led.dataset_name, led.state,
+       coalesce(r.leaderboard_source, 'no_file') AS leaderboard_source,
+       r.model, r.rank, r.rank_metric, r.metrics, led.finished_at, led.task_type
+FROM led LEFT JOIN ranked r USING (run_id)
+WHERE led.run_id IS NOT NULL
+"""
+
+LONG_LEADERBOARD_SQL = f"""
+SELECT source_file, row_seq, batch_id, run_id, dataset_name, state, leaderboard_source,
+       model, rank, rank_metric, metrics
+FROM ({LONG_LEADERBOARD_BODY_SQL})
+"""
