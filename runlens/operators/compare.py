@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.exprs import batch_ok, batch_time, pct_change, strip
+from runlens.functions.exprs import batch_time, pct_change, strip
 
 # Metric names whose scores read lower-is-better (as labels only; stored
 # scores are already higher-is-better).
@@ -161,7 +161,7 @@ def score_matrix(long_lb: DataFrame, batch: str, metric: str = "accuracy", lates
 def batch_entries(long_lb: DataFrame, metric: str = "accuracy") -> DataFrame:
     """dedupe per (well-formed batch, dataset, model) with a score, all batches
     at once (the grouping carries batch_id)."""
-    rows = long_lb.filter(batch_ok("batch_id"))
+    rows = long_lb.filter(batch_time("batch_id").isNotNull())
     latest = latest_per_dataset(rows).filter(F.col("model").isNotNull())
     firsts = first_per_model(latest, metric)
     return firsts.filter(F.col("score").isNotNull() & F.col("dataset_name").isNotNull())

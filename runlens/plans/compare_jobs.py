@@ -113,6 +113,13 @@ compared AS (
   FROM params p
   JOIN side b ON b.batch_id = p.b
   JOIN side c ON c.batch_id = p.c AND b.dataset_name IS NOT DISTINCT FROM c.dataset_name AND b.model = c.model
+),
+-- one scored entry per (well-formed batch, dataset, model)
+entries AS (
+  SELECT batch_id, dataset_name, model, score FROM dedupe
+  WHERE score IS NOT NULL AND dataset_name IS NOT NULL
+    AND regexp_full_match(batch_id, '\\d{{8}}T\\d{{6}}Z')
+    AND try_strptime(batch_id, '%Y%m%dT%H%M%SZ') IS NOT NULL
 )
 """
 
@@ -148,3 +155,40 @@ SELECT matched_pairs, baseline_datasets, candidate_datasets, matched_datasets,
        CASE WHEN baseline_datasets > 0 THEN matched_datasets / baseline_datasets * 100 END AS pct_baseline_matched
 FROM counts
 """
+
+CHANGED_SCORES_SQL = _COMPARE_PRELUDE + """
+SELECT dataset_name, model, baseline_score, candidate_score, delta, pct_change
+FROM compared WHERE coalesce(delta, 0) <> 0
+"""
+
+SCORE_MATRIX_DATASET_MODEL_SQL = _COMPARE_PRELUDE + """
+, cells AS (
+  SELECT dataset_name, model, arg_min(metrics['accuracy'], (source_file, row_seq, rank)) AS score
+  FROM latest_all, params
+  WHERE latest_all.batch_id = params.c AND dataset_name IS NOT NULL AND model IS NOT NULL
+    AND metrics['accuracy'] IS NOT NULL
+  GROUP BY ALL
+),
+rng AS (SELECT min(score) AS value_min, max(score) AS mx FROM cells)
+SELECT dataset_name, model, score, value_min,
+       CASE WHEN value_min = mx THEN mx + 0.000001 ELSE mx END AS value_max
+FROM cells, rng
+"""
+
+CONSECUTIVE_BATCH_DELTAS_SQL = _COMPARE_PRELUDE + """
+SELECT dataset_name, model, batch_id, previous_batch_id, score, previous_score,
+       score - previous_score AS delta,
+       CASE WHEN previous_score <> 0 THEN (score - previous_score) / previous_score * 100 END AS pct_change
+FROM (
+  SELECT *, lag(batch_id) OVER w AS previous_batch_id, lag(score) OVER w AS previous_score
+  FROM entries WINDOW w AS (PARTITION BY dataset_name, model ORDER BY batch_id)
+)
+WHERE previous_batch_id IS NOT NULL
+"""
+
+TABULAR_SCORE_HISTORY_SQL = _COMPARE_PRELUDE + """
+SELECT dataset_name, model, CAST(11 - rn AS INTEGER) AS run_index, batch_id,
+       strptime(batch_id, '%Y%m%dT%H%M%SZ') AS run_time, score
+FROM (SELECT *, row_number() OVER (PARTITION BY dataset_name, model ORDER BY batch_id DESC) AS rn FROM entries)
+WHERE rn <= 10
+"""

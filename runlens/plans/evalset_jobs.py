@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import evalsets as V
 from runlens.plans.common import table
+from runlens.plans.ledger_jobs import strip_sql
 
 
 def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -109,3 +110,15 @@ def rendered_documents(spark: SparkSession, base: str) -> DataFrame:
     html = V.render_html(docs).select(F.lit("html").alias("format"), "doc_id", F.col("html").alias("body"))
     md = V.render_markdown(docs).select(F.lit("md").alias("format"), "doc_id", F.col("markdown").alias("body"))
     return html.unionByName(md)
+
+
+# DuckDB statement of the corpus load (tables registered as views).
+_TITLE = strip_sql("coalesce(title, '')")
+_TEXT = strip_sql("coalesce(text, '')")
+CORPUS_LAST_WINS_SQL = f"""
+SELECT doc_id, {_TITLE} AS title, {_TEXT} AS text,
+       CASE WHEN {_TITLE} <> '' AND {_TEXT} <> '' THEN {_TITLE} || chr(10) || chr(10) || {_TEXT}
+            WHEN {_TITLE} <> '' THEN {_TITLE} ELSE {_TEXT} END AS passage,
+       lang, source
+FROM (SELECT * FROM corpus QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY line_no DESC) = 1)
+"""

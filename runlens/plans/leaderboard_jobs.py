@@ -92,13 +92,14 @@ ranked AS (
   SELECT run_id, source AS leaderboard_source, {strip_sql('model')} AS model,
          CAST(row_number() OVER (PARTITION BY run_id, source, folder
                                  ORDER BY value DESC NULLS LAST, position, entry_id) AS INTEGER) AS rank,
-         rank_metric,
+         rank_metric, value AS rank_value,
          map_from_entries(list_filter(map_entries(metrics), lambda e: isfinite(e.value))) AS metrics
   FROM valued
 )
 SELECT led.source_file, led.row_seq, led.batch_id, led.run_id, led.dataset_name, led.state,
        coalesce(r.leaderboard_source, 'no_file') AS leaderboard_source,
-       r.model, r.rank, r.rank_metric, r.metrics, led.finished_at, led.task_type
+       r.model, r.rank, r.rank_metric, r.metrics, r.rank_value,
+       led.finished_at, led.task_type, led.suite, led.top_n
 FROM led LEFT JOIN ranked r USING (run_id)
 WHERE led.run_id IS NOT NULL
 """
@@ -108,3 +109,31 @@ SELECT source_file, row_seq, batch_id, run_id, dataset_name, state, leaderboard_
        model, rank, rank_metric, metrics
 FROM ({LONG_LEADERBOARD_BODY_SQL})
 """
+
+MODEL_WIN_COUNTS_SQL = f"""
+WITH lb AS ({LONG_LEADERBOARD_BODY_SQL}),
+d AS (SELECT *, lower({strip_sql('task_type')}) AS tt FROM lb WHERE leaderboard_source <> 'no_file'),
+runs AS (SELECT tt, count(DISTINCT (source_file, row_seq)) AS runs FROM d GROUP BY tt),
+wins AS (SELECT tt, model, count(*) AS wins FROM d WHERE rank = 1 AND model IS NOT NULL GROUP BY ALL)
+SELECT wins.tt AS task_type, model, wins, runs, wins / runs AS win_share
+FROM wins JOIN runs ON wins.tt IS NOT DISTINCT FROM runs.tt
+"""
+
+DATASET_RUN_HEALTH_SQL = f"""
+WITH led AS ({TYPED_LEDGER_SQL}),
+lb AS ({LONG_LEADERBOARD_BODY_SQL}),
+counts AS (
+  SELECT suite, dataset_name, count(*) AS n_runs, count(*) FILTER (WHERE is_success) AS n_success,
+         count(DISTINCT batch_id) AS n_batches, max(finished_at) AS last_finished_at
+  FROM led WHERE dataset_name IS NOT NULL GROUP BY ALL
+),
+best AS (
+  SELECT suite, dataset_name, rank_value AS best_score, model AS best_model FROM lb
+  WHERE rank = 1 AND rank_value IS NOT NULL AND dataset_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY suite, dataset_name
+                             ORDER BY rank_value DESC, batch_id, source_file, row_seq) = 1
+)
+SELECT suite, dataset_name, n_runs, n_success, n_success / n_runs AS success_share, n_batches,
+       last_finished_at, best_score, best_model
+FROM counts LEFT JOIN best USING (suite, dataset_name)
+"""
