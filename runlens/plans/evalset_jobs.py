@@ -122,3 +122,14 @@ SELECT doc_id, {_TITLE} AS title, {_TEXT} AS text,
        lang, source
 FROM (SELECT * FROM corpus QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY line_no DESC) = 1)
 """
+
+_RELEVANCE = strip_sql("relevance")
+PARSE_JUDGEMENTS_SQL = f"""
+SELECT qid, doc_id, grade, coalesce(grade > 0, false) AS relevant, n_rows
+FROM (
+  SELECT qid, doc_id,
+         max(CASE WHEN regexp_full_match({_RELEVANCE}, '[+-]?\\d+') THEN TRY_CAST({_RELEVANCE} AS INTEGER) END) AS grade,
+         CAST(count(*) AS INTEGER) AS n_rows
+  FROM judgements GROUP BY qid, doc_id
+)
+"""
