@@ -48,3 +48,8 @@ def predictor_sizes(spark: SparkSession, base: str) -> DataFrame:
 def model_artifact_links(spark: SparkSession, base: str) -> DataFrame:
     """Each leaderboard model linked to its predictor size and notebook."""
     return A.model_artifact_links(table(spark, base, "leaderboard_rows"), table(spark, base, "artifact_objects"))
+
+
+def indexing_report_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Totals and checks of every document-indexing report in the listing."""
+    return A.indexing_report_checks(table(spark, base, "artifact_objects"))

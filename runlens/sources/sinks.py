@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
-    """Parquet table partitioned by ``by``; rows are clustered by the partition
-    columns first so each task writes few files."""
+def write_partitioned(
+    df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", spread: int = 8
+) -> None:
+    """Parquet table partitioned by ``by``.
+
+    Rows are clustered by the partition columns plus a hash spread over
+    ``spread`` tasks, so each task writes few files and a hot partition value
+    (one batch holding a third of the rows) is written by ``spread`` tasks
+    rather than one.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     (
-        df.repartition(*[F.col(c) for c in by])
+        df.repartition(*[F.col(c) for c in by], salt)
         .write.mode(mode)
         .partitionBy(*by)
         .parquet(path)
