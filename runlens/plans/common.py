@@ -3,6 +3,8 @@ default parameters derived from the data."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,21 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def ledger(spark: SparkSession, base: str) -> DataFrame:
-    return typed_ledger(table(spark, base, "run_ledger"))
+def ledger(spark: SparkSession, base: str, batches: Sequence[str] | None = None) -> DataFrame:
+    """The typed ledger; with ``batches``, only rows of those batch ids.
+
+    The batch filter is applied to the raw rows: copies of a row share its
+    batch id, so filtering before the per-key dedupe is exact, and it reaches
+    the Parquet scan (a filter above the dedupe on a non-key column cannot).
+    """
+    raw = table(spark, base, "run_ledger")
+    if batches is not None:
+        raw = raw.filter(F.col("batch_id").isin(*batches))
+    return typed_ledger(raw)
 
 
-def long_lb(spark: SparkSession, base: str) -> DataFrame:
-    return long_leaderboard(ledger(spark, base), table(spark, base, "leaderboard_rows"))
+def long_lb(spark: SparkSession, base: str, batches: Sequence[str] | None = None) -> DataFrame:
+    return long_leaderboard(ledger(spark, base, batches), table(spark, base, "leaderboard_rows"))
 
 
 def newest_batches(spark: SparkSession, base: str, suite: str = "tabular", k: int = 2) -> list[str]:

@@ -16,44 +16,44 @@ METRIC = "accuracy"
 def compare_batches(spark: SparkSession, base: str) -> DataFrame:
     """Candidate vs baseline scores per dataset and model, with deltas."""
     b, c = baseline_and_candidate(spark, base)
-    return C.compare_batches(long_lb(spark, base), b, c, METRIC).drop("candidate_task_type")
+    return C.compare_batches(long_lb(spark, base, [b, c]), b, c, METRIC).drop("candidate_task_type")
 
 
 def latest_run_per_dataset(spark: SparkSession, base: str) -> DataFrame:
     """The candidate batch collapsed to the latest run of each dataset (ties kept)."""
     _, c = baseline_and_candidate(spark, base)
-    rows = C.latest_per_dataset(C.batch_rows(long_lb(spark, base), c))
+    rows = C.latest_per_dataset(C.batch_rows(long_lb(spark, base, [c]), c))
     return rows.select("source_file", "row_seq", "rank", "dataset_name", "run_id", "model", "finished_at")
 
 
 def dedupe_dataset_model(spark: SparkSession, base: str) -> DataFrame:
     """One score row per dataset and model of the candidate batch, first delivered."""
     _, c = baseline_and_candidate(spark, base)
-    return C.dedupe_side(long_lb(spark, base), c, METRIC).select("dataset_name", "model", "run_id", "score", "n_dropped")
+    return C.dedupe_side(long_lb(spark, base, [c]), c, METRIC).select("dataset_name", "model", "run_id", "score", "n_dropped")
 
 
 def unmatched_compare_keys(spark: SparkSession, base: str) -> DataFrame:
     """(dataset, model) keys present in only one of the two batches."""
     b, c = baseline_and_candidate(spark, base)
-    return C.unmatched_keys(long_lb(spark, base), b, c, METRIC)
+    return C.unmatched_keys(long_lb(spark, base, [b, c]), b, c, METRIC)
 
 
 def comparison_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Matched pairs and dataset coverage of the comparison (one row)."""
     b, c = baseline_and_candidate(spark, base)
-    return C.comparison_coverage(long_lb(spark, base), b, c, METRIC)
+    return C.comparison_coverage(long_lb(spark, base, [b, c]), b, c, METRIC)
 
 
 def changed_scores(spark: SparkSession, base: str) -> DataFrame:
     """Compared pairs whose score changed (all task types)."""
     b, c = baseline_and_candidate(spark, base)
-    return C.changed_scores(C.compare_batches(long_lb(spark, base), b, c, METRIC), "all")
+    return C.changed_scores(C.compare_batches(long_lb(spark, base, [b, c]), b, c, METRIC), "all")
 
 
 def score_matrix_dataset_model(spark: SparkSession, base: str) -> DataFrame:
     """Dataset x model score cells of the candidate batch (latest runs only)."""
     _, c = baseline_and_candidate(spark, base)
-    return C.score_matrix(long_lb(spark, base), c, METRIC, latest=True, task_type="all")
+    return C.score_matrix(long_lb(spark, base, [c]), c, METRIC, latest=True, task_type="all")
 
 
 def consecutive_batch_deltas(spark: SparkSession, base: str) -> DataFrame:
