@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.exprs import SUCCESS_STATES, is_blank, norm_state, strip
+from runlens.functions.exprs import SUCCESS_STATES, is_blank, strip
 from runlens.session import checkpoint_dir
 
 INDEX_COLUMNS = [
@@ -22,7 +22,7 @@ INDEX_BUCKETS = 256
 def current_index(writes: DataFrame) -> DataFrame:
     """One entry per fingerprint: its latest successful write (by written_at,
     then prior_batch_id, then prior_run_id); n_writes counts every write."""
-    ok = ~is_blank("prior_run_id") & norm_state("state").isin(*SUCCESS_STATES)
+    ok = ~is_blank("prior_run_id") & F.upper(strip("state")).isin(*SUCCESS_STATES)
     row = F.struct(
         "written_at", "prior_batch_id", strip("prior_run_id").alias("prior_run_id"),
         "results_csv_key", "schema_version",

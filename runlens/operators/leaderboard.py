@@ -122,8 +122,11 @@ def best_model_per_run(long_lb: DataFrame) -> DataFrame:
         F.max_by("metrics", F.when(F.col("rank") == 1, 1)).alias("best_metrics"),
         F.count("model").cast("int").alias("n_models"),
     )
+    # Half-to-even on the decimal value; a value too large for the decimal
+    # type is kept as it is.
     best_metrics = F.transform_values(
-        "best_metrics", lambda k, v: F.bround(v.cast("decimal(38,18)"), 4).cast("double")
+        "best_metrics",
+        lambda k, v: F.coalesce(F.bround(v.try_cast("decimal(38,18)"), 4).cast("double"), v),
     )
     return grouped.select(
         "source_file", "row_seq", "run_id", "leaderboard_source", "best_model",

@@ -133,3 +133,42 @@ FROM (
   FROM judgements GROUP BY qid, doc_id
 )
 """
+
+_QUESTIONS_CTES = f"""
+docs AS ({CORPUS_LAST_WINS_SQL}),
+graded AS (
+  SELECT qid, doc_id,
+         max(CASE WHEN regexp_full_match({_RELEVANCE}, '[+-]?\\d+') THEN TRY_CAST({_RELEVANCE} AS INTEGER) END) AS grade
+  FROM judgements GROUP BY qid, doc_id
+),
+stripped AS (
+  SELECT qid, {strip_sql('question')} AS question,
+         list_filter(list_transform(coalesce(answers, []), lambda x: {strip_sql('x')}), lambda x: x <> '') AS ans
+  FROM questions
+),
+q AS (
+  SELECT qid, question, list_filter(ans, lambda x, i: list_position(ans, x) = i) AS correct_answers
+  FROM stripped WHERE question <> ''
+)
+"""
+
+GRADED_RELEVANCE_EVAL_SET_SQL = f"""
+WITH {_QUESTIONS_CTES},
+gold AS (
+  SELECT g.qid, list(g.doc_id ORDER BY g.doc_id) AS ids,
+         bool_and(coalesce(d.passage, '') <> '') AS complete
+  FROM graded g LEFT JOIN docs d USING (doc_id) WHERE g.grade > 0 GROUP BY g.qid
+)
+SELECT q.qid, q.question, q.correct_answers, gold.ids AS correct_answer_document_ids
+FROM q JOIN gold USING (qid) WHERE gold.complete
+"""
+
+BINARY_RELEVANCE_EVAL_SET_SQL = f"""
+WITH {_QUESTIONS_CTES},
+gold AS (
+  SELECT g.qid, list(g.doc_id ORDER BY g.doc_id) AS ids
+  FROM graded g JOIN docs d USING (doc_id) WHERE g.grade = 1 AND d.passage <> '' GROUP BY g.qid
+)
+SELECT q.qid, q.question, q.correct_answers, gold.ids AS correct_answer_document_ids
+FROM q JOIN gold USING (qid)
+"""

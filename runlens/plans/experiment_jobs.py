@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import experiments as X
 from runlens.plans.common import ledger, table
+from runlens.plans.ledger_jobs import strip_sql
 
 
 def experiment_index_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -19,3 +20,18 @@ def experiment_index_upsert(spark: SparkSession, base: str) -> DataFrame:
 def experiment_cache_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Reusable earlier result of each planned tabular run, via its fingerprint."""
     return X.cache_lookup(ledger(spark, base), X.current_index(table(spark, base, "experiment_index")))
+
+
+# DuckDB statement of the current index (tables registered as views).
+EXPERIMENT_INDEX_UPSERT_SQL = f"""
+SELECT experiment_fingerprint, written_at, prior_batch_id, run AS prior_run_id, results_csv_key,
+       schema_version, n_writes
+FROM (
+  SELECT *, {strip_sql('prior_run_id')} AS run, upper({strip_sql('state')}) AS st,
+         count(*) OVER (PARTITION BY experiment_fingerprint) AS n_writes
+  FROM experiment_index
+)
+WHERE run <> '' AND st IN ('SUCCEEDED', 'COMPLETED')
+QUALIFY row_number() OVER (PARTITION BY experiment_fingerprint
+                           ORDER BY written_at DESC, prior_batch_id DESC, run DESC) = 1
+"""

@@ -137,3 +137,27 @@ SELECT suite, dataset_name, n_runs, n_success, n_success / n_runs AS success_sha
        last_finished_at, best_score, best_model
 FROM counts LEFT JOIN best USING (suite, dataset_name)
 """
+
+TOP_N_MODELS_PER_RUN_SQL = f"""
+SELECT source_file, row_seq, run_id, model, rank, top_n FROM (
+  SELECT *, CAST(CASE WHEN top_n >= 1 THEN top_n ELSE 3 END AS INTEGER) AS n
+  FROM ({LONG_LEADERBOARD_BODY_SQL}) WHERE model IS NOT NULL
+) WHERE rank <= n
+""".replace("rank, top_n FROM (", "rank, n AS top_n FROM (")
+
+BEST_MODEL_PER_RUN_SQL = f"""
+WITH lb AS ({LONG_LEADERBOARD_BODY_SQL}),
+per_row AS (
+  SELECT source_file, row_seq, any_value(run_id) AS run_id,
+         any_value(leaderboard_source) AS leaderboard_source, CAST(count(model) AS INTEGER) AS n_models
+  FROM lb GROUP BY source_file, row_seq
+),
+best AS (SELECT source_file, row_seq, model, metrics FROM lb WHERE rank = 1)
+SELECT p.source_file, p.row_seq, p.run_id, p.leaderboard_source, b.model AS best_model,
+       CASE WHEN b.model IS NOT NULL THEN map_from_entries(list_transform(map_entries(b.metrics), lambda e: {{
+           'key': e.key,
+           'value': coalesce(CAST(round_even(TRY_CAST(e.value AS DECIMAL(38, 18)), 4) AS DOUBLE), e.value)}}))
+       END AS best_metrics,
+       p.n_models
+FROM per_row p LEFT JOIN best b USING (source_file, row_seq)
+"""
