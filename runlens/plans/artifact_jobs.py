@@ -53,3 +53,18 @@ def model_artifact_links(spark: SparkSession, base: str) -> DataFrame:
 def indexing_report_checks(spark: SparkSession, base: str) -> DataFrame:
     """Totals and checks of every document-indexing report in the listing."""
     return A.indexing_report_checks(table(spark, base, "artifact_objects"))
+
+
+# DuckDB statement of the key classification (tables registered as views).
+CLASSIFY_ARTIFACT_KEYS_SQL = """
+SELECT object_key,
+       list_filter(string_split(object_key, '/'),
+                   lambda s: regexp_full_match(s, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'))[1] AS run_id,
+       ends_with(object_key, '/pattern.json') AS is_pattern,
+       ends_with(object_key, '.ipynb') AS is_notebook,
+       ends_with(object_key, '/html_artifact') AS is_html_leaderboard,
+       ends_with(object_key, '/scores.json') AS is_scores,
+       ends_with(object_key, '/metrics/metrics.json') AS is_model_metrics,
+       contains(object_key, '/predictor/') AS is_predictor
+FROM artifact_objects
+"""

@@ -172,3 +172,50 @@ gold AS (
 SELECT q.qid, q.question, q.correct_answers, gold.ids AS correct_answer_document_ids
 FROM q JOIN gold USING (qid)
 """
+
+FILTER_QUESTIONS_BY_WRITTEN_DOCS_SQL = f"""
+WITH {_QUESTIONS_CTES},
+expected AS (SELECT qid, doc_id FROM graded WHERE coalesce(grade > 0, false)),
+per_q AS (
+  SELECT qs.qid,
+         coalesce(list(e.doc_id ORDER BY e.doc_id) FILTER (WHERE e.doc_id IS NOT NULL), []) AS expected_ids,
+         coalesce(list(e.doc_id ORDER BY e.doc_id) FILTER (WHERE d.passage <> ''), []) AS written_ids
+  FROM questions qs
+  LEFT JOIN expected e USING (qid)
+  LEFT JOIN docs d ON d.doc_id = e.doc_id
+  GROUP BY qs.qid
+)
+SELECT qid, expected_ids, written_ids FROM per_q
+WHERE len(expected_ids) = 0 OR len(written_ids) > 0
+"""
+
+EVAL_SET_STATISTICS_SQL = f"""
+WITH ev AS ({BINARY_RELEVANCE_EVAL_SET_SQL}),
+j AS (
+  SELECT lower({strip_sql('qs.source')}) AS source, lower({strip_sql('qs.category')}) AS category, ev.*
+  FROM ev JOIN questions qs USING (qid)
+)
+SELECT source, category, count(*) AS n_questions,
+       (SELECT count(DISTINCT d) FROM (SELECT unnest(j2.correct_answer_document_ids) AS d FROM j j2
+          WHERE j2.source IS NOT DISTINCT FROM j.source AND j2.category IS NOT DISTINCT FROM j.category)) AS n_documents,
+       avg(len(correct_answer_document_ids)) AS mean_gold,
+       count(*) FILTER (WHERE len(correct_answers) = 0) AS n_without_answers
+FROM j GROUP BY source, category
+"""
+
+ADD_DISTRACTOR_DOCUMENTS_SQL = f"""
+WITH ev AS ({BINARY_RELEVANCE_EVAL_SET_SQL}),
+docs AS ({CORPUS_LAST_WINS_SQL}),
+gold AS (SELECT DISTINCT d.doc_id, d.source FROM (SELECT unnest(correct_answer_document_ids) AS doc_id FROM ev) g
+         JOIN docs d USING (doc_id)),
+cands AS (
+  SELECT d.doc_id, d.source FROM docs d
+  WHERE d.doc_id NOT IN (SELECT doc_id FROM gold)
+    AND split_part(d.source, '/', 1) IN (SELECT split_part(source, '/', 1) FROM gold)
+)
+SELECT doc_id, true AS is_gold, source FROM gold
+UNION ALL
+SELECT doc_id, false AS is_gold, source FROM (
+  SELECT * FROM cands ORDER BY md5('42:' || doc_id), doc_id LIMIT 50
+)
+"""
