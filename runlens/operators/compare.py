@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.exprs import batch_time, pct_change, strip
+from runlens.operators.onerow import attach_row
 
 # Metric names whose scores read lower-is-better (as labels only; stored
 # scores are already higher-is-better).
@@ -109,24 +110,26 @@ def unmatched_keys(long_lb: DataFrame, baseline: str, candidate: str, metric: st
 
 
 def comparison_coverage(long_lb: DataFrame, baseline: str, candidate: str, metric: str = "accuracy") -> DataFrame:
-    """One row: matched pairs and distinct dataset counts per side."""
-    def n_datasets(df: DataFrame, name: str) -> DataFrame:
-        # NULL dataset_name counts as one value.
-        return df.agg(
-            (F.count_distinct("dataset_name") + F.max(F.col("dataset_name").isNull().cast("int"))).alias(name)
-        ).select(F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))
-
-    matched = compare_batches(long_lb, baseline, candidate, metric)
-    m = matched.agg(
-        F.count(F.lit(1)).alias("matched_pairs"),
-        (F.count_distinct("dataset_name") + F.coalesce(F.max(F.col("dataset_name").isNull().cast("int")), F.lit(0))).alias("matched_datasets"),
+    """One row: matched pairs and distinct dataset counts per side, in one
+    aggregate over the tagged rows of the three inputs. A dataset name is
+    counted as a one-field struct, so NULL counts as one value."""
+    tagged = (
+        compare_batches(long_lb, baseline, candidate, metric).select(F.lit("m").alias("t"), "dataset_name")
+        .unionByName(compare_side(long_lb, baseline, metric).select(F.lit("b").alias("t"), "dataset_name"))
+        .unionByName(compare_side(long_lb, candidate, metric).select(F.lit("c").alias("t"), "dataset_name"))
     )
-    b = n_datasets(compare_side(long_lb, baseline, metric), "baseline_datasets")
-    c = n_datasets(compare_side(long_lb, candidate, metric), "candidate_datasets")
-    one = m.crossJoin(b).crossJoin(c)
-    return one.select(
-        "matched_pairs", "baseline_datasets", "candidate_datasets",
-        F.col("matched_datasets").cast("bigint").alias("matched_datasets"),
+
+    def n_datasets(tag: str):
+        return F.count_distinct(F.when(F.col("t") == tag, F.struct("dataset_name")))
+
+    counts = tagged.agg(
+        F.count_if(F.col("t") == "m").alias("matched_pairs"),
+        n_datasets("b").alias("baseline_datasets"),
+        n_datasets("c").alias("candidate_datasets"),
+        n_datasets("m").alias("matched_datasets"),
+    )
+    return counts.select(
+        "matched_pairs", "baseline_datasets", "candidate_datasets", "matched_datasets",
         F.when(F.col("baseline_datasets") > 0, F.col("matched_datasets") / F.col("baseline_datasets") * 100).alias("pct_baseline_matched"),
     )
 
@@ -154,8 +157,7 @@ def score_matrix(long_lb: DataFrame, batch: str, metric: str = "accuracy", lates
         "value_min",
         F.when(F.col("value_min") == F.col("value_max"), F.col("value_max") + 0.000001).otherwise(F.col("value_max")).alias("value_max"),
     )
-    # The range is one row; joining it is a broadcast of a single row.
-    return cells.crossJoin(F.broadcast(rng))
+    return attach_row(cells, rng)
 
 
 def batch_entries(long_lb: DataFrame, metric: str = "accuracy") -> DataFrame:

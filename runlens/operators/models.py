@@ -86,28 +86,39 @@ def fit_dataset(data: DataFrame, kind: str, family: str, seed: int = 42):
 
 
 def score(pred: DataFrame, kind: str) -> DataFrame:
-    """accuracy (classification) or r2 (regression) of test predictions, one row."""
+    """accuracy (classification) or r2 (regression) of test predictions, one
+    row, in a single aggregate (the total sum of squares is n * var_pop)."""
     if kind == "classification":
         return pred.agg(F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("score"), F.count(F.lit(1)).alias("n_test"))
-    mean = pred.agg(F.avg("actual_value").alias("m"))
-    j = pred.crossJoin(F.broadcast(mean))
-    return j.agg(
-        (1 - F.sum((F.col("actual_value") - F.col("predicted_value")) ** 2) / F.sum((F.col("actual_value") - F.col("m")) ** 2)).alias("score"),
+    y, yhat = F.col("actual_value"), F.col("predicted_value")
+    return pred.agg(
+        (1 - F.sum((y - yhat) ** 2) / (F.var_pop(y) * F.count(y))).alias("score"),
         F.count(F.lit(1)).alias("n_test"),
     )
 
 
 def baseline_score(data: DataFrame, kind: str) -> DataFrame:
-    """The measure for predicting the training majority class / training mean."""
-    train = data.filter(F.col("part") == "train")
-    test = data.filter(F.col("part") == "test")
+    """The measure for predicting the training majority class (most training
+    rows, ties by least class text) or the training mean, one row."""
+    train = F.col("part") == "train"
+    test = F.col("part") == "test"
     if kind == "classification":
-        major = train.groupBy("cls").count().orderBy(F.col("count").desc(), "cls").limit(1).select(F.col("cls").alias("major"))
-        return test.crossJoin(F.broadcast(major)).agg(F.avg((F.col("cls") == F.col("major")).cast("double")).alias("baseline"))
-    m = train.agg(F.avg("target").alias("m"))
-    tm = test.agg(F.avg("target").alias("tm"))
-    j = test.crossJoin(F.broadcast(m)).crossJoin(F.broadcast(tm))
-    return j.agg((1 - F.sum((F.col("target") - F.col("m")) ** 2) / F.sum((F.col("target") - F.col("tm")) ** 2)).alias("baseline"))
+        classes = data.filter(F.col("cls").isNotNull()).groupBy("cls").agg(
+            F.count_if(train).alias("n_train"), F.count_if(test).alias("n_test")
+        )
+        major_test = F.min_by("n_test", F.struct((-F.col("n_train")).alias("a"), F.col("cls").alias("b")))
+        return classes.agg((major_test / F.sum("n_test")).alias("baseline"))
+    y = F.col("target")
+    sums = data.agg(
+        (F.sum(F.when(train, y)) / F.count(F.when(train, y))).alias("m"),
+        F.sum(F.when(test, y)).alias("s1"),
+        F.sum(F.when(test, y * y)).alias("s2"),
+        F.count(F.when(test, y)).alias("n"),
+        (F.var_pop(F.when(test, y)) * F.count(F.when(test, y))).alias("sst"),
+    )
+    # Squared error of the constant m on the test part: s2 - 2 m s1 + n m^2.
+    sse = F.col("s2") - 2 * F.col("m") * F.col("s1") + F.col("n") * F.col("m") ** 2
+    return sums.select((1 - sse / F.col("sst")).alias("baseline"))
 
 
 def dataset_kinds(data: DataFrame) -> list[tuple[str, str]]:
@@ -131,13 +142,10 @@ def train_tabular_models(
         counts = part.agg(
             F.count_if(F.col("part") == "train").alias("n_train"), F.count_if(F.col("part") == "test").alias("n_test")
         )
-        row = (
-            score(pred, kind).select("score")
-            .crossJoin(baseline_score(part, kind))
-            .crossJoin(counts)
-            .select(F.lit(ds).alias("dataset_id"), F.lit(kind).alias("kind"), "n_train", "n_test", "score", "baseline")
-        )
-        results.append(row.collect()[0])
+        s_row = score(pred, kind).collect()[0]
+        b_row = baseline_score(part, kind).collect()[0]
+        c_row = counts.collect()[0]
+        results.append((ds, kind, c_row.n_train, c_row.n_test, s_row.score, b_row.baseline))
         if kind == "classification":
             preds.append(pred.select("dataset_id", "actual", "predicted"))
     scores = spark.createDataFrame(
