@@ -1,9 +1,21 @@
 """Model training and evaluation on the training tables.
 
-Tabular: per dataset, Spark ML pipelines (imputation, one-hot category,
-vector assembly, estimator) are fitted on the training part of the seeded
-split and scored on its test part. Fits are distributed Spark ML jobs; the
-loop over datasets only walks the (small) list of dataset ids.
+Tabular: every dataset gets linear models fitted in closed form from
+sufficient statistics. One grouped aggregate over all training rows (partial
+sums map-side, so a dataset holding a third of the rows still spreads over
+every task) yields per dataset, split part and class the count, the feature
+sums and the feature cross products. A small numpy solve per dataset turns
+those few rows into weights, and a join scores the selection and test rows
+with higher-order functions on the JVM side. The number of Spark jobs does
+not grow with the number of datasets, and no dataset's rows meet in one task.
+
+Each model is a weight matrix over one feature vector ``z`` per row, so every
+family (linear discriminant, Gaussian naive Bayes, ridge regression, the
+majority class or training mean) scores with the same dot product: the
+predicted class is the row of largest score, the predicted value the single
+score. Models are fitted twice: on the extra part to be compared on the
+selection part, which picks each dataset's model, and on the whole training
+part (extra + selection) to be reported on the test part.
 
 Time series: forecasters expressed as joins on exact series positions
 (last value, seasonal last value, mean of the last window), chosen per
@@ -12,11 +24,11 @@ dataset by their error on the held-out test part.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.exprs import strip
@@ -24,156 +36,311 @@ from runlens.operators.sampling import train_test_selection_split
 from runlens.operators.series import SERIES, early_count, positioned
 
 NUMERIC_FEATURES = ["x1", "x2", "x3", "x4", "x5", "x6", "rooms"]
-
-# Model families trained per dataset; the first is the dataset's primary model.
-CLASSIFIERS = ("random_forest", "logistic_regression")
-REGRESSORS = ("random_forest", "linear_regression")
+# The furnished category (stripped, lower-cased) is hashed into this many
+# one-hot slots, so no per-dataset vocabulary pass is needed.
+CATEGORY_SLOTS = 8
+
+# Layout of z: intercept, numeric values (missing as 0), missing flags,
+# category one-hot, squared numeric values. Linear models use the first
+# LINEAR_WIDTH entries; naive Bayes also uses the squares.
+P = len(NUMERIC_FEATURES)
+X_AT, M_AT, HOT_AT, SQ_AT = 1, 1 + P, 1 + 2 * P, 1 + 2 * P + CATEGORY_SLOTS
+LINEAR_WIDTH = SQ_AT
+WIDTH = SQ_AT + P
+
+# Model families per kind, in order of preference when selection scores tie.
+CLASSIFIERS = ("linear_discriminant", "naive_bayes", "majority_class")
+REGRESSORS = ("ridge_regression", "ridge_numeric", "training_mean")
+CONSTANT = {"classification": "majority_class", "regression": "training_mean"}
+METRIC = {"classification": "accuracy", "regression": "r2"}
+
+
+def feature_vector(df: DataFrame) -> Column:
+    """The z vector of each training row."""
+    vals = []
+    flags = []
+    for c in NUMERIC_FEATURES:
+        v = F.col(c).cast("double")
+        missing = v.isNull() | F.isnan(v)
+        vals.append(F.when(missing, F.lit(0.0)).otherwise(v))
+        flags.append(missing.cast("double"))
+    slot = F.pmod(F.xxhash64(F.lower(strip("furnished"))), F.lit(CATEGORY_SLOTS))
+    hot = [(slot == i).cast("double") for i in range(CATEGORY_SLOTS)]
+    return F.array(F.lit(1.0), *vals, *flags, *hot, *[v * v for v in vals])
 
 
 def prepared_rows(rows: DataFrame, seed: int = 42) -> DataFrame:
-    """Training rows with kind, class / target and split (train = selection + extra)."""
-    split, _ = train_test_selection_split(rows, seed=seed)
-    kinds = rows.groupBy("dataset_id").agg(
-        F.when(F.count("label") > 0, F.lit("classification")).otherwise(F.lit("regression")).alias("kind")
+    """Usable training rows with kind, class / target, split part and z.
+
+    part is extra, selection or test; classification rows need a label and
+    regression rows a target (rows without one are not used).
+    """
+    keep = ["kind", "cls", "target", *NUMERIC_FEATURES, "furnished"]
+    split, _ = train_test_selection_split(rows, seed=seed, keep=keep)
+    y = F.col("target").cast("double")
+    usable = (F.col("kind") == "classification") | (y.isNotNull() & ~F.isnan(y))
+    return split.filter(usable).select(
+        "row_id", "dataset_id", "kind", F.col("split").alias("part"),
+        F.when(F.col("kind") == "classification", F.col("cls")).alias("cls"),
+        F.when(F.col("kind") == "regression", y).otherwise(F.lit(0.0)).alias("y"),
+        feature_vector(split).alias("z"),
     )
-    j = rows.join(split, ["row_id", "dataset_id"]).join(kinds, "dataset_id")
-    j = j.withColumn("furnished_c", F.lower(strip("furnished"))).withColumn("cls", strip("label"))
-    j = j.withColumn("part", F.when(F.col("split") == "test", F.lit("test")).otherwise(F.lit("train")))
-    j = j.filter((F.col("kind") == "classification") | F.col("target").isNotNull())
-    for c in NUMERIC_FEATURES:
-        j = j.withColumn(c, F.col(c).cast("double"))
-    return j
 
 
-def _pipeline(kind: str, family: str, seed: int) -> Pipeline:
-    stages = [
-        Imputer(inputCols=NUMERIC_FEATURES, outputCols=[f"{c}_i" for c in NUMERIC_FEATURES], strategy="mean"),
-        StringIndexer(inputCol="furnished_c", outputCol="furnished_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["furnished_idx"], outputCols=["furnished_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_i" for c in NUMERIC_FEATURES] + ["furnished_vec"], outputCol="features"),
+def sufficient_stats(data: DataFrame) -> DataFrame:
+    """Per dataset, training part and class: n, sums of z, upper-triangle
+    sums of z_a * z_b over the linear features and sums of z * y."""
+    train = data.filter(F.col("part") != "test")
+    z = [F.col("z")[i] for i in range(WIDTH)]
+    y = F.col("y")
+    cross = [z[a] * z[b] for a in range(1, LINEAR_WIDTH) for b in range(a, LINEAR_WIDTH)]
+    stats = train.groupBy("dataset_id", "kind", "part", "cls").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(z[i]).alias(f"s{i}") for i in range(1, WIDTH)],
+        *[F.sum(e).alias(f"q{k}") for k, e in enumerate(cross)],
+        *[F.sum(z[i] * y).alias(f"r{i}") for i in range(1, LINEAR_WIDTH)],
+        F.sum(y).alias("sy"),
+    )
+    return stats.select(
+        "dataset_id", "kind", "part", "cls", "n",
+        F.array(*[F.col(f"s{i}") for i in range(1, WIDTH)]).alias("s"),
+        F.array(*[F.col(f"q{k}") for k in range(len(cross))]).alias("q"),
+        F.array(*[F.col(f"r{i}") for i in range(1, LINEAR_WIDTH)]).alias("r"),
+        "sy",
+    )
+
+
+MODEL_SCHEMA = (
+    "dataset_id string, kind string, stage string, model string, n_fit bigint, "
+    "classes array<string>, weights array<array<double>>"
+)
+
+
+def _moments(g: pd.DataFrame) -> tuple[float, np.ndarray, np.ndarray, np.ndarray, float]:
+    """(n, S, Q, R, sum y) of some stats rows: S = sums of z (with S[0] = n),
+    Q = the full linear cross-product matrix, R = sums of z * y."""
+    n = float(g["n"].sum())
+    s = np.concatenate([[n], np.sum(np.stack(g["s"].to_numpy()), axis=0)])
+    upper = np.sum(np.stack(g["q"].to_numpy()), axis=0)
+    inner = np.zeros((LINEAR_WIDTH - 1, LINEAR_WIDTH - 1))
+    inner[np.triu_indices(LINEAR_WIDTH - 1)] = upper
+    q = np.zeros((LINEAR_WIDTH, LINEAR_WIDTH))
+    q[1:, 1:] = inner + np.triu(inner, 1).T
+    q[0, :] = s[:LINEAR_WIDTH]
+    q[:, 0] = s[:LINEAR_WIDTH]
+    r = np.concatenate([[float(g["sy"].sum())], np.sum(np.stack(g["r"].to_numpy()), axis=0)])
+    return n, s, q, r, float(g["sy"].sum())
+
+
+def _ridge(q: np.ndarray, r: np.ndarray, idx: np.ndarray) -> np.ndarray:
+    """Ridge solution on the features ``idx`` (0 = intercept, not penalised)."""
+    a = q[np.ix_(idx, idx)]
+    scale = np.trace(a[1:, 1:]) / max(len(idx) - 1, 1) if len(idx) > 1 else 0.0
+    pen = np.eye(len(idx)) * (1e-4 * scale + 1e-9)
+    pen[0, 0] = 0.0
+    w = np.zeros(WIDTH)
+    w[idx] = np.linalg.lstsq(a + pen, r[idx], rcond=None)[0]
+    return w
+
+
+def _regressors(g: pd.DataFrame) -> list[tuple[str, list, list]]:
+    n, _, q, r, sy = _moments(g)
+    mean = np.zeros(WIDTH)
+    mean[0] = sy / n
+    full = np.arange(LINEAR_WIDTH)
+    numeric = np.arange(HOT_AT)
+    return [
+        ("ridge_regression", None, [_ridge(q, r, full).tolist()]),
+        ("ridge_numeric", None, [_ridge(q, r, numeric).tolist()]),
+        ("training_mean", None, [mean.tolist()]),
     ]
-    if kind == "classification":
-        stages.append(StringIndexer(inputCol="cls", outputCol="y", handleInvalid="skip", stringOrderType="alphabetAsc"))
-        est = (
-            RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=60, maxDepth=8, seed=seed)
-            if family == "random_forest"
-            else LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=0.01)
-        )
-    else:
-        stages.append(SQLTransformer(statement="SELECT *, target AS y FROM __THIS__"))
-        est = (
-            RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=60, maxDepth=8, seed=seed)
-            if family == "random_forest"
-            else LinearRegression(featuresCol="features", labelCol="y", regParam=0.01)
-        )
-    stages.append(est)
-    return Pipeline(stages=stages)
-
-
-def fit_dataset(data: DataFrame, kind: str, family: str, seed: int = 42):
-    """Fit one family on the train part of one dataset; returns (model, test predictions)."""
-    train = data.filter(F.col("part") == "train")
-    test = data.filter(F.col("part") == "test")
-    model = _pipeline(kind, family, seed).fit(train)
-    pred = model.transform(test)
-    if kind == "classification":
-        labels = model.stages[4].labels
-        to_label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
-        pred = pred.withColumn("predicted", to_label).withColumn("actual", F.col("cls"))
-    else:
-        pred = pred.withColumn("predicted_value", F.col("prediction")).withColumn("actual_value", F.col("target"))
-    return model, pred
-
-
-def score(pred: DataFrame, kind: str) -> DataFrame:
-    """accuracy (classification) or r2 (regression) of test predictions, one
-    row, in a single aggregate (the total sum of squares is n * var_pop)."""
-    if kind == "classification":
-        return pred.agg(F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("score"), F.count(F.lit(1)).alias("n_test"))
-    y, yhat = F.col("actual_value"), F.col("predicted_value")
-    return pred.agg(
-        (1 - F.sum((y - yhat) ** 2) / (F.var_pop(y) * F.count(y))).alias("score"),
-        F.count(F.lit(1)).alias("n_test"),
+
+
+def _classifiers(g: pd.DataFrame) -> list[tuple[str, list, list]]:
+    per = {c: _moments(part) for c, part in g.groupby("cls", sort=True)}
+    classes = sorted(per)
+    counts = np.array([per[c][0] for c in classes])
+    total = counts.sum()
+    prior = np.log(counts / total)
+    # Majority class: most training rows, ties by least class text.
+    major = min(classes, key=lambda c: (-per[c][0], c))
+    majority = [[1.0 if c == major else 0.0] + [0.0] * (WIDTH - 1) for c in classes]
+
+    # Linear discriminant: class means and the pooled within-class covariance.
+    lin = slice(1, LINEAR_WIDTH)
+    means = np.stack([per[c][1][lin] / per[c][0] for c in classes])
+    scatter = sum(per[c][2][lin, lin] - per[c][0] * np.outer(m, m) for c, m in zip(classes, means))
+    cov = scatter / max(total - len(classes), 1.0)
+    cov += np.eye(len(cov)) * (1e-3 * np.mean(np.diag(cov)) + 1e-9)
+    prec = np.linalg.pinv(cov)
+    lda = []
+    for k, m in enumerate(means):
+        w = np.zeros(WIDTH)
+        w[lin] = prec @ m
+        w[0] = -0.5 * m @ prec @ m + prior[k]
+        lda.append(w.tolist())
+
+    # Gaussian naive Bayes on the numeric features, missing values imputed
+    # with the training mean of the feature.
+    xs, ms, sq = slice(X_AT, M_AT), slice(M_AT, HOT_AT), slice(SQ_AT, WIDTH)
+    sx = np.stack([per[c][1][xs] for c in classes])
+    sm = np.stack([per[c][1][ms] for c in classes])
+    sxx = np.stack([per[c][1][sq] for c in classes])
+    present = counts.sum() - sm.sum(axis=0)
+    mu = np.divide(sx.sum(axis=0), present, out=np.zeros(P), where=present > 0)
+    cm = (sx + sm * mu) / counts[:, None]
+    var = np.maximum((sxx + sm * mu**2) / counts[:, None] - cm**2, 0.0)
+    var = var + 1e-3 * max(float(var.max()), 1e-12)
+    nb = []
+    for k in range(len(classes)):
+        v, m = var[k], cm[k]
+        w = np.zeros(WIDTH)
+        w[sq] = -0.5 / v
+        w[xs] = m / v
+        w[ms] = -0.5 * mu**2 / v + m * mu / v
+        w[0] = float(np.sum(-0.5 * m**2 / v - 0.5 * np.log(2 * math.pi * v))) + prior[k]
+        nb.append(w.tolist())
+    return [
+        ("linear_discriminant", classes, lda),
+        ("naive_bayes", classes, nb),
+        ("majority_class", classes, majority),
+    ]
+
+
+def _fit_dataset(g: pd.DataFrame) -> pd.DataFrame:
+    """All families of one dataset, fitted on extra (stage selection) and on
+    extra + selection (stage final), from that dataset's stats rows."""
+    ds, kind = g["dataset_id"].iloc[0], g["kind"].iloc[0]
+    out = []
+    for stage, parts in (("selection", ("extra",)), ("final", ("extra", "selection"))):
+        sub = g[g["part"].isin(parts)]
+        if sub.empty or sub["n"].sum() == 0:
+            continue
+        fits = _classifiers(sub) if kind == "classification" else _regressors(sub)
+        for model, classes, weights in fits:
+            out.append((ds, kind, stage, model, int(sub["n"].sum()), classes, weights))
+    return pd.DataFrame(out, columns=["dataset_id", "kind", "stage", "model", "n_fit", "classes", "weights"])
+
+
+def fit_models(data: DataFrame) -> DataFrame:
+    """Weights of every family per dataset and stage (a small table)."""
+    return sufficient_stats(data).groupBy("dataset_id").applyInPandas(_fit_dataset, MODEL_SCHEMA)
+
+
+def _dot(w: Column, z: Column) -> Column:
+    return F.aggregate(F.zip_with(w, z, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def predictions(data: DataFrame, models: DataFrame) -> DataFrame:
+    """Selection rows scored by the selection-stage models and test rows by
+    the final models: one row per (row, family) with predicted / predicted_value.
+
+    ``models`` is read back from its saved table, so the planner sizes it from
+    its files: broadcast when small, a sort-merge join otherwise.
+    """
+    rows = data.filter(F.col("part") != "extra").withColumn(
+        "stage", F.when(F.col("part") == "test", F.lit("final")).otherwise(F.lit("selection"))
+    )
+    j = rows.join(models.drop("kind", "n_fit"), ["dataset_id", "stage"])
+    scores = F.transform("weights", lambda w: _dot(w, F.col("z")))
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    return j.select(
+        "row_id", "dataset_id", "kind", "part", "model", "cls", "y",
+        F.when(F.col("kind") == "classification", F.element_at("classes", best)).alias("predicted"),
+        F.when(F.col("kind") == "regression", F.element_at(scores, 1)).alias("predicted_value"),
     )
 
 
-def baseline_score(data: DataFrame, kind: str) -> DataFrame:
-    """The measure for predicting the training majority class (most training
-    rows, ties by least class text) or the training mean, one row."""
-    train = F.col("part") == "train"
-    test = F.col("part") == "test"
-    if kind == "classification":
-        classes = data.filter(F.col("cls").isNotNull()).groupBy("cls").agg(
-            F.count_if(train).alias("n_train"), F.count_if(test).alias("n_test")
-        )
-        major_test = F.min_by("n_test", F.struct((-F.col("n_train")).alias("a"), F.col("cls").alias("b")))
-        return classes.agg((major_test / F.sum("n_test")).alias("baseline"))
-    y = F.col("target")
-    sums = data.agg(
-        (F.sum(F.when(train, y)) / F.count(F.when(train, y))).alias("m"),
-        F.sum(F.when(test, y)).alias("s1"),
-        F.sum(F.when(test, y * y)).alias("s2"),
-        F.count(F.when(test, y)).alias("n"),
-        (F.var_pop(F.when(test, y)) * F.count(F.when(test, y))).alias("sst"),
+def metrics(pred: DataFrame) -> DataFrame:
+    """Per dataset and family: selection and test metric (accuracy or r2)
+    and the test size, in one aggregate plus a fold of two parts."""
+    acc = F.avg((F.col("predicted") == F.col("cls")).cast("double"))
+    y, yhat = F.col("y"), F.col("predicted_value")
+    r2 = 1 - F.try_divide(F.sum((y - yhat) ** 2), F.var_pop(y) * F.count(y))
+    per_part = pred.groupBy("dataset_id", "kind", "model", "part").agg(
+        F.when(F.first("kind") == "classification", acc).otherwise(r2).alias("metric"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return per_part.groupBy("dataset_id", "kind", "model").agg(
+        F.max(F.when(F.col("part") == "selection", F.col("metric"))).alias("selection_metric"),
+        F.max(F.when(F.col("part") == "test", F.col("metric"))).alias("test_metric"),
+        F.max(F.when(F.col("part") == "test", F.col("n"))).alias("n_test"),
     )
-    # Squared error of the constant m on the test part: s2 - 2 m s1 + n m^2.
-    sse = F.col("s2") - 2 * F.col("m") * F.col("s1") + F.col("n") * F.col("m") ** 2
-    return sums.select((1 - sse / F.col("sst")).alias("baseline"))
 
 
-def dataset_kinds(data: DataFrame) -> list[tuple[str, str]]:
-    """(dataset_id, kind) pairs: the only rows that reach the Spark driver."""
-    return [(r.dataset_id, r.kind) for r in data.select("dataset_id", "kind").distinct().orderBy("dataset_id").collect()]
+def _preference(model: Column) -> Column:
+    order = list(CLASSIFIERS) + list(REGRESSORS)
+    return F.coalesce(*[F.when(model == m, F.lit(i)) for i, m in enumerate(order)], F.lit(len(order)))
+
+
+class TabularModels:
+    """Trained models of every tabular dataset, saved under ``model_dir``.
+
+    ``models`` holds one row per dataset, stage and family (the saved
+    weights); ``evaluation`` one row per dataset and family with its
+    selection and test metric; ``chosen`` the family each dataset uses.
+    """
+
+    def __init__(self, spark: SparkSession, rows: DataFrame, model_dir: str, seed: int = 42):
+        self.data = prepared_rows(rows, seed)
+        base = model_dir.rstrip("/")
+        fit_models(self.data).write.parquet(f"{base}/models")
+        self.models = spark.read.parquet(f"{base}/models")
+        metrics(predictions(self.data, self.models)).write.parquet(f"{base}/evaluation")
+        self.evaluation = spark.read.parquet(f"{base}/evaluation")
+        w = Window.partitionBy("dataset_id").orderBy(
+            F.col("selection_metric").desc_nulls_last(), _preference(F.col("model"))
+        )
+        self.chosen = self.evaluation.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+
+    def scores(self) -> DataFrame:
+        """One row per dataset: the chosen model's test score against the
+        constant model (majority class / training mean) as baseline."""
+        const = self.evaluation.filter(
+            F.col("model") == F.when(F.col("kind") == "classification", F.lit(CONSTANT["classification"])).otherwise(
+                F.lit(CONSTANT["regression"])
+            )
+        ).select("dataset_id", F.col("test_metric").alias("baseline"))
+        fitted = self.models.filter(F.col("stage") == "final").groupBy("dataset_id").agg(F.max("n_fit").alias("n_train"))
+        return self.chosen.join(const, "dataset_id").join(fitted, "dataset_id").select(
+            "dataset_id", "kind", F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"),
+            F.col("test_metric").alias("score"), "baseline",
+        )
+
+    def test_predictions(self) -> DataFrame:
+        """(dataset_id, actual, predicted) of each classifier's chosen model on its test part."""
+        pick = self.chosen.filter(F.col("kind") == "classification").select("dataset_id", "model")
+        pred = predictions(self.data.filter(F.col("part") == "test"), self.models.join(pick, ["dataset_id", "model"]))
+        return pred.select("dataset_id", F.col("cls").alias("actual"), "predicted")
+
+    def leaderboard(self) -> DataFrame:
+        """Every family per dataset ranked by its test metric, ties by model name."""
+        w = Window.partitionBy("dataset_id").orderBy(F.col("test_metric").desc_nulls_last(), "model")
+        return self.evaluation.select(
+            "dataset_id", "model", F.row_number().over(w).cast("int").alias("rank"),
+            F.when(F.col("kind") == "classification", F.lit(METRIC["classification"])).otherwise(
+                F.lit(METRIC["regression"])
+            ).alias("metric_name"),
+            F.col("test_metric").alias("metric_value"),
+        )
 
 
 def train_tabular_models(
-    spark: SparkSession, rows: DataFrame, model_dir: str | None = None, seed: int = 42
+    spark: SparkSession, rows: DataFrame, model_dir: str, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:
-    """(scores, test predictions) of each dataset's primary model; models are
-    saved under ``model_dir/<dataset_id>`` when given."""
-    data = prepared_rows(rows, seed).persist()
-    results, preds = [], []
-    for ds, kind in dataset_kinds(data):
-        part = data.filter(F.col("dataset_id") == ds)
-        family = (CLASSIFIERS if kind == "classification" else REGRESSORS)[0]
-        model, pred = fit_dataset(part, kind, family, seed)
-        if model_dir:
-            model.write().overwrite().save(f"{model_dir.rstrip('/')}/{ds}")
-        counts = part.agg(
-            F.count_if(F.col("part") == "train").alias("n_train"), F.count_if(F.col("part") == "test").alias("n_test")
-        )
-        s_row = score(pred, kind).collect()[0]
-        b_row = baseline_score(part, kind).collect()[0]
-        c_row = counts.collect()[0]
-        results.append((ds, kind, c_row.n_train, c_row.n_test, s_row.score, b_row.baseline))
-        if kind == "classification":
-            preds.append(pred.select("dataset_id", "actual", "predicted"))
-    scores = spark.createDataFrame(
-        results, "dataset_id string, kind string, n_train bigint, n_test bigint, score double, baseline double"
-    )
-    predictions = preds[0] if preds else spark.createDataFrame([], "dataset_id string, actual string, predicted string")
-    for p in preds[1:]:
-        predictions = predictions.unionByName(p)
-    return scores, predictions
+    """(scores, test predictions) of each dataset's chosen model; the weights
+    of every model are saved under ``model_dir/models`` with their dataset id."""
+    trained = TabularModels(spark, rows, model_dir, seed)
+    return trained.scores(), trained.test_predictions()
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("dataset_id", "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
 
 
-def evaluation_leaderboard(spark: SparkSession, rows: DataFrame, seed: int = 42) -> DataFrame:
+def evaluation_leaderboard(spark: SparkSession, rows: DataFrame, model_dir: str, seed: int = 42) -> DataFrame:
     """Every model family per dataset ranked by its test metric (higher is better)."""
-    data = prepared_rows(rows, seed).persist()
-    out = []
-    for ds, kind in dataset_kinds(data):
-        part = data.filter(F.col("dataset_id") == ds)
-        for family in CLASSIFIERS if kind == "classification" else REGRESSORS:
-            _, pred = fit_dataset(part, kind, family, seed)
-            s = score(pred, kind).collect()[0].score
-            out.append((ds, family, "accuracy" if kind == "classification" else "r2", float(s) if s is not None else None))
-    board = spark.createDataFrame(out, "dataset_id string, model string, metric_name string, metric_value double")
-    w = Window.partitionBy("dataset_id").orderBy(F.col("metric_value").desc_nulls_last(), "model")
-    return board.select("dataset_id", "model", F.row_number().over(w).cast("int").alias("rank"), "metric_name", "metric_value")
+    return TabularModels(spark, rows, model_dir, seed).leaderboard()
 
 
 # Seasonal period by observation spacing (seconds): hourly -> a day, daily -> a week.

@@ -79,11 +79,14 @@ def with_class(rows: DataFrame) -> DataFrame:
 
 
 def train_test_selection_split(
-    rows: DataFrame, test: float = 0.2, selection: float = 0.3, seed: int = 42
+    rows: DataFrame, test: float = 0.2, selection: float = 0.3, seed: int = 42, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """(split rows, failed datasets): test = ceil(test * n) rows, then
     selection = ceil(selection * m) of the m remaining; per class by largest
-    remainder for classification; the rest is extra training data."""
+    remainder for classification; the rest is extra training data.
+
+    ``keep`` names further columns of ``rows`` (or ``kind`` / ``cls``) to
+    carry through the ranking, so callers need no second join on row ids."""
     r = with_class(rows)
     classes = r.groupBy("dataset_id", "kind", "cls").agg(F.count(F.lit(1)).alias("size"))
     n = F.sum("size").over(Window.partitionBy("dataset_id"))
@@ -101,7 +104,8 @@ def train_test_selection_split(
     failed = per_ds.filter((F.col("n_train") <= 0) | (F.col("n_sel") <= 0)).select(
         "dataset_id", F.when(F.col("n_train") <= 0, F.lit("empty training part")).otherwise(F.lit("empty selection part")).alias("reason")
     )
-    ranked = hash_rank(r.select("row_id", "dataset_id", "cls"), ["dataset_id", "cls"], seed)
+    carried = [c for c in keep if c not in ("row_id", "dataset_id", "cls")]
+    ranked = hash_rank(r.select("row_id", "dataset_id", "cls", *carried), ["dataset_id", "cls"], seed)
     q = classes.select("dataset_id", "cls", "q_test", "q_sel").join(failed.select("dataset_id"), "dataset_id", "left_anti")
     j = ranked.join(q, ["dataset_id", "cls"])
     split = (
@@ -109,7 +113,7 @@ def train_test_selection_split(
         .when(F.col("_rank") <= F.col("q_test") + F.col("q_sel"), F.lit("selection"))
         .otherwise(F.lit("extra"))
     )
-    return j.select("row_id", "dataset_id", split.alias("split")), failed
+    return j.select("row_id", "dataset_id", split.alias("split"), *keep), failed
 
 
 def row_bytes(cols: Sequence[tuple[str, str]]) -> Column:

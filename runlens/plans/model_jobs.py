@@ -1,7 +1,8 @@
 """Model training and forecasting jobs.
 
-Trained models are saved under the session's checkpoint folder
-(``spark.checkpoint.dir``), one folder per dataset id.
+Trained models (weights with their dataset id) and their evaluation are
+saved under a new folder inside the session's checkpoint folder
+(``spark.checkpoint.dir``) for each run.
 """
 
 from __future__ import annotations
@@ -15,23 +16,25 @@ from runlens.plans.common import table
 from runlens.session import scratch_path
 
 
+def _model_dir(spark: SparkSession) -> str:
+    return scratch_path(spark, f"models-{uuid.uuid4().hex}")
+
+
 def train_tabular_models(spark: SparkSession, base: str) -> DataFrame:
-    """Per tabular dataset: primary model's test score against the majority / mean baseline."""
-    scores, _ = M.train_tabular_models(
-        spark, table(spark, base, "training_rows"), model_dir=scratch_path(spark, f"models-{uuid.uuid4().hex}")
-    )
+    """Per tabular dataset: chosen model's test score against the majority / mean baseline."""
+    scores, _ = M.train_tabular_models(spark, table(spark, base, "training_rows"), _model_dir(spark))
     return scores
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Actual x predicted class counts of each classifier on its test part."""
-    _, predictions = M.train_tabular_models(spark, table(spark, base, "training_rows"))
+    _, predictions = M.train_tabular_models(spark, table(spark, base, "training_rows"), _model_dir(spark))
     return M.confusion_matrix(predictions)
 
 
 def evaluation_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """Model families per dataset ranked by test accuracy / r2."""
-    return M.evaluation_leaderboard(spark, table(spark, base, "training_rows"))
+    return M.evaluation_leaderboard(spark, table(spark, base, "training_rows"), _model_dir(spark))
 
 
 def forecast_series(spark: SparkSession, base: str) -> DataFrame:
