@@ -19,7 +19,7 @@ PIPELINE_ROOT = "tabular-training-pipeline/"
 # <run_id>/<folder>/<exec>/models_artifact/<model>/metrics/metrics.json
 _METRICS_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/models_artifact/([^/]+)/metrics/metrics\.json$"
 # <run_id>/<folder>/<exec>/models_artifact/<model>/predictor/...
-_PREDICTOR_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/models_artifact/([^/]+)/predictor/"
+PREDICTOR_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/models_artifact/([^/]+)/predictor/"
 # <run_id>/<folder>/<exec>/html_artifact
 _HTML_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/html_artifact$"
 # <run_id>/<folder>/<exec>/scores.json
@@ -217,9 +217,9 @@ def parse_scores_documents(objects: DataFrame) -> DataFrame:
 
 
 def _predictor_objects(objects: DataFrame) -> DataFrame:
-    return objects.filter(F.col("object_key").rlike(_PREDICTOR_KEY)).select(
-        _part("object_key", _PREDICTOR_KEY, 1).alias("run_id"),
-        _part("object_key", _PREDICTOR_KEY, 4).alias("model"),
+    return objects.filter(F.col("object_key").rlike(PREDICTOR_KEY)).select(
+        _part("object_key", PREDICTOR_KEY, 1).alias("run_id"),
+        _part("object_key", PREDICTOR_KEY, 4).alias("model"),
         "size_bytes",
     )
 

@@ -68,3 +68,18 @@ SELECT object_key,
        contains(object_key, '/predictor/') AS is_predictor
 FROM artifact_objects
 """
+
+# Predictor objects: <run_id>/<folder>/<exec>/models_artifact/<model>/predictor/...
+# (an optional pipeline folder in front).
+PREDICTOR_SIZES_SQL = f"""
+WITH p AS (
+  SELECT regexp_extract(object_key, '{A.PREDICTOR_KEY}', 1) AS run_id,
+         regexp_extract(object_key, '{A.PREDICTOR_KEY}', 4) AS model, size_bytes
+  FROM artifact_objects WHERE regexp_matches(object_key, '{A.PREDICTOR_KEY}')
+),
+m AS (SELECT run_id, model, sum(size_bytes) AS size_bytes FROM p GROUP BY ALL)
+SELECT run_id, model, CAST(size_bytes AS BIGINT) AS size_bytes,
+       round(size_bytes / 1048576.0, 2) AS size_mb,
+       CAST(sum(size_bytes) OVER (PARTITION BY run_id) AS BIGINT) AS run_total_bytes
+FROM m
+"""
