@@ -161,3 +161,20 @@ SELECT p.source_file, p.row_seq, p.run_id, p.leaderboard_source, b.model AS best
        p.n_models
 FROM per_row p LEFT JOIN best b USING (source_file, row_seq)
 """
+
+_RANK_METRIC_CASE = " ".join(f"WHEN map_contains(first_metrics, '{k}') THEN '{k}'" for k in LB.RANK_METRICS)
+_FINITE_RAW = "CASE WHEN isnan(raw) OR isinf(raw) THEN NULL ELSE raw END"
+
+RANK_LEADERBOARD_DOCUMENTS_SQL = f"""
+WITH f AS (
+  SELECT *, arg_min(metrics, (position, entry_id)) OVER (PARTITION BY run_id, source, folder) AS first_metrics
+  FROM leaderboard_rows
+),
+m AS (SELECT *, CASE {_RANK_METRIC_CASE} ELSE list_min(map_keys(first_metrics)) END AS rank_metric FROM f),
+v AS (SELECT *, CASE WHEN rank_metric IS NOT NULL THEN metrics[rank_metric] END AS raw FROM m)
+SELECT entry_id, run_id, source, folder, model, rank_metric, {_FINITE_RAW} AS value,
+       CAST(row_number() OVER (
+         PARTITION BY run_id, source, folder ORDER BY {_FINITE_RAW} DESC NULLS LAST, position, entry_id
+       ) AS INTEGER) AS rank
+FROM v
+"""
