@@ -167,7 +167,7 @@ _FINITE_RAW = "CASE WHEN isnan(raw) OR isinf(raw) THEN NULL ELSE raw END"
 
 RANK_LEADERBOARD_DOCUMENTS_SQL = f"""
 WITH f AS (
-  SELECT *, arg_min(metrics, (position, entry_id)) OVER (PARTITION BY run_id, source, folder) AS first_metrics
+  SELECT *, arg_min_null(metrics, (position, entry_id)) OVER (PARTITION BY run_id, source, folder) AS first_metrics
   FROM leaderboard_rows
 ),
 m AS (SELECT *, CASE {_RANK_METRIC_CASE} ELSE list_min(map_keys(first_metrics)) END AS rank_metric FROM f),
