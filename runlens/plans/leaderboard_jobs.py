@@ -178,3 +178,9 @@ SELECT entry_id, run_id, source, folder, model, rank_metric, {_FINITE_RAW} AS va
        ) AS INTEGER) AS rank
 FROM v
 """
+
+WIDEN_LEADERBOARD_METRICS_SQL = f"""
+SELECT source_file, row_seq, rank, run_id, model,
+       {", ".join(f"metrics['{m}'] AS {m}" for m in WIDE_METRICS)}
+FROM ({LONG_LEADERBOARD_SQL})
+"""
