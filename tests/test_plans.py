@@ -73,3 +73,31 @@ def test_batch_filter_reaches_the_scan(spark, sf0001):
     text = plan_text(compare_jobs.compare_batches(spark, sf0001))
     pushed = [b for b in text.split("\n\n") if "Scan parquet" in b and "/run_ledger.parquet" in b and "PushedFilters" in b]
     assert any("batch_id" in b.split("PushedFilters")[1].split("\n")[0] for b in pushed)
+
+
+def test_blob_mining_adds_no_exchange_to_the_ledger(spark, sf0001):
+    """The blob walk is row-local: the only exchange is the ledger's own
+    dedupe on (source_file, row_seq), and nothing is joined back."""
+    ledger_plan = plan_text(ledger_jobs.build_run_ledger(spark, sf0001))
+    text = plan_text(blob_jobs.mine_metrics_blobs(spark, sf0001))
+    count = lambda t: len(re.findall(r"Exchange hashpartitioning", t))
+    assert count(text) <= count(ledger_plan)
+    assert "Join" not in text
+
+
+def test_model_statistics_aggregate_partially_before_the_shuffle(spark, sf0001):
+    """The per-dataset sums are combined map-side, so a dataset holding most
+    rows still spreads over every task; Python only sees the summed rows."""
+    from runlens.operators import models as M
+    from runlens.sources.tables import read_table
+
+    data = M.prepared_rows(read_table(spark, sf0001, "training_rows"))
+    text = plan_text(M.sufficient_stats(data))
+    assert "partial_sum" in text and "partial_count" in text
+    # The plan tree prints a node above its inputs: the partial aggregate
+    # must sit below (feed) the pandas step.
+    tree = M.fit_models(data)._jdf.queryExecution().executedPlan().toString()
+    python_at = tree.index("FlatMapGroupsInPandas")
+    assert "partial_sum" in tree[python_at:]
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
+        assert python_node not in tree
