@@ -1,10 +1,11 @@
 """Model training and evaluation on the training tables.
 
 Tabular: every dataset gets linear models fitted in closed form from
-sufficient statistics. One grouped aggregate over all training rows (partial
-sums map-side, so a dataset holding a third of the rows still spreads over
-every task) yields per dataset, split part and class the count, the feature
-sums and the feature cross products. A small numpy solve per dataset turns
+sufficient statistics. Every partition sums its own training rows in numpy
+(one matrix product per group and Arrow batch), and one grouped aggregate
+adds those partial rows, so a dataset holding a third of the rows still
+spreads over every task; the result holds per dataset, split part and class
+the count, the feature sums and the feature cross products. A small numpy solve per dataset turns
 those few rows into weights, and a join scores the selection and test rows
 with higher-order functions on the JVM side. The number of Spark jobs does
 not grow with the number of datasets, and no dataset's rows meet in one task.
@@ -87,27 +88,60 @@ def prepared_rows(rows: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
+STAT_KEYS = ["dataset_id", "kind", "part", "cls"]
+_TRI = np.triu_indices(LINEAR_WIDTH - 1)
+# Sum columns of the partial rows: sums of z (s), upper-triangle cross
+# products of the linear features (q) and sums of z * y (r).
+SUM_COLUMNS = {
+    "s": [f"s{i}" for i in range(WIDTH - 1)],
+    "q": [f"q{k}" for k in range(len(_TRI[0]))],
+    "r": [f"r{i}" for i in range(LINEAR_WIDTH - 1)],
+}
+_ALL_SUMS = ["n", *SUM_COLUMNS["s"], *SUM_COLUMNS["q"], *SUM_COLUMNS["r"], "sy"]
+PARTIAL_SCHEMA = ", ".join(
+    [f"{k} string" for k in STAT_KEYS] + ["n bigint"] + [f"{c} double" for c in _ALL_SUMS[1:]]
+)
+
+
+def _partial_sums(batches):
+    """Per partition: for every (dataset, kind, part, class) met, the count,
+    the sums of z, the upper triangle of the linear cross products and the
+    sums of z * y, accumulated over the partition's Arrow batches with one
+    matrix product per group and batch."""
+    acc: dict[tuple, np.ndarray] = {}
+    zcols = [f"z{i}" for i in range(WIDTH)]
+    for pdf in batches:
+        for key, g in pdf.groupby(STAT_KEYS, sort=False):
+            z = g[zcols].to_numpy(dtype=float)
+            y = g["y"].to_numpy(dtype=float)
+            lin = z[:, 1:LINEAR_WIDTH]
+            part = np.concatenate([[len(g)], z[:, 1:].sum(axis=0), (lin.T @ lin)[_TRI], lin.T @ y, [y.sum()]])
+            acc[key] = acc[key] + part if key in acc else part
+    out = pd.DataFrame([v for v in acc.values()], columns=_ALL_SUMS)
+    keys = pd.DataFrame(list(acc.keys()), columns=STAT_KEYS)
+    out = pd.concat([keys, out], axis=1)
+    out["n"] = out["n"].astype("int64")
+    yield out
+
+
 def sufficient_stats(data: DataFrame) -> DataFrame:
     """Per dataset, training part and class: n, sums of z, upper-triangle
-    sums of z_a * z_b over the linear features and sums of z * y."""
-    train = data.filter(F.col("part") != "test")
-    z = [F.col("z")[i] for i in range(WIDTH)]
-    y = F.col("y")
-    cross = [z[a] * z[b] for a in range(1, LINEAR_WIDTH) for b in range(a, LINEAR_WIDTH)]
-    stats = train.groupBy("dataset_id", "kind", "part", "cls").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(z[i]).alias(f"s{i}") for i in range(1, WIDTH)],
-        *[F.sum(e).alias(f"q{k}") for k, e in enumerate(cross)],
-        *[F.sum(z[i] * y).alias(f"r{i}") for i in range(1, LINEAR_WIDTH)],
-        F.sum(y).alias("sy"),
-    )
-    return stats.select(
-        "dataset_id", "kind", "part", "cls", "n",
-        F.array(*[F.col(f"s{i}") for i in range(1, WIDTH)]).alias("s"),
-        F.array(*[F.col(f"q{k}") for k in range(len(cross))]).alias("q"),
-        F.array(*[F.col(f"r{i}") for i in range(1, LINEAR_WIDTH)]).alias("r"),
-        "sy",
+    sums of z_a * z_b over the linear features and sums of z * y.
+
+    Each partition first sums its own rows in numpy (the per-row work stays
+    vectorised); the Spark aggregate then only adds the partial rows, at
+    most one per group and partition. Regression rows carry the class ''.
+    """
+    train = data.filter(F.col("part") != "test").selectExpr(
+        *STAT_KEYS[:3], "coalesce(cls, '') AS cls", *[f"z[{i}] AS z{i}" for i in range(WIDTH)], "y"
     )
+    partial = train.mapInPandas(_partial_sums, PARTIAL_SCHEMA)
+    stats = partial.groupBy(*STAT_KEYS).agg({c: "sum" for c in _ALL_SUMS})
+
+    def packed(name: str) -> str:
+        return "array(" + ", ".join(f"`sum({c})`" for c in SUM_COLUMNS[name]) + f") AS {name}"
+
+    return stats.selectExpr(*STAT_KEYS, "`sum(n)` AS n", packed("s"), packed("q"), packed("r"), "`sum(sy)` AS sy")
 
 
 MODEL_SCHEMA = (

@@ -86,18 +86,19 @@ def test_blob_mining_adds_no_exchange_to_the_ledger(spark, sf0001):
 
 
 def test_model_statistics_aggregate_partially_before_the_shuffle(spark, sf0001):
-    """The per-dataset sums are combined map-side, so a dataset holding most
-    rows still spreads over every task; Python only sees the summed rows."""
+    """Each partition sums its rows in numpy before any shuffle, the partial
+    rows are combined map-side again, and Python solves only the summed
+    rows; no row-at-a-time Python evaluation anywhere."""
     from runlens.operators import models as M
     from runlens.sources.tables import read_table
 
     data = M.prepared_rows(read_table(spark, sf0001, "training_rows"))
-    text = plan_text(M.sufficient_stats(data))
-    assert "partial_sum" in text and "partial_count" in text
-    # The plan tree prints a node above its inputs: the partial aggregate
-    # must sit below (feed) the pandas step.
+    # The plan tree prints a node above its inputs.
     tree = M.fit_models(data)._jdf.queryExecution().executedPlan().toString()
-    python_at = tree.index("FlatMapGroupsInPandas")
-    assert "partial_sum" in tree[python_at:]
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
+    solve_at = tree.index("FlatMapGroupsInPandas")
+    partial_at = tree.index("partial_sum")
+    sums_at = tree.index("MapInPandas")
+    assert solve_at < partial_at < sums_at
+    assert "Exchange" in tree[solve_at:partial_at]
+    for python_node in ("BatchEvalPython", "ArrowEvalPython"):
         assert python_node not in tree
