@@ -21,7 +21,7 @@ _METRICS_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/models_
 # <run_id>/<folder>/<exec>/models_artifact/<model>/predictor/...
 PREDICTOR_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/models_artifact/([^/]+)/predictor/"
 # <run_id>/<folder>/<exec>/html_artifact
-_HTML_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/html_artifact$"
+HTML_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/html_artifact$"
 # <run_id>/<folder>/<exec>/scores.json
 _SCORES_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/scores\.json$"
 # <run_id>/<folder>/<exec>/notebooks/<model>.ipynb
@@ -89,10 +89,10 @@ def models_artifact_scores(objects: DataFrame) -> DataFrame:
 
 
 def discover_html_leaderboards(objects: DataFrame) -> DataFrame:
-    cands = objects.filter(F.col("object_key").rlike(_HTML_KEY)).select(
+    cands = objects.filter(F.col("object_key").rlike(HTML_KEY)).select(
         "object_key",
-        _part("object_key", _HTML_KEY, 1).alias("run_id"),
-        _part("object_key", _HTML_KEY, 2).alias("folder"),
+        _part("object_key", HTML_KEY, 1).alias("run_id"),
+        _part("object_key", HTML_KEY, 2).alias("folder"),
     )
     pref = F.struct(order_rank("folder", HTML_FOLDER_ORDER).alias("r"), F.col("object_key").alias("k"), F.col("folder").alias("f"))
     best = cands.groupBy("run_id").agg(F.min(pref).alias("b"))
@@ -143,7 +143,7 @@ def parse_html_leaderboards(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     (first wins ties); problems lists pages without a table ('no_table')."""
     pages = objects.filter(F.col("object_key").endswith("/html_artifact")).select(
         "object_key",
-        _part("object_key", _HTML_KEY, 1).alias("run_id"),
+        _part("object_key", HTML_KEY, 1).alias("run_id"),
         html_tables(F.coalesce(F.col("body"), F.lit(""))).alias("tables"),
     )
     sizes = F.transform("tables", lambda t: t["size"])

@@ -83,3 +83,19 @@ SELECT run_id, model, CAST(size_bytes AS BIGINT) AS size_bytes,
        CAST(sum(size_bytes) OVER (PARTITION BY run_id) AS BIGINT) AS run_total_bytes
 FROM m
 """
+
+_HTML_FOLDER_RANK = " ".join(f"WHEN '{f}' THEN {i}" for i, f in enumerate(A.HTML_FOLDER_ORDER))
+
+DISCOVER_HTML_LEADERBOARDS_SQL = f"""
+WITH c AS (
+  SELECT object_key,
+         regexp_extract(object_key, '{A.HTML_KEY}', 1) AS run_id,
+         regexp_extract(object_key, '{A.HTML_KEY}', 2) AS folder
+  FROM artifact_objects WHERE regexp_matches(object_key, '{A.HTML_KEY}')
+),
+r AS (SELECT *, CASE folder {_HTML_FOLDER_RANK} ELSE {len(A.HTML_FOLDER_ORDER)} END AS pref FROM c)
+SELECT run_id, arg_min(object_key, (pref, object_key)) AS object_key,
+       arg_min(folder, (pref, object_key)) AS folder,
+       starts_with(arg_min(object_key, (pref, object_key)), '{A.PIPELINE_ROOT}') AS with_root
+FROM r GROUP BY run_id
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import leaderboard as LB
 from runlens.plans.common import ledger, long_lb, table
-from runlens.plans.ledger_jobs import TYPED_LEDGER_SQL, strip_sql
+from runlens.plans.ledger_jobs import TYPED_LEDGER_SQL, blank_null_sql, strip_sql
 
 WIDE_METRICS = ["accuracy", "f1", "roc_auc", "r2", "score_val"]
 
@@ -184,3 +184,31 @@ SELECT source_file, row_seq, rank, run_id, model,
        {", ".join(f"metrics['{m}'] AS {m}" for m in WIDE_METRICS)}
 FROM ({LONG_LEADERBOARD_SQL})
 """
+
+RUN_ACCEPTANCE_CHECKS_SQL = f"""
+WITH r AS (
+  SELECT source_file, row_seq, {blank_null_sql('run_id')} AS run_id, task_type,
+         CASE WHEN lower({strip_sql('task_type')}) IN ('binary', 'multiclass') THEN 'accuracy'
+              WHEN lower({strip_sql('task_type')}) = 'regression' THEN 'r2'
+              WHEN lower({strip_sql('task_type')}) = 'timeseries' THEN 'MASE' END AS primary_metric,
+         coalesce({strip_sql('leaderboard_html_path')} <> '', false)
+           OR coalesce({strip_sql('leaderboard_scores_path')} <> '', false) AS has_leaderboard
+  FROM (SELECT DISTINCT ON (source_file, row_seq) * FROM run_ledger)
+  WHERE suite = 'tabular'
+    AND upper(regexp_replace({strip_sql('state')}, '^RunState\\.', '')) IN ('SUCCEEDED', 'COMPLETED')
+),
+lines AS (SELECT run_id, count(*) AS n_lines FROM leaderboard_rows GROUP BY run_id),
+finite AS (
+  SELECT DISTINCT run_id, e.key AS metric
+  FROM (SELECT run_id, unnest(map_entries(metrics)) AS e FROM leaderboard_rows)
+  WHERE e.value IS NOT NULL AND NOT isnan(e.value) AND NOT isinf(e.value)
+),
+c AS (
+  SELECT r.*, coalesce(l.n_lines > 0, false) AS has_models,
+         EXISTS (SELECT 1 FROM finite f WHERE f.run_id = r.run_id AND f.metric = r.primary_metric) AS has_primary_metric
+  FROM r LEFT JOIN lines l ON r.run_id = l.run_id
+)
+SELECT source_file, row_seq, run_id, task_type, has_models, has_primary_metric, has_leaderboard,
+       has_models AND has_primary_metric AND has_leaderboard AS passed
+FROM c
+"""
