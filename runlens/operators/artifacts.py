@@ -17,7 +17,7 @@ from runlens.functions.exprs import RUN_ID_SEGMENT, NUMBER_TEXT, order_rank, str
 PIPELINE_ROOT = "tabular-training-pipeline/"
 
 # <run_id>/<folder>/<exec>/models_artifact/<model>/metrics/metrics.json
-_METRICS_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/models_artifact/([^/]+)/metrics/metrics\.json$"
+METRICS_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/models_artifact/([^/]+)/metrics/metrics\.json$"
 # <run_id>/<folder>/<exec>/models_artifact/<model>/predictor/...
 PREDICTOR_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/models_artifact/([^/]+)/predictor/"
 # <run_id>/<folder>/<exec>/html_artifact
@@ -73,11 +73,11 @@ def classify_keys(objects: DataFrame) -> DataFrame:
 def models_artifact_scores(objects: DataFrame) -> DataFrame:
     """Per run, the per-model metric files of the first task folder (in
     preference order) holding at least one readable file; least exec there."""
-    files = objects.filter(F.col("object_key").rlike(_METRICS_KEY)).select(
-        _part("object_key", _METRICS_KEY, 1).alias("run_id"),
-        _part("object_key", _METRICS_KEY, 2).alias("folder"),
-        _part("object_key", _METRICS_KEY, 3).alias("exec"),
-        _part("object_key", _METRICS_KEY, 4).alias("model"),
+    files = objects.filter(F.col("object_key").rlike(METRICS_KEY)).select(
+        _part("object_key", METRICS_KEY, 1).alias("run_id"),
+        _part("object_key", METRICS_KEY, 2).alias("folder"),
+        _part("object_key", METRICS_KEY, 3).alias("exec"),
+        _part("object_key", METRICS_KEY, 4).alias("model"),
         F.try_parse_json("body").alias("doc"),
     ).filter(is_json_object(F.col("doc")))
     pref = F.struct(order_rank("folder", METRICS_FOLDER_ORDER).alias("r"), F.col("folder").alias("f"), F.col("exec").alias("e"))

@@ -99,3 +99,27 @@ SELECT run_id, arg_min(object_key, (pref, object_key)) AS object_key,
        starts_with(arg_min(object_key, (pref, object_key)), '{A.PIPELINE_ROOT}') AS with_root
 FROM r GROUP BY run_id
 """
+
+_METRICS_FOLDER_RANK = " ".join(f"WHEN '{f}' THEN {i}" for i, f in enumerate(A.METRICS_FOLDER_ORDER))
+
+# A file counts when its body is one JSON object without repeated keys.
+MODELS_ARTIFACT_SCORES_SQL = f"""
+WITH f AS (
+  SELECT regexp_extract(object_key, '{A.METRICS_KEY}', 1) AS run_id,
+         regexp_extract(object_key, '{A.METRICS_KEY}', 2) AS folder,
+         regexp_extract(object_key, '{A.METRICS_KEY}', 3) AS exec,
+         regexp_extract(object_key, '{A.METRICS_KEY}', 4) AS model, body
+  FROM artifact_objects
+  WHERE regexp_matches(object_key, '{A.METRICS_KEY}') AND coalesce(json_valid(body), false)
+    AND json_type(body) = 'OBJECT' AND len(json_keys(body)) = len(list_distinct(json_keys(body)))
+),
+r AS (SELECT *, CASE folder {_METRICS_FOLDER_RANK} ELSE {len(A.METRICS_FOLDER_ORDER)} END AS pref FROM f),
+best AS (SELECT run_id, min((pref, folder, exec)) AS b FROM r GROUP BY run_id),
+chosen AS (SELECT r.* FROM r JOIN best ON r.run_id = best.run_id AND (r.pref, r.folder, r.exec) = best.b)
+SELECT run_id, folder, model,
+       (SELECT map_from_entries(coalesce(
+                 list({{'key': j.key, 'value': TRY_CAST(j.value AS DOUBLE)}}) FILTER (WHERE j.type IN ('BIGINT', 'UBIGINT', 'DOUBLE')),
+                 []))
+        FROM json_each(chosen.body) j) AS metrics
+FROM chosen
+"""
