@@ -25,7 +25,7 @@ HTML_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/html_artifa
 # <run_id>/<folder>/<exec>/scores.json
 _SCORES_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/scores\.json$"
 # <run_id>/<folder>/<exec>/notebooks/<model>.ipynb
-_NOTEBOOK_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/notebooks/([^/]+)\.ipynb$"
+NOTEBOOK_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/notebooks/([^/]+)\.ipynb$"
 
 # Task folder preference for per-model metric files and for HTML pages.
 METRICS_FOLDER_ORDER = ["models-training", "models-training-2", "leaderboard-evaluation"]
@@ -238,10 +238,10 @@ def model_artifact_links(lines: DataFrame, objects: DataFrame) -> DataFrame:
     models = lines.select("run_id", strip("model").alias("model")).distinct()
     sizes = _predictor_objects(objects).groupBy("run_id", "model").agg(F.sum("size_bytes").alias("predictor_bytes"))
     notebooks = (
-        objects.filter(F.col("object_key").rlike(_NOTEBOOK_KEY))
+        objects.filter(F.col("object_key").rlike(NOTEBOOK_KEY))
         .select(
-            _part("object_key", _NOTEBOOK_KEY, 1).alias("run_id"),
-            _part("object_key", _NOTEBOOK_KEY, 4).alias("model"),
+            _part("object_key", NOTEBOOK_KEY, 1).alias("run_id"),
+            _part("object_key", NOTEBOOK_KEY, 4).alias("model"),
             "object_key",
         )
         .groupBy("run_id", "model")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import artifacts as A
 from runlens.plans.common import table
+from runlens.plans.ledger_jobs import strip_sql
 
 
 def classify_artifact_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -123,3 +124,20 @@ SELECT run_id, folder, model,
         FROM json_each(chosen.body) j) AS metrics
 FROM chosen
 """
+
+MODEL_ARTIFACT_LINKS_SQL = f"""
+WITH m AS (SELECT DISTINCT run_id, {strip_sql('model')} AS model FROM leaderboard_rows),
+p AS (
+  SELECT regexp_extract(object_key, '{A.PREDICTOR_KEY}', 1) AS run_id,
+         regexp_extract(object_key, '{A.PREDICTOR_KEY}', 4) AS model, sum(size_bytes) AS predictor_bytes
+  FROM artifact_objects WHERE regexp_matches(object_key, '{A.PREDICTOR_KEY}') GROUP BY ALL
+),
+nb AS (
+  SELECT regexp_extract(object_key, '{A.NOTEBOOK_KEY}', 1) AS run_id,
+         regexp_extract(object_key, '{A.NOTEBOOK_KEY}', 4) AS model, min(object_key) AS notebook_key
+  FROM artifact_objects WHERE regexp_matches(object_key, '{A.NOTEBOOK_KEY}') GROUP BY ALL
+)
+SELECT m.run_id, m.model, CAST(p.predictor_bytes AS BIGINT) AS predictor_bytes, nb.notebook_key
+FROM m LEFT JOIN p ON m.run_id = p.run_id AND m.model = p.model
+       LEFT JOIN nb ON m.run_id = nb.run_id AND m.model = nb.model
+"""
