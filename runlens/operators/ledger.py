@@ -25,7 +25,7 @@ LEDGER_COLUMNS = [
     "finished_at", "duration_seconds", "error", "metrics_blob",
 ]
 
-# Columns kept beside the contract columns for downstream jobs.
+# Columns kept beside the typed ledger columns for downstream jobs.
 LEDGER_EXTRA = [
     "task_type", "label_column", "train_data_file_key", "optimization_metric",
     "leaderboard_html_path", "leaderboard_scores_path", "experiment_fingerprint",
