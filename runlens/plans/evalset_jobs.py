@@ -219,3 +219,11 @@ SELECT doc_id, false AS is_gold, source FROM (
   SELECT * FROM cands ORDER BY md5('42:' || doc_id), doc_id LIMIT 50
 )
 """
+
+# Seeded choice: the 100 questions first in md5('42:' || qid) order, ties by qid.
+SELECT_QUESTIONS_SQL = f"""
+SELECT qid, {strip_sql('question')} AS question, lower({strip_sql('category')}) AS category, source
+FROM questions
+ORDER BY md5('42:' || CAST(qid AS VARCHAR)), qid
+LIMIT 100
+"""
