@@ -227,3 +227,28 @@ FROM questions
 ORDER BY md5('42:' || CAST(qid AS VARCHAR)), qid
 LIMIT 100
 """
+
+EXTRACTIVE_QA_EVAL_SET_SQL = f"""
+WITH p AS (
+  SELECT article_id, u.p AS para, u.i AS p_pos
+  FROM (SELECT article_id, unnest(list_transform(paragraphs, lambda x, i: {{'p': x, 'i': i}})) AS u FROM qa_articles)
+),
+q AS (
+  SELECT article_id, p_pos, para.context AS context, u.q AS qa, u.i AS q_pos
+  FROM (SELECT article_id, p_pos, para, unnest(list_transform(para.qas, lambda x, i: {{'q': x, 'i': i}})) AS u FROM p)
+),
+first AS (
+  SELECT qa.id AS qa_id, arg_min_null(qa, (article_id, p_pos, q_pos)) AS qa,
+         arg_min_null(context, (article_id, p_pos, q_pos)) AS context
+  FROM q GROUP BY qa.id
+),
+a AS (
+  SELECT qa_id, {strip_sql('qa.question')} AS question, context,
+         list_filter(list_transform(qa.answers, lambda x: {strip_sql('x.text')}), lambda t: t IS NOT NULL AND t <> '') AS texts
+  FROM first
+)
+SELECT qa_id, question,
+       list_filter(texts, lambda t, i: list_position(texts, t) = i) AS correct_answers,
+       [substr(md5(context), 1, 16)] AS correct_answer_document_ids
+FROM a WHERE question <> '' AND len(texts) > 0
+"""
