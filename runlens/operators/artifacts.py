@@ -23,7 +23,7 @@ PREDICTOR_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/models
 # <run_id>/<folder>/<exec>/html_artifact
 HTML_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/html_artifact$"
 # <run_id>/<folder>/<exec>/scores.json
-_SCORES_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/scores\.json$"
+SCORES_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/scores\.json$"
 # <run_id>/<folder>/<exec>/notebooks/<model>.ipynb
 NOTEBOOK_KEY = r"^(?:tabular-training-pipeline/)?([^/]+)/([^/]+)/([^/]+)/notebooks/([^/]+)\.ipynb$"
 
@@ -180,7 +180,7 @@ def parse_scores_documents(objects: DataFrame) -> DataFrame:
     one row with a note."""
     docs = objects.filter(F.col("object_key").endswith("/scores.json")).select(
         "object_key",
-        F.when(_part("object_key", _SCORES_KEY, 1) != "", _part("object_key", _SCORES_KEY, 1)).alias("key_run_id"),
+        F.when(_part("object_key", SCORES_KEY, 1) != "", _part("object_key", SCORES_KEY, 1)).alias("key_run_id"),
         F.try_parse_json("body").alias("doc"),
     )
     items = F.try_variant_get(F.col("doc"), "$.leaderboard", "array<variant>")

@@ -141,3 +141,43 @@ SELECT m.run_id, m.model, CAST(p.predictor_bytes AS BIGINT) AS predictor_bytes,
 FROM m LEFT JOIN p ON m.run_id = p.run_id AND m.model = p.model
        LEFT JOIN nb ON m.run_id = nb.run_id AND m.model = nb.model
 """
+
+PARSE_SCORES_DOCUMENTS_SQL = f"""
+WITH d AS (
+  SELECT object_key, nullif(regexp_extract(object_key, '{A.SCORES_KEY}', 1), '') AS key_run_id, body,
+         coalesce(json_valid(body), false) AND coalesce(try(json_type(body)) = 'OBJECT', false)
+           AND coalesce(try(len(json_keys(body)) = len(list_distinct(json_keys(body)))), false) AS is_obj
+  FROM artifact_objects WHERE ends_with(object_key, '/scores.json')
+),
+r AS (
+  SELECT object_key, key_run_id,
+         CASE WHEN is_obj THEN try(json_extract_string(body, '$.run_id')) END AS doc_run_id,
+         CASE WHEN is_obj AND try(json_type(body, '$.leaderboard')) = 'ARRAY' THEN try(json_extract(body, '$.leaderboard[*]')) END AS items
+  FROM d
+),
+noted AS (
+  SELECT object_key, key_run_id, doc_run_id, CAST(NULL AS INTEGER) AS position, CAST(NULL AS VARCHAR) AS model,
+         CAST(NULL AS INTEGER) AS rank, CAST(NULL AS MAP(VARCHAR, DOUBLE)) AS metrics,
+         CASE WHEN items IS NULL THEN 'unreadable' ELSE 'empty' END AS note
+  FROM r WHERE items IS NULL OR len(items) = 0
+),
+u AS (
+  SELECT object_key, key_run_id, doc_run_id, unnest(list_transform(items, lambda x, i: {{'x': x, 'i': i}})) AS u
+  FROM r WHERE len(items) > 0
+),
+lines AS (
+  SELECT object_key, key_run_id, doc_run_id, CAST(u.i AS INTEGER) AS position,
+         {strip_sql("json_extract_string(u.x, '$.model')")} AS model,
+         CASE WHEN json_type(u.x, '$.rank') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(u.x, '$.rank') AS INTEGER) END AS rank,
+         (SELECT map_from_entries(coalesce(
+                   list({{'key': j.key, 'value': TRY_CAST(j.value AS DOUBLE)}})
+                     FILTER (WHERE j.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND j.key NOT IN ('model', 'rank')),
+                   []))
+          FROM json_each(u.x) j) AS metrics,
+         CAST(NULL AS VARCHAR) AS note
+  FROM u
+  WHERE json_type(u.x) = 'OBJECT' AND json_type(u.x, '$.model') = 'VARCHAR'
+    AND {strip_sql("json_extract_string(u.x, '$.model')")} <> ''
+)
+SELECT * FROM lines UNION ALL SELECT * FROM noted
+"""
