@@ -9,6 +9,7 @@ between partitions and packed anew, until nothing is left to gain.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.frames import saved
-from runlens.llm.tokens import slices, text_encoder, tokenizer_text
+from runlens.llm.tokens import runs, text_encoder, tokenizer_text
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
@@ -37,14 +38,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     def cut(batches):
         encode, end = text_encoder(spec), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for run in slices(texts):
+            keys = batch.column(0).to_pylist()
+            for first, texts in runs(batch.column(1)):
+                ids, bounds = encode(texts)
                 rows = []
-                for key, found in zip(keys[run], encode(texts[run])):
-                    raw = memoryview(found + end)
-                    for i, at in enumerate(range(0, len(raw), 4 * capacity)):
-                        part = raw[at : at + 4 * capacity]
-                        rows.append((key, i, at // 4, len(part) // 4, zlib.crc32(part)))
+                for key, (a, b) in zip(keys[first : first + len(texts)], itertools.pairwise(bounds.tolist())):
+                    for i, at in enumerate(range(a, b + 1, capacity)):
+                        length = min(capacity, b + 1 - at)
+                        checksum = zlib.crc32(ids[at : min(at + length, b)])
+                        if at + length > b:
+                            checksum = zlib.crc32(end, checksum)
+                        rows.append((key, i, at - a, length, checksum))
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from runlens.llm.components import components
 from runlens.llm.frames import saved
-from runlens.llm.tokens import slices
 
 BYTES = 8
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm.tokens import slices, text_encoder, tokenizer_text
+from runlens.llm.tokens import runs, text_encoder, tokenizer_text
 
 BLOCK, LANES = 1024, 16
 HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
@@ -110,25 +110,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def segments(batches):
         encode, shard, start = text_encoder(spec), TaskContext.get().partitionId(), 0
         ids, lengths, parts, size = [], [], [], 0
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4")
 
         def segment():
-            starts, payload = pack(np.frombuffer(b"".join(parts), "<u4"))
+            starts, payload = pack(np.concatenate(parts))
             row = {"shard": shard, "start": start, "doc_ids": ids, "lengths": lengths, "starts": starts, "payload": payload}
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for run in slices(texts):
-                for key, found in zip(keys[run], encode(texts[run])):
+            keys = batch.column(0).to_pylist()
+            for at, texts in runs(batch.column(1)):
+                found, bounds = encode(texts)
+                for key, (a, b) in zip(keys[at : at + len(texts)], itertools.pairwise(bounds.tolist())):
                     ids.append(key)
-                    lengths.append(len(found) // 4 + 1)
-                    parts += (found, end)
-                    size += lengths[-1]
-                if size >= SEGMENT_IDS:
-                    yield segment()
-                    start += size
-                    ids, lengths, parts, size = [], [], [], 0
+                    lengths.append(b - a + 1)
+                    parts += (found[a:b], end)
+                    size += b - a + 1
+                    if size >= SEGMENT_IDS:
+                        yield segment()
+                        start += size
+                        ids, lengths, parts, size = [], [], [], 0
         if ids:
             yield segment()
 

@@ -45,7 +45,7 @@ def test_pieces_of_whole_documents(spark):
     found = pack_documents(documents(spark), tokenizer("word_bpe_49k.json"), capacity=128).collect()
     encoder = TextEncoder(tokenizer_text(tokenizer("word_bpe_49k.json")))
     for i, text in enumerate(rows):
-        raw = encoder.direct([text or ""])[0] + bytes(4)
+        raw = encoder.direct([text or ""])[0].tobytes() + bytes(4)
         own = sorted((r for r in found if r.doc_id == i), key=lambda r: r.piece)
         assert [(r.piece, r.start) for r in own] == [(n, 128 * n) for n in range(-(-len(raw) // 512))]
         assert [r.ids_crc32 for r in own] == [zlib.crc32(raw[at : at + 512]) for at in range(0, len(raw), 512)]

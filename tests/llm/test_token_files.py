@@ -1,26 +1,36 @@
 """Token files against direct encoding, and the block format's exact round trip."""
 
+import itertools
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from runlens.llm.token_files import pack, read_token_files, read_token_range, unpack, with_checksum, write_token_files
-from runlens.llm.tokens import TextEncoder, tokenizer_text
+from runlens.llm.tokens import TextEncoder, runs, tokenizer_text
 from tests.llm.rows import documents, texts, tokenizer
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoder(request):
-    return TextEncoder(tokenizer_text(tokenizer(request.param)), known_chunks=50)
+    return TextEncoder(tokenizer_text(tokenizer(request.param)))
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text(st.sampled_from(list("aB's \n\t\0\x1c\xa0　é!1²_中Σ<|>\r")), max_size=12), max_size=5))
+@given(st.lists(st.text(st.sampled_from(list("aB's. ,\n\t\0\x1c\xa0　éà!1²_中Σ<|>\r\u0301")), max_size=12), max_size=5))
 def test_chunks_give_the_ids_of_the_whole_text(encoder, rows):
-    assert encoder(rows) == encoder.direct(rows)
+    ids, bounds = encoder(pa.array(rows, pa.string()))
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == [x.tolist() for x in encoder.direct(rows)]
+
+
+def test_long_columns_are_encoded_in_parts():
+    column = pa.array(["ab", None, "", "é" * 50, "c"] * 3)
+    parts = list(runs(column, most_bytes=20))
+    assert pa.concat_arrays([x for _, x in parts]) == column
+    assert [at for at, _ in parts] == [0, *(at + len(x) for at, x in parts[:-1])]
 
 
 @settings(deadline=None, max_examples=100)
@@ -46,7 +56,7 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
     found = {r.doc_id: r for r in with_checksum(read_token_files(spark, path)).collect()}
     encoder, start, every = TextEncoder(tokenizer_text(tokenizer("byte_bpe_50k.json"))), 0, []
     for i, text in enumerate(rows):
-        raw = encoder.direct([text or ""])[0] + np.array([2], "<u4").tobytes()
+        raw = np.r_[encoder.direct([text or ""])[0], np.array([2], "<u4")].tobytes()
         assert tuple(found[i]) == (i, start, len(raw) // 4, zlib.crc32(raw))
         every.append(np.frombuffer(raw, "<u4"))
         start += len(raw) // 4
