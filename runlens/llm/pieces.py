@@ -17,16 +17,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.tokens import slices
+from runlens.llm.tokens import KINDS, LETTER, STOP, ColumnEncoder, gathered, runs
 
 GAP = "▁"  # stands for a space in the pieces
 WINDOWS = 8
 
 
-class PieceModel:
+class PieceModel(ColumnEncoder):
     """Pieces, scores and byte pieces of a model file, given as bytes."""
 
     def __init__(self, model: bytes, known: int = 300_000):
@@ -46,9 +47,12 @@ class PieceModel:
         # No piece has a gap after another character or holds a line end, so no path crosses those boundaries.
         assert not any(GAP in x.lstrip(GAP) or "\n" in x for x in self.ids)
         self.spans = re.compile(f"{GAP}*[^{GAP}\n]+|{GAP}+|\n+")
+        self.cuts_stops = not any(re.search("[A-Za-z][.,]", x) for x in self.ids)
+        written = [bytes([self.values[i]]) if i in self.values else x.replace(GAP, " ").encode() for i, x in enumerate(self.names)]
+        self.written = np.frombuffer(b"".join(written), "u1")
+        self.lengths = np.array([len(x) for x in written])
         self.made: dict[str, tuple[str, str] | None] = {}
         self.follows: dict[tuple[str, str], bool] = {}
-        self.encoded: dict[str, tuple[int, ...]] = {}
         self.known = known
 
     def halves(self, piece: str) -> tuple[str, str] | None:
@@ -129,41 +133,44 @@ class PieceModel:
             end -= len(back[end])
         return out[::-1]
 
-    def span_ids(self, span: str) -> tuple[int, ...]:
+    def chunk_ids(self, chunk: str) -> list[int]:
+        """Ids of a text as it stands. A literal gap character is written as bytes, so decoding gives it back."""
         out: list[int] = []
-        for piece in self.stream(span):
-            found = self.ids.get(piece)
-            out += [self.bytes[x] for x in piece.encode()] if found is None else [found]
-        return tuple(out)
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text. A literal gap character is written as bytes, so decoding gives it back."""
-        out: list[int] = []
-        for i, part in enumerate(text.split(GAP)):
+        for i, part in enumerate(chunk.split(GAP)):
             if i:
                 out += [self.bytes[x] for x in GAP.encode()]
-            elif text:
-                part = self.prefix + part
             for span in self.spans.findall(part.replace(" ", GAP)):
-                ids = self.encoded.get(span)
-                if ids is None:
-                    if len(self.encoded) > self.known:
-                        self.encoded.clear()
-                    ids = self.span_ids(span)
-                    if len(span) < 64:
-                        self.encoded[span] = ids
-                out += ids
+                for piece in self.stream(span):
+                    found = self.ids.get(piece)
+                    out += [self.bytes[x] for x in piece.encode()] if found is None else [found]
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        out = bytearray()
-        for one in ids:
-            value = self.values.get(one)
-            if value is None:
-                out += self.names[one].replace(GAP, " ").encode()
-            else:
-                out.append(value)
-        return out.decode("utf-8", "replace").removeprefix(self.prefix and " ")
+    def cuts(self, text: np.ndarray) -> np.ndarray:
+        """Before the first of several blanks, around line ends, and before a full stop or comma after a letter."""
+        marks, white, line = np.zeros(len(text), bool), text == 32, text == 10
+        marks[1:] = (white[1:] & ~white[:-1]) | line[1:] | line[:-1]
+        if self.cuts_stops:
+            marks[1:] |= (KINDS[text[1:]] & STOP > 0) & (KINDS[text[:-1]] & LETTER > 0)
+        return marks
+
+    def learn(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.array(self.chunk_ids(x), "<u4") for x in chunks]
+        return np.concatenate(found), np.array([len(x) for x in found])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and where each text's begin and the last ends."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if self.prefix:
+            space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
+            texts = pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(space, texts, nothing))
+        return self(texts)
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of runs of ids."""
+        text = gathered(self.written, np.cumsum(self.lengths) - self.lengths, self.lengths, ids).tobytes()
+        ends = np.r_[0, np.cumsum(self.lengths[ids])][bounds].tolist()
+        prefix = " " if self.prefix else ""
+        return [text[a:b].decode("utf-8", "replace").removeprefix(prefix) for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -180,10 +187,10 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches):
         own = piece_model(stored)
         for batch in batches:
-            keys, texts = batch.column(0), batch.column(1).to_pylist()
-            for run in slices(texts):
-                ids = pa.array([np.array(own.encode(x), "i4") for x in texts[run]], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([keys[run.start : run.stop], ids], ["doc_id", "ids"])
+            for at, texts in runs(batch.column(1)):
+                ids, bounds = own.encode(texts)
+                column = pa.ListArray.from_arrays(pa.array(bounds.astype("i4")), pa.array(ids.astype("i4")))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), column], ["doc_id", "ids"])
 
     text = F.coalesce("text", F.lit("")).alias("text")
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(encode, "doc_id long, ids array<int>")
@@ -197,9 +204,11 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches):
         own = piece_model(stored)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [own.decode(x or []) for x in part.column(1).to_pylist()]
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                ids = part.column(1).fill_null([])
+                bounds = np.r_[0, np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))].astype("i8")
+                texts = own.decode(ids.flatten().to_numpy(zero_copy_only=False), bounds)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -44,7 +44,43 @@ def tokenizer_text(path: str) -> str:
         return file.read()
 
 
-class TextEncoder:
+class ColumnEncoder:
+    """Encodes a column of texts by its distinct chunks.
+
+    ``cuts`` marks the bytes before which an encoder surely cuts, ``learn`` gives
+    the ids of chunks, one after another, and how many each has.
+    """
+
+    folds = False
+
+    def cuts(self, text: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+    def learn(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        raise NotImplementedError
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, one after another, and where each text's begin and the last ends."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        offsets = np.frombuffer(texts.buffers()[1], "i8")[texts.offset : texts.offset + len(texts) + 1]
+        stored = texts.buffers()[2]
+        if not len(texts) or stored is None or offsets[-1] == offsets[0]:
+            return np.zeros(0, "<u4"), np.zeros(len(texts) + 1, "i8")
+        text, offsets = np.frombuffer(stored, "u1")[offsets[0] : offsets[-1]], offsets - offsets[0]
+        if self.folds:
+            text = FOLDED[text]
+        marks = self.cuts(text)
+        marks[offsets[:-1][offsets[:-1] < len(text)]] = True
+        starts = np.flatnonzero(marks)
+        bounds = pa.py_buffer(np.r_[starts, len(text)].astype("i8"))
+        chunks = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(text)]).dictionary_encode()
+        ids, counts = self.learn(chunks.dictionary.to_pylist())
+        which = chunks.indices.to_numpy()
+        ends = np.r_[0, np.cumsum(counts[which])]
+        return gathered(ids, np.cumsum(counts) - counts, counts, which), ends[np.searchsorted(starts, offsets)]
+
+
+class TextEncoder(ColumnEncoder):
     """Encodes texts to unsigned 32-bit ids; special tokens' strings count as text."""
 
     def __init__(self, tokenizer: str):
@@ -110,26 +146,6 @@ class TextEncoder:
         together, lengths = np.concatenate([ids, *found]), np.r_[counts[plain], counts[rest]].astype(int)
         return gathered(together, np.cumsum(lengths) - lengths, lengths, order), counts
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, one after another, and where each text's begin and the last ends."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        offsets = np.frombuffer(texts.buffers()[1], "i8")[texts.offset : texts.offset + len(texts) + 1]
-        stored = texts.buffers()[2]
-        if not len(texts) or stored is None or offsets[-1] == offsets[0]:
-            return np.zeros(0, "<u4"), np.zeros(len(texts) + 1, "i8")
-        text, offsets = np.frombuffer(stored, "u1")[offsets[0] : offsets[-1]], offsets - offsets[0]
-        if self.folds:
-            text = FOLDED[text]
-        marks = self.cuts(text)
-        marks[offsets[:-1][offsets[:-1] < len(text)]] = True
-        starts = np.flatnonzero(marks)
-        bounds = pa.py_buffer(np.r_[starts, len(text)].astype("i8"))
-        chunks = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(text)]).dictionary_encode()
-        ids, counts = self.learn(chunks.dictionary.to_pylist())
-        which = chunks.indices.to_numpy()
-        ends = np.r_[0, np.cumsum(counts[which])]
-        return gathered(ids, np.cumsum(counts) - counts, counts, which), ends[np.searchsorted(starts, offsets)]
-
 
 def runs(texts: pa.Array, most_bytes: int = 1 << 25):
     """Parts of a column of texts of about so many bytes each; a longer text is a part of its own."""
