@@ -93,7 +93,7 @@ class PieceModel(ColumnEncoder):
         """Yields the pieces of ``text`` as they are committed."""
         back: list[str | None] = [""]  # the last piece of each prefix since the committed boundary at ``base``
         base, follows = 0, self.follows
-        if len(follows) > 4 * self.known:
+        if len(follows) > self.known:
             follows.clear()
         for start in range(len(text)):
             last = back[start - base]

@@ -35,7 +35,7 @@ def byte_kinds() -> np.ndarray:
 KINDS = byte_kinds()
 # White space as blanks and A-Z in lower case, for tokenizers that don't tell them apart.
 FOLDED = np.array([32 if KINDS[x] & WHITE else x + 32 if 65 <= x <= 90 else x for x in range(256)], "u1")
-SCAN = 1 << 22
+SCAN, PORTION = 1 << 22, 1 << 13
 
 
 def tokenizer_text(path: str) -> str:
@@ -128,26 +128,29 @@ class TextEncoder(ColumnEncoder):
         """All chunks' ids, one after another, and how many each has."""
         mark = self.mark.strip(" ")
         plain = [i for i, x in enumerate(chunks) if x and mark not in x and not x[-1].isspace()]
-        counts, ids = np.zeros(len(chunks), "i8"), np.zeros(0, "<u4")
-        if plain and len(self.mark_ids) == 1:
-            ids = self.direct([self.mark.join([*(chunks[i] for i in plain), ""])])[0]
+        counts, parts, joined = np.zeros(len(chunks), "i8"), [], []
+        # In portions, as the library keeps much more than the ids of what it encodes at once.
+        for at in range(0, len(plain) if len(self.mark_ids) == 1 else 0, PORTION):
+            part = plain[at : at + PORTION]
+            ids = self.direct([self.mark.join([*(chunks[i] for i in part), ""])])[0]
             marks = ids == self.mark_ids[0]
             ends = np.flatnonzero(marks)
-            if len(ends) == len(plain):
-                counts[plain], ids = np.diff(ends, prepend=-1) - 1, ids[~marks]
-            else:
-                plain, ids = [], ids[:0]
+            if len(ends) == len(part):
+                counts[part] = np.diff(ends, prepend=-1) - 1
+                parts.append(ids[~marks])
+                joined += part
+        plain, ids = joined, np.concatenate([np.zeros(0, "<u4"), *parts])
         rest = np.setdiff1d(np.arange(len(chunks)), plain)
         if not len(rest):
             return ids, counts
-        found = self.direct([chunks[i] for i in rest.tolist()])
+        found = [x for at in range(0, len(rest), PORTION) for x in self.direct([chunks[i] for i in rest[at : at + PORTION].tolist()])]
         counts[rest] = [len(x) for x in found]
         order = np.argsort(np.r_[plain, rest].astype(int), kind="stable")
         together, lengths = np.concatenate([ids, *found]), np.r_[counts[plain], counts[rest]].astype(int)
         return gathered(together, np.cumsum(lengths) - lengths, lengths, order), counts
 
 
-def runs(texts: pa.Array, most_bytes: int = 1 << 25):
+def runs(texts: pa.Array, most_bytes: int = 1 << 23):
     """Parts of a column of texts of about so many bytes each; a longer text is a part of its own."""
     sizes = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
