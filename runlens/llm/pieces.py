@@ -53,6 +53,7 @@ class PieceModel(ColumnEncoder):
         self.lengths = np.array([len(x) for x in written])
         self.made: dict[str, tuple[str, str] | None] = {}
         self.follows: dict[tuple[str, str], bool] = {}
+        self.encoded: dict[str, bytes] = {}  # ids of chunks that earlier columns had
         self.known = known
 
     def halves(self, piece: str) -> tuple[str, str] | None:
@@ -154,8 +155,13 @@ class PieceModel(ColumnEncoder):
         return marks
 
     def learn(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.array(self.chunk_ids(x), "<u4") for x in chunks]
-        return np.concatenate(found), np.array([len(x) for x in found])
+        known = self.encoded
+        if len(known) > self.known:
+            known.clear()
+        for chunk in set(chunks).difference(known):
+            known[chunk] = np.array(self.chunk_ids(chunk), "<u4").tobytes()
+        found = [known[x] for x in chunks]
+        return np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's begin and the last ends."""

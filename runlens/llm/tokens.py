@@ -150,7 +150,7 @@ class TextEncoder(ColumnEncoder):
         return gathered(together, np.cumsum(lengths) - lengths, lengths, order), counts
 
 
-def runs(texts: pa.Array, most_bytes: int = 1 << 23):
+def runs(texts: pa.Array, most_bytes: int = 1 << 24):
     """Parts of a column of texts of about so many bytes each; a longer text is a part of its own."""
     sizes = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
