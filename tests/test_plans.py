@@ -76,7 +76,7 @@ def test_batch_filter_reaches_the_scan(spark, sf0001):
 
 
 def test_blob_mining_adds_no_exchange_to_the_ledger(spark, sf0001):
-    """The blob walk is row-local: the only exchange is the ledger's own
+    """The blob walk (one Arrow-batched function) is row-local: the only exchange is the ledger's own
     dedupe on (source_file, row_seq), and nothing is joined back."""
     ledger_plan = plan_text(ledger_jobs.build_run_ledger(spark, sf0001))
     text = plan_text(blob_jobs.mine_metrics_blobs(spark, sf0001))
