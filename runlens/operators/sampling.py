@@ -131,36 +131,35 @@ def row_bytes(cols: Sequence[tuple[str, str]]) -> Column:
 def budgeted_sample(rows: DataFrame, budget_bytes: int = 100 * 1024 * 1024, seed: int = 42, method: str = "auto") -> DataFrame:
     """Rows kept so each dataset's stored size stays near ``budget_bytes``.
 
+    A dataset within the budget keeps every row. Beyond it, classification rows
+    without a label go, unless the choice is random.
+
     method: 'auto' (stratified for classification, uniform otherwise),
     'stratified' (an error for a dataset without labels) or 'random'.
     """
     types = [(f.name, f.dataType.simpleString()) for f in rows.schema.fields]
     sized = rows.withColumn("_bytes", row_bytes(types))
-    r = with_class(sized)
+    sized = sized.join(sized.groupBy("dataset_id").agg(F.sum("_bytes").alias("_S")), "dataset_id")
+    within = sized.filter(F.col("_S") <= budget_bytes).select("row_id", "dataset_id")
+    beyond = sized.filter(F.col("_S") > budget_bytes)
     if method == "stratified":
-        regression = r.filter(F.col("kind") == "regression").select("dataset_id").limit(1).collect()
+        regression = with_class(rows).filter(F.col("kind") == "regression").select("dataset_id").limit(1).collect()
         if regression:
             raise ValueError(f"stratified sampling requested for regression dataset {regression[0].dataset_id}")
-    if method == "random":
-        r = r.withColumn("cls", F.lit(""))
-    totals = sized.groupBy("dataset_id").agg(F.sum("_bytes").alias("_S"))
-    classes = r.groupBy("dataset_id", "cls").agg(F.count(F.lit(1)).alias("size"))
-    classes = classes.join(totals, "dataset_id").withColumn(
-        "_keep", F.when(F.col("_S") <= budget_bytes, F.col("size")).otherwise(F.round(F.col("size") * (F.lit(float(budget_bytes)) / F.col("_S"))))
-    )
+    r = beyond.withColumn("cls", F.lit("")) if method == "random" else with_class(beyond)
+    classes = r.groupBy("dataset_id", "cls").agg(F.count(F.lit(1)).alias("size"), F.first("_S").alias("_S"))
+    classes = classes.withColumn("_keep", F.round(F.col("size") * (F.lit(float(budget_bytes)) / F.col("_S"))))
     ranked = hash_rank(r.select("row_id", "dataset_id", "cls"), ["dataset_id", "cls"], seed)
     return ranked.join(classes.select("dataset_id", "cls", "_keep"), ["dataset_id", "cls"]).filter(
         F.col("_rank") <= F.col("_keep")
-    ).select("row_id", "dataset_id")
+    ).select("row_id", "dataset_id").unionByName(within)
 
 
 def fixed_size_sample(rows: DataFrame, n: int = 500, stratify: bool | None = None, seed: int = 42) -> DataFrame:
     """min(n, rows) rows per dataset; stratified quotas by largest remainder
     (the default for classification). n below the class count is an error."""
-    r = with_class(rows)
-    if stratify is False:
-        r = r.withColumn("cls", F.lit(""))
-    elif stratify is None:
+    r = rows.withColumn("cls", F.lit("")) if stratify is False else with_class(rows)
+    if stratify is None:
         r = r.withColumn("cls", F.when(F.col("kind") == "classification", F.col("cls")).otherwise(F.lit("")))
     classes = r.groupBy("dataset_id", "cls").agg(F.count(F.lit(1)).alias("size"))
     classes = classes.withColumn("_total", F.sum("size").over(Window.partitionBy("dataset_id"))).withColumn(
@@ -200,7 +199,8 @@ def drop_blank_key_rows(rows: DataFrame, keys: Sequence[str] = ("dataset_id", "f
 
 def serving_payloads(samples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per sample row a prediction request: one typed input vector per
-    feature column (FP64 / INT64 / BYTES by column type; NULL as 0 or '')."""
+    feature column (FP64 / INT64 / BYTES by column type; NULL as 0 or ''), and
+    the row as a JSON object of one-element columns with their own types."""
     types = {f.name: f.dataType.simpleString() for f in samples.schema.fields}
 
     def one(c: str) -> Column:
@@ -211,10 +211,10 @@ def serving_payloads(samples: DataFrame, features: Sequence[str]) -> DataFrame:
             dt, v = "INT64", F.coalesce(F.col(c), F.lit(0)).cast("bigint")
         else:
             dt, v = "BYTES", F.coalesce(F.col(c).cast("string"), F.lit(""))
-        return F.struct(F.lit(c).alias("name"), F.lit(dt).alias("datatype"), F.array(F.lit(1)).alias("shape"), F.to_json(F.array(v)).alias("data"))
+        return F.struct(F.lit(c).alias("name"), F.lit(dt).alias("datatype"), F.array(F.lit(1)).alias("shape"), F.parse_json(F.to_json(F.array(v))).alias("data"))
 
     inputs = F.array(*[one(c) for c in features])
-    instance = F.map_from_arrays(F.array(*[F.lit(c) for c in features]), F.array(*[F.array(F.col(c).cast("string")) for c in features]))
+    instance = F.to_json(F.struct(*[F.array(c).alias(c) for c in features]))
     return samples.select(
         "dataset_id", "row_id", instance.alias("instance"), F.to_json(F.struct(inputs.alias("inputs"))).alias("request_json")
     )
