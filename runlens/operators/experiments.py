@@ -47,11 +47,12 @@ def merge_index(spark: SparkSession, path: str, new_writes: DataFrame) -> None:
     touched = new.select("bucket").distinct()
     try:
         old = spark.read.parquet(path).join(touched, "bucket", "left_semi")
-        merged = old.unionByName(new).distinct()
+        # Repeated writes count, but merging the same writes again adds none.
+        merged = old.unionByName(new.select(*old.columns).exceptAll(old))
     except Exception as exc:  # first write: no table yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        merged = new.distinct()
+        merged = new
     # Materialise (in the shared checkpoint folder) before overwriting the
     # partitions it was read from.
     checkpoint_dir(spark)

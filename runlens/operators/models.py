@@ -37,8 +37,8 @@ from runlens.operators.sampling import train_test_selection_split
 from runlens.operators.series import SERIES, early_count, positioned
 
 NUMERIC_FEATURES = ["x1", "x2", "x3", "x4", "x5", "x6", "rooms"]
-# The furnished category (stripped, lower-cased) is hashed into this many
-# one-hot slots, so no per-dataset vocabulary pass is needed.
+# One-hot slots of the furnished category (stripped, lower-cased): the most
+# frequent categories of a dataset have one each, the last is for all others.
 CATEGORY_SLOTS = 8
 
 # Layout of z: intercept, numeric values (missing as 0), missing flags,
@@ -56,7 +56,17 @@ CONSTANT = {"classification": "majority_class", "regression": "training_mean"}
 METRIC = {"classification": "accuracy", "regression": "r2"}
 
 
-def feature_vector(df: DataFrame) -> Column:
+def with_category_slot(df: DataFrame) -> DataFrame:
+    """Adds ``slot``, the rank of a row's category among those of its dataset."""
+    named = df.withColumn("_category", F.coalesce(F.lower(strip("furnished")), F.lit("")))
+    order = Window.partitionBy("dataset_id").orderBy(F.col("count").desc(), "_category")
+    ranks = named.groupBy("dataset_id", "_category").count().withColumn(
+        "slot", F.least(F.row_number().over(order) - 1, F.lit(CATEGORY_SLOTS - 1))
+    )
+    return named.join(ranks.drop("count"), ["dataset_id", "_category"]).drop("_category")
+
+
+def feature_vector() -> Column:
     """The z vector of each training row."""
     vals = []
     flags = []
@@ -65,8 +75,7 @@ def feature_vector(df: DataFrame) -> Column:
         missing = v.isNull() | F.isnan(v)
         vals.append(F.when(missing, F.lit(0.0)).otherwise(v))
         flags.append(missing.cast("double"))
-    slot = F.pmod(F.xxhash64(F.lower(strip("furnished"))), F.lit(CATEGORY_SLOTS))
-    hot = [(slot == i).cast("double") for i in range(CATEGORY_SLOTS)]
+    hot = [(F.col("slot") == i).cast("double") for i in range(CATEGORY_SLOTS)]
     return F.array(F.lit(1.0), *vals, *flags, *hot, *[v * v for v in vals])
 
 
@@ -80,11 +89,11 @@ def prepared_rows(rows: DataFrame, seed: int = 42) -> DataFrame:
     split, _ = train_test_selection_split(rows, seed=seed, keep=keep)
     y = F.col("target").cast("double")
     usable = (F.col("kind") == "classification") | (y.isNotNull() & ~F.isnan(y))
-    return split.filter(usable).select(
+    return with_category_slot(split.filter(usable)).select(
         "row_id", "dataset_id", "kind", F.col("split").alias("part"),
         F.when(F.col("kind") == "classification", F.col("cls")).alias("cls"),
         F.when(F.col("kind") == "regression", y).otherwise(F.lit(0.0)).alias("y"),
-        feature_vector(split).alias("z"),
+        feature_vector().alias("z"),
     )
 
 

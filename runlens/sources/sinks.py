@@ -18,7 +18,8 @@ def write_partitioned(
     (one batch holding a third of the rows) is written by ``spread`` tasks
     rather than one.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.xxhash64(*hashable), F.lit(spread))
     (
         df.repartition(*[F.col(c) for c in by], salt)
         .write.mode(mode)
