@@ -93,6 +93,39 @@ def compare_batches(long_lb: DataFrame, baseline: str, candidate: str, metric: s
     )
 
 
+# The metric that counts for each kind of task.
+TASK_METRICS = {"binary": "accuracy", "multiclass": "accuracy", "regression": "r2", "timeseries": "MASE"}
+
+
+def compare_batches_metric_by_task(long_lb: DataFrame, baseline: str, candidate: str) -> DataFrame:
+    """The pairs of ``compare_batches``, each scored by the metric of its task.
+
+    The candidate line's task decides for both sides; a side without that metric
+    has no score. Both batches are collapsed in one pass.
+    """
+    lines = long_lb.filter(F.col("batch_id").isin(baseline, candidate) & F.col("model").isNotNull())
+    both = latest_per_dataset(lines).groupBy("batch_id", "dataset_name", "model").agg(
+        F.min_by(F.struct("task_type", "metrics"), F.struct(*ORDER_KEY)).alias("line")
+    )
+    of = lambda batch: F.first(F.when(F.col("batch_id") == batch, F.col("line")), ignorenulls=True)
+    pairs = both.groupBy("dataset_name", "model").agg(of(baseline).alias("b"), of(candidate).alias("c"))
+    task = F.lower(strip("c.task_type"))
+    metric = F.create_map(*[F.lit(x) for pair in TASK_METRICS.items() for x in pair])[F.col("task_type")]
+    delta = F.col("candidate_score") - F.col("baseline_score")
+    return (
+        pairs.filter(F.col("b").isNotNull() & F.col("c").isNotNull())
+        .withColumn("task_type", F.when(task != "", task))
+        .withColumn("metric", metric)
+        .withColumn("baseline_score", F.col("b.metrics")[F.col("metric")])
+        .withColumn("candidate_score", F.col("c.metrics")[F.col("metric")])
+        .select(
+            "dataset_name", "model", "task_type", "metric", "baseline_score", "candidate_score",
+            delta.alias("delta"), pct_change(delta, F.col("baseline_score")).alias("pct_change"), (delta > 0).alias("improved"),
+            F.lit(baseline).alias("baseline_batch_id"), F.lit(candidate).alias("candidate_batch_id"),
+        )
+    )
+
+
 def unmatched_keys(long_lb: DataFrame, baseline: str, candidate: str, metric: str = "accuracy") -> DataFrame:
     """Keys present in exactly one side's deduped rows."""
     b = dedupe_side(long_lb, baseline, metric).select("dataset_name", "model", F.col("score").alias("b_score"), F.lit(True).alias("in_b"))

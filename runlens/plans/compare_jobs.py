@@ -19,6 +19,12 @@ def compare_batches(spark: SparkSession, base: str) -> DataFrame:
     return C.compare_batches(long_lb(spark, base, [b, c]), b, c, METRIC).drop("candidate_task_type")
 
 
+def compare_batches_metric_by_task(spark: SparkSession, base: str) -> DataFrame:
+    """The same pairs, each scored by its own task's primary metric."""
+    b, c = baseline_and_candidate(spark, base)
+    return C.compare_batches_metric_by_task(long_lb(spark, base, [b, c]), b, c)
+
+
 def latest_run_per_dataset(spark: SparkSession, base: str) -> DataFrame:
     """The candidate batch collapsed to the latest run of each dataset (ties kept)."""
     _, c = baseline_and_candidate(spark, base)

@@ -95,3 +95,22 @@ def test_partition_invariance(spark, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == [("ds_a", "m1", 0.85, 0.88), ("ds_a", "m2", 0.75, 0.80)]
+
+
+def test_each_task_is_compared_by_its_own_metric(spark):
+    tasks = {"a": (" Binary ", "accuracy"), "b": ("regression", "r2"), "c": ("TimeSeries", "MASE"), "d": ("forecast", None), "e": ("", None)}
+    scores = {"accuracy": 0.5, "r2": 0.25, "MASE": -2.0}
+    better = {name: value + 0.25 for name, value in scores.items()}
+    rows = [(B, "f", i, 1, name, t(1, 1), "r", "m", scores, task) for i, (name, (task, _)) in enumerate(tasks.items())]
+    rows += [(K, "g", i, 1, name, t(3, 1), "s", "m", better, task) for i, (name, (task, _)) in enumerate(tasks.items())]
+    rows += [(B, "f", 9, 1, "only", t(1, 1), "r", "m", scores, "binary"), (B, "f", 10, 1, "lacks", t(1, 1), "r", "m", {}, "binary"),
+             (K, "g", 10, 1, "lacks", t(1, 1), "s", "m", better, "binary")]
+    found = {r.dataset_name: r for r in C.compare_batches_metric_by_task(spark.createDataFrame(rows, SCHEMA), B, K).collect()}
+    assert set(found) == {*tasks, "lacks"}
+    for name, (task, metric) in tasks.items():
+        row = found[name]
+        assert (row.task_type, row.metric) == (task.strip().lower() or None, metric)
+        assert (row.baseline_score, row.candidate_score) == (scores.get(metric), better.get(metric))
+        assert (row.delta, row.improved) == ((0.25, True) if metric else (None, None))
+    assert found["c"].pct_change == pytest.approx(-12.5)
+    assert (found["lacks"].baseline_score, found["lacks"].candidate_score, found["lacks"].delta) == (None, 0.75, None)
