@@ -134,7 +134,3 @@ def pct_change(delta: Column, base: Column) -> Column:
 def md5_order(seed: int | str, key: str | Column) -> Column:
     """Seeded, repeatable pseudo-random order key: md5 of seed || ':' || key."""
     return F.md5(F.concat(F.lit(f"{seed}:"), col(key).cast("string")))
-
-
-def dataset_from_key_suffix(key: str | Column) -> Column:
-    return F.element_at(F.split(col(key), "/"), -1)

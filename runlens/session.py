@@ -46,13 +46,15 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "runlens") ->
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (spark.checkpoint.dir).
 
-    Only when the session names none (local runs and tests) is a fresh local
-    folder created and registered.
+    A local session that names none gets a fresh local folder; on a cluster
+    executors couldn't read it, so there the setting is required.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="runlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
