@@ -108,7 +108,8 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
                 part = batch.slice(at, 256)
                 keys = part.column(0).to_pylist()
                 rendered = [render([(x["role"], x["text"]) for x in rows]) for rows in part.column(1).to_pylist()]
-                for run in slices([text for text, _ in rendered]):
+                # few at once: the library keeps far more of each text than its ids and offsets
+                for run in slices([text for text, _ in rendered], 1 << 17):
                     rows = []
                     found = own.encode_batch([text for text, _ in rendered[run]], add_special_tokens=False)
                     for key, (text, spans), tokens in zip(keys[run], rendered[run], found):
