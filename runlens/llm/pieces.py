@@ -30,7 +30,7 @@ WINDOWS = 8
 class PieceModel(ColumnEncoder):
     """Pieces, scores and byte pieces of a model file, given as bytes."""
 
-    def __init__(self, model: bytes, known: int = 300_000):
+    def __init__(self, model: bytes, known: int = 200_000):
         import sentencepiece
 
         stored = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -193,7 +193,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches):
         own = piece_model(stored)
         for batch in batches:
-            for at, texts in runs(batch.column(1)):
+            for at, texts in runs(batch.column(1), 1 << 23):
                 ids, bounds = own.encode(texts)
                 column = pa.ListArray.from_arrays(pa.array(bounds.astype("i4")), pa.array(ids.astype("i4")))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), column], ["doc_id", "ids"])
