@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.tokens import slices, tokenizer_text
+from runlens.llm.tokens import library_tokenizer, slices, tokenizer_text
 
 START, END, LINE = "<|im_start|>", "<|im_end|>", "<|newline|>"
 CONTROL = re.compile(r"<(?=[|\\])")
@@ -81,11 +81,8 @@ def masked_texts(text: str, loss: np.ndarray, starts: np.ndarray, ends: np.ndarr
 
 @lru_cache(maxsize=2)
 def offset_tokenizer(tokenizer: str):
-    from tokenizers import Tokenizer
-
-    own = Tokenizer.from_str(tokenizer)
-    own.encode_special_tokens = True
-    return own
+    """One tokenizer per worker process."""
+    return library_tokenizer(tokenizer)
 
 
 def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:

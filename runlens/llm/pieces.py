@@ -30,7 +30,7 @@ WINDOWS = 8
 class PieceModel(ColumnEncoder):
     """Pieces, scores and byte pieces of a model file, given as bytes."""
 
-    def __init__(self, model: bytes, known: int = 200_000):
+    def __init__(self, model: bytes, known: int = 600_000):
         import sentencepiece
 
         stored = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -52,8 +52,8 @@ class PieceModel(ColumnEncoder):
         self.written = np.frombuffer(b"".join(written), "u1")
         self.lengths = np.array([len(x) for x in written])
         self.made: dict[str, tuple[str, str] | None] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.encoded: dict[str, bytes] = {}  # ids of chunks that earlier columns had
+        self.follows: dict[int, bool] = {}  # by both pieces' ids
+        self.encoded: dict[str, bytes] = {}  # ids of the chunks that the column before had
         self.known = known
 
     def halves(self, piece: str) -> tuple[str, str] | None:
@@ -93,22 +93,28 @@ class PieceModel(ColumnEncoder):
     def stream(self, text: str):
         """Yields the pieces of ``text`` as they are committed."""
         back: list[str | None] = [""]  # the last piece of each prefix since the committed boundary at ``base``
-        base, follows = 0, self.follows
+        base, follows, ids = 0, self.follows, self.ids
         if len(follows) > self.known:
             follows.clear()
         for start in range(len(text)):
             last = back[start - base]
+            last_id = ids.get(last)
             for end in range(start + 1, min(start + self.longest, len(text)) + 1):
                 piece = text[start:end]
                 if end > start + 1 and piece not in self.beginnings:
                     break
                 if end - base == len(back):
                     back.append(None)
-                if back[end - base] is not None or (end > start + 1 and (piece not in self.scores or not self.halves(piece))):
+                if back[end - base] is not None:
                     continue
-                fits = not start or follows.get((last, piece))
-                if fits is None:
-                    fits = follows[last, piece] = self.may_follow(last, piece)
+                one = ids.get(piece)
+                if end > start + 1 and (one is None or not self.halves(piece)):
+                    continue
+                fits = True  # at the start, and beside a character that no piece has
+                if last_id is not None and one is not None:
+                    fits = follows.get(last_id << 32 | one)
+                    if fits is None:
+                        fits = follows[last_id << 32 | one] = self.may_follow(last, piece)
                 if fits:
                     back[end - base] = piece
             if start - base > WINDOWS * self.longest:
@@ -156,11 +162,8 @@ class PieceModel(ColumnEncoder):
 
     def learn(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         known = self.encoded
-        if len(known) > self.known:
-            known.clear()
-        for chunk in set(chunks).difference(known):
-            known[chunk] = np.array(self.chunk_ids(chunk), "<u4").tobytes()
-        found = [known[x] for x in chunks]
+        found = [known.get(x) or np.array(self.chunk_ids(x), "<u4").tobytes() for x in chunks]
+        self.encoded = dict(zip(chunks, found))
         return np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

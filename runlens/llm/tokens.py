@@ -8,6 +8,7 @@ once, and joins the chunks' ids: the same ids as for the text as a whole.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -80,14 +81,21 @@ class ColumnEncoder:
         return gathered(ids, np.cumsum(counts) - counts, counts, which), ends[np.searchsorted(starts, offsets)]
 
 
+def library_tokenizer(tokenizer: str):
+    """The tokenizer of a file's text. It uses one thread, as a task has one core, and reads special tokens as text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_str(tokenizer)
+    own.encode_special_tokens = True
+    return own
+
+
 class TextEncoder(ColumnEncoder):
     """Encodes texts to unsigned 32-bit ids; special tokens' strings count as text."""
 
     def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = library_tokenizer(tokenizer)
         self.keeps_spaces = len(self.direct([" "])[0]) > 0
         self.folds = not self.keeps_spaces and (self.direct(["A"])[0] == self.direct(["a"])[0]).all()
         # A string that is a piece of its own between two chunks, so that many can be encoded at once.

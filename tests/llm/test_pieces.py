@@ -16,7 +16,7 @@ from tests.llm.rows import documents, texts, tokenizer
 def models():
     with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
         stored = file.read()
-    return PieceModel(stored, known=200), sentencepiece.SentencePieceProcessor(model_proto=stored)
+    return PieceModel(stored, known=50), sentencepiece.SentencePieceProcessor(model_proto=stored)
 
 
 @settings(deadline=None, max_examples=300)
