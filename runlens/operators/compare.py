@@ -70,26 +70,35 @@ def compare_side(long_lb: DataFrame, batch: str, metric: str) -> DataFrame:
     return first_per_model(latest_per_dataset(rows), metric)
 
 
-def compare_batches(long_lb: DataFrame, baseline: str, candidate: str, metric: str = "accuracy") -> DataFrame:
-    b = compare_side(long_lb, baseline, metric).alias("b")
-    c = compare_side(long_lb, candidate, metric).alias("c")
-    j = b.join(
-        c,
-        F.col("b.dataset_name").eqNullSafe(F.col("c.dataset_name")) & (F.col("b.model") == F.col("c.model")),
+def line_pairs(long_lb: DataFrame, baseline: str, candidate: str) -> DataFrame:
+    """Datasets and models that both batches have: dataset_name, model and each
+    side's line, b and c. Each batch is collapsed to its datasets' latest runs
+    and then to a model's first line; both go through one pass."""
+    lines = long_lb.filter(F.col("batch_id").isin(baseline, candidate) & F.col("model").isNotNull())
+    both = latest_per_dataset(lines).groupBy("batch_id", "dataset_name", "model").agg(
+        F.min_by(F.struct("task_type", "metrics"), F.struct(*ORDER_KEY)).alias("line")
     )
-    delta = F.col("c.score") - F.col("b.score")
-    return j.select(
-        F.col("b.dataset_name").alias("dataset_name"),
-        F.col("b.model").alias("model"),
-        F.col("b.score").alias("baseline_score"),
-        F.col("c.score").alias("candidate_score"),
-        delta.alias("delta"),
-        pct_change(delta, F.col("b.score")).alias("pct_change"),
-        F.lit(lower_is_better(metric)).alias("lower_is_better"),
-        F.when(delta.isNotNull(), delta > 0).alias("improved"),
-        F.lit(baseline).alias("baseline_batch_id"),
-        F.lit(candidate).alias("candidate_batch_id"),
-        F.col("c.task_type").alias("candidate_task_type"),
+    of = lambda batch: F.first(F.when(F.col("batch_id") == batch, F.col("line")), ignorenulls=True)
+    pairs = both.groupBy("dataset_name", "model").agg(of(baseline).alias("b"), of(candidate).alias("c"))
+    return pairs.filter(F.col("b").isNotNull() & F.col("c").isNotNull())
+
+
+def compare_batches(long_lb: DataFrame, baseline: str, candidate: str, metric: str = "accuracy") -> DataFrame:
+    delta = F.col("candidate_score") - F.col("baseline_score")
+    return (
+        line_pairs(long_lb, baseline, candidate)
+        .withColumn("baseline_score", F.col("b.metrics")[metric])
+        .withColumn("candidate_score", F.col("c.metrics")[metric])
+        .select(
+            "dataset_name", "model", "baseline_score", "candidate_score",
+            delta.alias("delta"),
+            pct_change(delta, F.col("baseline_score")).alias("pct_change"),
+            F.lit(lower_is_better(metric)).alias("lower_is_better"),
+            F.when(delta.isNotNull(), delta > 0).alias("improved"),
+            F.lit(baseline).alias("baseline_batch_id"),
+            F.lit(candidate).alias("candidate_batch_id"),
+            F.col("c.task_type").alias("candidate_task_type"),
+        )
     )
 
 
@@ -101,19 +110,13 @@ def compare_batches_metric_by_task(long_lb: DataFrame, baseline: str, candidate:
     """The pairs of ``compare_batches``, each scored by the metric of its task.
 
     The candidate line's task decides for both sides; a side without that metric
-    has no score. Both batches are collapsed in one pass.
+    has no score.
     """
-    lines = long_lb.filter(F.col("batch_id").isin(baseline, candidate) & F.col("model").isNotNull())
-    both = latest_per_dataset(lines).groupBy("batch_id", "dataset_name", "model").agg(
-        F.min_by(F.struct("task_type", "metrics"), F.struct(*ORDER_KEY)).alias("line")
-    )
-    of = lambda batch: F.first(F.when(F.col("batch_id") == batch, F.col("line")), ignorenulls=True)
-    pairs = both.groupBy("dataset_name", "model").agg(of(baseline).alias("b"), of(candidate).alias("c"))
     task = F.lower(strip("c.task_type"))
     metric = F.create_map(*[F.lit(x) for pair in TASK_METRICS.items() for x in pair])[F.col("task_type")]
     delta = F.col("candidate_score") - F.col("baseline_score")
     return (
-        pairs.filter(F.col("b").isNotNull() & F.col("c").isNotNull())
+        line_pairs(long_lb, baseline, candidate)
         .withColumn("task_type", F.when(task != "", task))
         .withColumn("metric", metric)
         .withColumn("baseline_score", F.col("b.metrics")[F.col("metric")])

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from runlens.functions.exprs import strip
 from runlens.operators.sampling import train_test_selection_split
 from runlens.operators.series import SERIES, early_count, positioned
+from runlens.session import checkpoint_dir
 
 NUMERIC_FEATURES = ["x1", "x2", "x3", "x4", "x5", "x6", "rooms"]
 # One-hot slots of the furnished category (stripped, lower-cased): the most
@@ -438,9 +439,12 @@ FORECASTERS = ("naive", "seasonal_naive", "window_mean")
 def forecast_series(points: DataFrame, manifest: DataFrame, train: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """(forecasts, backtest): each forecaster is scored by mean absolute error
     on every series' test part (the late 1 - train share); the best per
-    dataset then forecasts prediction_length steps after the full history."""
+    dataset then forecasts prediction_length steps after the full history.
+
+    The numbered points are saved once, as every forecaster starts from them."""
     observed = points.filter(F.col("target").isNotNull())
-    pos = positioned(observed).select(*SERIES, "timestamp", "target", "position", "n")
+    checkpoint_dir(points.sparkSession)
+    pos = positioned(observed).select(*SERIES, "timestamp", "target", "position", "n").checkpoint()
     spacing = _spacing(pos)
     pl = manifest.select(
         F.coalesce(F.when(F.trim("dataset_id") != "", F.col("dataset_id")), F.col("name")).alias("dataset_id"),

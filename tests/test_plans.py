@@ -14,6 +14,7 @@ from runlens.plans import (
     event_jobs,
     leaderboard_jobs,
     ledger_jobs,
+    model_jobs,
     pattern_jobs,
     sampling_jobs,
 )
@@ -69,6 +70,21 @@ def test_comparison_prunes_ledger_columns(spark, sf0001):
         assert "metrics_blob" not in s and "error" not in s, s
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (compare_jobs.compare_batches, ("run_ledger", "leaderboard_rows")),
+        (compare_jobs.compare_batches_metric_by_task, ("run_ledger", "leaderboard_rows")),
+        (pattern_jobs.compare_rag_batches, ("artifact_objects", "run_ledger")),
+        (model_jobs.forecast_series, ("series_points",)),
+    ],
+)
+def test_tables_are_scanned_twice_at_most(spark, sf0001, job, tables):
+    text = plan_text(job(spark, sf0001))
+    for table in tables:
+        assert len(read_schemas(text, table)) <= 2, table
+
+
 def test_batch_filter_reaches_the_scan(spark, sf0001):
     text = plan_text(compare_jobs.compare_batches(spark, sf0001))
     pushed = [b for b in text.split("\n\n") if "Scan parquet" in b and "/run_ledger.parquet" in b and "PushedFilters" in b]
