@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
         encode, end = text_encoder(spec), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            for first, texts in runs(batch.column(1)):
+            for first, texts in runs(batch.column(1), 1 << 23):
                 ids, bounds = encode(texts)
                 rows = []
                 for key, (a, b) in zip(keys[first : first + len(texts)], itertools.pairwise(bounds.tolist())):

@@ -80,7 +80,7 @@ def word_evidence(toxic: dict[str, int], ordinary: dict[str, int]) -> dict[str,
 class WordScores:
     """Numbers of a text, from each word's log-likelihood ratio."""
 
-    def __init__(self, evidence: dict[str, float], known: int = 400_000):
+    def __init__(self, evidence: dict[str, float], known: int = 200_000):
         self.evidence, self.words, self.known = evidence, {}, known
 
     def __call__(self, text: str) -> tuple[float, float, float]:
