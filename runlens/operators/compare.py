@@ -10,6 +10,7 @@ model does not gather all its rows in one task.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,9 +178,9 @@ def changed_scores(compared: DataFrame, task_type: str = "all") -> DataFrame:
     return out.select("dataset_name", "model", "baseline_score", "candidate_score", "delta", "pct_change")
 
 
-def score_matrix(long_lb: DataFrame, batch: str, metric: str = "accuracy", latest: bool = True, task_type: str = "all") -> DataFrame:
-    """Dataset x model cells of one batch, long form, with the colour range."""
-    rows = batch_rows(long_lb, batch)
+def matrix_cells(long_lb: DataFrame, batches: Sequence[str], metric: str, latest: bool = True, task_type: str = "all") -> DataFrame:
+    """The scored cells of each batch: batch_id, dataset_name, model, score."""
+    rows = long_lb.filter(F.col("batch_id").isin(*batches))
     if latest:
         rows = latest_per_dataset(rows)
     if task_type != "all":
@@ -187,7 +188,12 @@ def score_matrix(long_lb: DataFrame, batch: str, metric: str = "accuracy", lates
     rows = rows.filter(
         F.col("dataset_name").isNotNull() & F.col("model").isNotNull() & F.col("metrics")[metric].isNotNull()
     ).withColumn("dataset_name", strip("dataset_name"))
-    cells = first_per_model(rows, metric).select("dataset_name", "model", "score")
+    return first_per_model(rows, metric).select("batch_id", "dataset_name", "model", "score")
+
+
+def score_matrix(long_lb: DataFrame, batch: str, metric: str = "accuracy", latest: bool = True, task_type: str = "all") -> DataFrame:
+    """Dataset x model cells of one batch, long form, with the colour range."""
+    cells = matrix_cells(long_lb, [batch], metric, latest, task_type).drop("batch_id")
     rng = cells.agg(F.min("score").alias("value_min"), F.max("score").alias("value_max"))
     rng = rng.select(
         "value_min",
@@ -196,6 +202,31 @@ def score_matrix(long_lb: DataFrame, batch: str, metric: str = "accuracy", lates
     return attach_row(cells, rng)
 
 
+def aligned_score_matrix(long_lb: DataFrame, baseline: str, candidate: str, metric: str = "accuracy") -> DataFrame:
+    """Both batches' scores over the baseline's full grid of datasets and models.
+
+    Each dataset holds its scores in a map by model and is laid out over the
+    baseline's models. Without any baseline cell the candidate's own cells remain.
+    """
+    score = lambda batch: F.max(F.when(F.col("batch_id") == batch, F.col("score")))
+    cells = matrix_cells(long_lb, [baseline, candidate], metric).groupBy("dataset_name", "model").agg(
+        score(baseline).alias("b"), score(candidate).alias("c")
+    )
+    datasets = cells.groupBy("dataset_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("model", F.struct("b", "c")))).alias("scores"), F.count("b").alias("n")
+    )
+    grid = cells.agg(F.collect_set(F.when(F.col("b").isNotNull(), F.col("model"))).alias("models"))
+    no_grid = F.size("models") == 0
+    laid_out = attach_row(datasets, grid).filter(no_grid | (F.col("n") > 0)).select(
+        "dataset_name", "scores", F.explode(F.when(no_grid, F.map_keys("scores")).otherwise(F.col("models"))).alias("model")
+    )
+    return laid_out.select(
+        "dataset_name", "model",
+        F.col("scores")[F.col("model")]["b"].alias("baseline_score"), F.col("scores")[F.col("model")]["c"].alias("candidate_score"),
+        F.lit(baseline).alias("baseline_batch_id"), F.lit(candidate).alias("candidate_batch_id"),
+    )
+
+
 def batch_entries(long_lb: DataFrame, metric: str = "accuracy") -> DataFrame:
     """dedupe per (well-formed batch, dataset, model) with a score, all batches
     at once (the grouping carries batch_id)."""

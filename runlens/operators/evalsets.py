@@ -255,6 +255,38 @@ def extractive_qa_eval_set(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ev, kb
 
 
+def page_file_name(title: Column, url: Column) -> Column:
+    """File name of a web page: its title in file-name characters and a short hash of its address."""
+    kept = strip(F.regexp_replace(title, r"(?U)[^\p{L}\p{N}_\-\s]", ""))
+    short = F.substring(F.regexp_replace(kept, r"(?U)\s+", "_"), 1, 120)
+    name = F.when(F.coalesce(title, F.lit("")) == "", F.lit("nq_doc")).when(short == "", F.lit("untitled")).otherwise(short)
+    return F.concat(F.lit("nq_"), name, F.lit("_"), F.substring(F.md5(url), 1, 8), F.lit(".html"))
+
+
+def web_page_qa_eval_set(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(eval set, pages): questions with short answers from a web page.
+
+    Questions on one address share its document: the page and title of the
+    first usable row. Rows without a page, a question or an answer are left out.
+    """
+    none = F.array().cast("array<string>")
+    texts = F.flatten(F.transform("short_answers", lambda a: F.coalesce(a["text"], none)))
+    used = rows.select(
+        "row_no", strip("question").alias("question"), ordered_distinct_stripped(F.coalesce(texts, none)).alias("correct_answers"),
+        F.coalesce("url", F.lit("")).alias("url"), "title", "html",
+    ).filter((F.col("html") != "") & (F.col("question") != "") & (F.size("correct_answers") > 0))
+
+    def first(*columns: str) -> DataFrame:
+        chosen = used.groupBy("url").agg(F.min_by(F.struct(*columns), "row_no").alias("p")).select("url", "p.*")
+        return chosen.withColumn("doc_id", page_file_name(F.col("title"), F.col("url")))
+
+    ev = used.select("row_no", "question", "correct_answers", "url").join(first("title").select("url", "doc_id"), "url")
+    return (
+        ev.select("row_no", "question", "correct_answers", F.array("doc_id").alias("correct_answer_document_ids")),
+        first("title", "html").select("doc_id", "url", "html"),
+    )
+
+
 def entity_qa_eval_set(questions: DataFrame) -> DataFrame:
     """Entity-style answers: the first non-blank answer is the entity text,
     the other distinct answers its aliases; the entity id is a stable key of

@@ -62,6 +62,12 @@ def score_matrix_dataset_model(spark: SparkSession, base: str) -> DataFrame:
     return C.score_matrix(long_lb(spark, base, [c]), c, METRIC, latest=True, task_type="all")
 
 
+def aligned_score_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """The candidate batch's scores laid over the baseline batch's grid of datasets and models."""
+    b, c = baseline_and_candidate(spark, base)
+    return C.aligned_score_matrix(long_lb(spark, base, [b, c]), b, c, METRIC)
+
+
 def consecutive_batch_deltas(spark: SparkSession, base: str) -> DataFrame:
     """Score change of each dataset and model from the previous batch that scored it."""
     return C.consecutive_batch_deltas(C.batch_entries(long_lb(spark, base), METRIC))

@@ -85,6 +85,12 @@ def build_extractive_qa_eval_set(spark: SparkSession, base: str) -> DataFrame:
     return ev
 
 
+def build_web_page_qa_eval_set(spark: SparkSession, base: str) -> DataFrame:
+    """Questions answered by web pages, one document per address."""
+    ev, _ = V.web_page_qa_eval_set(table(spark, base, "web_questions"))
+    return ev
+
+
 def build_entity_qa_eval_set(spark: SparkSession, base: str) -> DataFrame:
     """Questions with an entity answer (id, text, aliases)."""
     return V.entity_qa_eval_set(table(spark, base, "questions"))
