@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.exprs import SUCCESS_STATES, is_blank, strip
-from runlens.session import checkpoint_dir
+from runlens.sources.growing import append_new
 
 INDEX_COLUMNS = [
     "experiment_fingerprint", "written_at", "prior_batch_id", "prior_run_id",
     "results_csv_key", "schema_version", "n_writes",
 ]
 
-# Stored index layout: fingerprints hashed into buckets, one folder each, so a
-# merge rewrites only the buckets its fingerprints fall into.
-INDEX_BUCKETS = 256
-
 
 def current_index(writes: DataFrame) -> DataFrame:
     """One entry per fingerprint: its latest successful write (by written_at,
@@ -35,38 +31,16 @@ def current_index(writes: DataFrame) -> DataFrame:
 
 
 def merge_index(spark: SparkSession, path: str, new_writes: DataFrame) -> None:
-    """Merge new index writes into the stored index at ``path`` by
-    fingerprint. Only buckets touched by the new writes are rewritten
-    (dynamic partition overwrite); other entries are not read or rewritten.
+    """Merge index writes into the stored index at ``path``.
 
-    The stored table keeps the write log (all columns of a write) so the fold
-    stays exact; read the current index with ``read_index``.
+    The index is stored as its log of writes, which only grows; merging the same
+    writes again adds none. ``read_index`` gives the current entries.
     """
-    bucket = (F.abs(F.xxhash64("experiment_fingerprint")) % INDEX_BUCKETS).cast("int")
-    new = new_writes.withColumn("bucket", bucket)
-    touched = new.select("bucket").distinct()
-    try:
-        old = spark.read.parquet(path).join(touched, "bucket", "left_semi")
-        # Repeated writes count, but merging the same writes again adds none.
-        merged = old.unionByName(new.select(*old.columns).exceptAll(old))
-    except Exception as exc:  # first write: no table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        merged = new
-    # Materialise (in the shared checkpoint folder) before overwriting the
-    # partitions it was read from.
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    append_new(spark, path, new_writes, F.date_format("written_at", "yyyyMMdd"))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return current_index(spark.read.parquet(path).drop("bucket"))
+    return current_index(spark.read.parquet(path))
 
 
 def cache_lookup(ledger: DataFrame, index: DataFrame) -> DataFrame:

@@ -1,79 +1,32 @@
 """Cross-batch rolling results table: every batch appended, full-row
-duplicates dropped, first occurrence kept.
-
-A row holds its batch_id, so two equal rows always belong to the same
-batch. The table is therefore partitioned by batch_id and appending a batch
-rewrites only that batch's partition with the distinct union of what it
-held and the new rows: one commit per batch, idempotent on re-run, and no
-global anti-join against the whole table.
-"""
+duplicates dropped, first occurrence kept."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from runlens.session import checkpoint_dir
-from runlens.sources.tables import path_exists
+from runlens.sources.growing import append_new, day_of_batch
 
 ROLLING_COLUMNS = [
     "batch_id", "suite", "dataset_id", "dataset_name", "run_name", "preset", "top_n", "run_id",
     "state", "started_at", "finished_at", "duration_seconds", "error", "metrics_blob",
 ]
 
-_COMMITS = "_commits"
-
 
 def rolling_rows(ledger: DataFrame) -> DataFrame:
     """Rows of the typed ledger as the rolling table stores them."""
     return ledger.select(*ROLLING_COLUMNS)
 
 
-def rolling_table(ledger: DataFrame) -> DataFrame:
-    """The table's content after appending every batch: each distinct row once
-    (NULLs equal)."""
-    return rolling_rows(ledger).distinct()
-
-
-def committed_batches(spark: SparkSession, path: str) -> set[str]:
-    log = f"{path.rstrip('/')}/{_COMMITS}"
-    if not path_exists(spark, log):
-        return set()
-    return {r.batch_id for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
-
-
-def append_batch(spark: SparkSession, path: str, rows: DataFrame, batch_id: str) -> None:
-    """Commit one batch: its partition becomes distinct(old rows + new rows),
-    then the batch id is recorded in the commit log."""
-    new = rolling_rows(rows).filter(F.col("batch_id") == batch_id)
-    table = f"{path.rstrip('/')}/table"
-    if path_exists(spark, table):
-        old = spark.read.parquet(table).filter(F.col("batch_id") == batch_id).select(*ROLLING_COLUMNS)
-        merged = old.unionByName(new).distinct()
-    else:
-        merged = new.distinct()
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(table)
-    )
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{path.rstrip('/')}/{_COMMITS}")
-
+def append_batches(spark: SparkSession, path: str, ledger: DataFrame) -> None:
+    """Append the rows of ``ledger`` that the table doesn't hold, all in one commit.
 
-def append_batches(spark: SparkSession, path: str, ledger: DataFrame) -> list[str]:
-    """Append every batch of ``ledger`` not yet committed, in ascending
-    batch_id order; a restart resumes after the last committed batch.
-    Returns the batch ids appended by this call."""
-    done = committed_batches(spark, path)
-    batches = sorted(r.batch_id for r in ledger.select("batch_id").distinct().collect())
-    todo = [b for b in batches if b not in done]
-    for b in todo:
-        append_batch(spark, path, ledger, b)
-    return todo
+    Call it with a batch's rows as the batch arrives, or with those of many to
+    catch up. Rows that come late for a batch are added, repeated ones aren't,
+    and an append that a stop cut short can simply be repeated.
+    """
+    append_new(spark, path, rolling_rows(ledger), day_of_batch(), ROLLING_COLUMNS)
 
 
 def read_rolling(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path.rstrip('/')}/table").select(*ROLLING_COLUMNS)
+    return spark.read.parquet(path).select(*ROLLING_COLUMNS)

@@ -23,10 +23,10 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 
 def rolling_results_table(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct typed ledger row once, as the rolling table holds it
-    after appending all batches (``operators.rolling.append_batches`` keeps
-    the stored table, one commit per batch)."""
-    return R.rolling_table(ledger(spark, base))
+    """Every distinct typed ledger row once, read from a rolling table to which the ledger was appended."""
+    folder = _run_folder(spark, "rolling-results")
+    R.append_batches(spark, folder, ledger(spark, base))
+    return R.read_rolling(spark, folder)
 
 
 def rolling_ledger_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Rolling ledger as a stream: result rows are typed as they land and
-appended to a ledger table; a re-delivered row adds nothing, whenever it
-arrives.
+"""Rolling ledger as a stream: result rows are typed as they land and appended
+to a ledger table; a re-delivered row adds nothing, whenever it arrives.
 
-Dedupe is a per-micro-batch anti-join against the stored rows of the same
-(source_file, row_seq) bucket, so no unbounded streaming state is kept and a
-re-run micro-batch (after a failure or restart) writes nothing twice.
+Each micro-batch is compared with the stored rows of its own days, so no
+streaming state grows, and one that is repeated after a stop writes nothing twice.
 """
 
 from __future__ import annotations
@@ -12,16 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators.ledger import LEDGER_COLUMNS, typed_ledger
-from runlens.streaming.merge import merge_into
+from runlens.sources.growing import append_new, day_of_batch
 
 KEYS = ["source_file", "row_seq"]
 
 
-def _first_per_key(rows: DataFrame) -> DataFrame:
-    # Copies are identical rows, so any representative is the row.
-    return rows.dropDuplicates(KEYS)
-
-
 def start(spark: SparkSession, source: str, schema, output: str, checkpoint: str, available_now: bool = True):
     """Start the stream from ``source`` (folder or glob of landed files) into
     the ledger table at ``output``; returns the StreamingQuery."""
@@ -29,7 +22,7 @@ def start(spark: SparkSession, source: str, schema, output: str, checkpoint: str
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         typed = typed_ledger(batch, extra=False).select(*LEDGER_COLUMNS)
-        merge_into(spark, output, typed, KEYS, _first_per_key)
+        append_new(batch.sparkSession, output, typed, day_of_batch(), KEYS)
 
     writer = raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -37,7 +30,7 @@ def start(spark: SparkSession, source: str, schema, output: str, checkpoint: str
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).drop("bucket")
+    return spark.read.parquet(output).select(*LEDGER_COLUMNS)
 
 
 def stream_columns(table: DataFrame) -> DataFrame:

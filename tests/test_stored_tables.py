@@ -2,9 +2,15 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from runlens.operators.experiments import current_index, merge_index, read_index
+from runlens.operators.ledger import typed_ledger
 from runlens.operators.models import with_category_slot
+from runlens.operators.rolling import append_batches, read_rolling, rolling_rows
 from runlens.sources.sinks import write_partitioned
+from runlens.sources.tables import read_table
+from tests.frames import spark_rows
 
 
 def test_partitioned_output_with_a_map_column(spark, tmp_path):
@@ -26,6 +32,15 @@ def test_merging_index_writes_twice_changes_nothing(spark, tmp_path):
     assert {r.experiment_fingerprint: r.n_writes for r in expected} == {"x": 3, "y": 1}
 
 
+def test_rolling_table_adds_each_distinct_row_once(spark, sf0001, tmp_path):
+    rows = typed_ledger(read_table(spark, sf0001, "run_ledger"))
+    path = str(tmp_path / "rolling")
+    some = rows.filter(F.pmod(F.xxhash64("source_file", "row_seq"), F.lit(3)) == 0)
+    for part in (some, rows, some, rows.limit(0)):
+        append_batches(spark, path, part)
+    assert spark_rows(read_rolling(spark, path)) == spark_rows(rolling_rows(rows).distinct())
+
+
 def test_categories_of_a_dataset_dont_share_a_slot(spark):
     values = ["yes", " YES ", "no", "", None, "semi", "fully"]
     rows = spark.createDataFrame([(i, "d", x) for i, x in enumerate(values)], "row_id int, dataset_id string, furnished string")
