@@ -67,6 +67,25 @@ def result_records(objects: DataFrame) -> DataFrame:
     return files.select("object_key", "body").mapInArrow(parse, "object_key string, record_no bigint, cells map<string,string>")
 
 
+# Columns of a batch's result file. Every cell is text: one that looks numeric in
+# one file and not in another can't change a column's type between batches.
+LEDGER_TEXT_COLUMNS = (
+    "batch_id suite dataset_id dataset_name task_type label_column train_data_file_key "
+    "optimization_metric run_name top_n preset run_id state started_at finished_at "
+    "duration_seconds error metrics_blob leaderboard_html_path leaderboard_scores_path "
+    "experiment_fingerprint"
+).split()
+
+
+def ledger_rows(records: DataFrame) -> DataFrame:
+    """Records of result files as raw ledger rows, ready for typing; ``row_seq`` counts from 0 in each file."""
+    return records.filter("cells is not null").select(
+        F.col("object_key").alias("source_file"), (F.col("record_no") - 1).alias("row_seq"),
+        *[F.col("cells")[c].alias(c) for c in LEDGER_TEXT_COLUMNS if c != "top_n"],
+        F.col("cells")["top_n"].try_cast("int").alias("top_n"),
+    )
+
+
 def with_named_columns(records: DataFrame) -> DataFrame:
     """Records with a text column for every header name, null where a file lacks it.
 

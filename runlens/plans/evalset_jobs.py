@@ -1,8 +1,6 @@
 """Evaluation-set jobs over corpus, questions, judgements and Q&A articles.
 
-Sinks: ``sources.sinks.write_json_lines`` for evaluation sets, Parquet for
-knowledge bases, ``write_text_by(df, path, "body", "format")`` for rendered
-documents (one output per format, not one file per document).
+``outputs.write_evaluation_sets`` stores them with their knowledge bases.
 """
 
 from __future__ import annotations

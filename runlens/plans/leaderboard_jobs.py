@@ -14,7 +14,7 @@ WIDE_METRICS = ["accuracy", "f1", "roc_auc", "r2", "score_val"]
 def merge_long_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """Each ledger run joined to the ranked lines of its preferred document.
 
-    Persist with ``write_partitioned(df, path, ["batch_id"])``.
+    ``outputs.write_leaderboards`` stores it by batch.
     """
     return LB.long_leaderboard_table(long_lb(spark, base))
 
@@ -38,7 +38,7 @@ def best_model_per_run(spark: SparkSession, base: str) -> DataFrame:
 def widen_leaderboard_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Long leaderboard with accuracy, f1, roc_auc, r2, score_val as columns.
 
-    Export with ``runlens.sources.sinks.write_csv_export``.
+    ``outputs.write_leaderboards`` exports it as CSV.
     """
     return LB.widen_metrics(long_lb(spark, base), WIDE_METRICS)
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+TEXT_END = "\x1e\n"  # the ASCII record separator before the line's end
+
+
 def write_partitioned(
     df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", spread: int = 8
 ) -> None:
@@ -29,7 +32,7 @@ def write_partitioned(
 
 
 def write_csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Header CSV, NULL written as an empty cell, JSON-safe quoting."""
+    """Header CSV, NULL written as an empty cell, JSON-safe quoting, outer white space kept."""
     (
         df.write.mode(mode)
         .option("header", True)
@@ -37,6 +40,8 @@ def write_csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -46,5 +51,8 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_text_by(df: DataFrame, path: str, text_col: str, by: str, mode: str = "overwrite") -> None:
-    """One text output per value of ``by`` (for example per format)."""
-    df.select(by, F.col(text_col).alias("value")).write.mode(mode).partitionBy(by).text(path)
+    """One text output per value of ``by`` (for example per format).
+
+    Texts of several lines end with ``TEXT_END``; read them back with it as ``lineSep``.
+    """
+    df.select(by, F.col(text_col).alias("value")).write.mode(mode).partitionBy(by).text(path, lineSep=TEXT_END)

@@ -9,17 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Result files of a batch arrive as CSV with every cell as text; the declared
-# schema keeps a cell that looks numeric in one file and not in another from
-# changing the column type between batches.
-RUN_LEDGER_TEXT_COLUMNS = (
-    "batch_id suite dataset_id dataset_name task_type label_column train_data_file_key "
-    "optimization_metric run_name top_n preset run_id state started_at finished_at "
-    "duration_seconds error metrics_blob leaderboard_html_path leaderboard_scores_path "
-    "experiment_fingerprint source_file row_seq"
-).split()
-
-
 def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
@@ -28,32 +17,9 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
 
 
-def read_ledger_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read batch result CSV files with an all-text schema.
-
-    Cells may hold JSON with quotes and new lines, so quotes are doubled
-    escapes and records may span lines. ``source_file`` is the file path and
-    ``row_seq`` the record's position order inside the file.
-    """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    cols = [c for c in RUN_LEDGER_TEXT_COLUMNS if c not in ("source_file", "row_seq")]
-    schema = StructType([StructField(c, StringType()) for c in cols])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    return (
-        df.withColumn("source_file", F.col("_metadata.file_path"))
-        .withColumn("row_seq", F.monotonically_increasing_id())
-        .withColumn("top_n", F.col("top_n").try_cast("int"))
-    )
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files of a folder or glob, each whole: object_key (its path) and body."""
+    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path as object_key", "value as body")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
