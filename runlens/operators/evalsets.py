@@ -364,6 +364,7 @@ def eval_set_statistics(ev: DataFrame, questions: DataFrame) -> DataFrame:
     docs = j.select("source", "category", F.explode("correct_answer_document_ids").alias("d")).groupBy("source", "category").agg(
         F.count_distinct("d").alias("n_documents")
     )
-    return per.join(docs, ["source", "category"], "left").select(
-        "source", "category", "n_questions", F.coalesce("n_documents", F.lit(0)).alias("n_documents"), "mean_gold", "n_without_answers"
+    same = per.source.eqNullSafe(docs.source) & per.category.eqNullSafe(docs.category)
+    return per.join(docs, same, "left").select(
+        per.source, per.category, "n_questions", F.coalesce("n_documents", F.lit(0)).alias("n_documents"), "mean_gold", "n_without_answers"
     )

@@ -54,6 +54,8 @@ WIDTH = SQ_AT + P
 CLASSIFIERS = ("linear_discriminant", "naive_bayes", "majority_class")
 REGRESSORS = ("ridge_regression", "ridge_numeric", "training_mean")
 CONSTANT = {"classification": "majority_class", "regression": "training_mean"}
+# A family is chosen over the constant model if its mean lead on the selection part exceeds this many standard errors.
+SURE_LEAD = 1.645  # one-sided 95 %
 METRIC = {"classification": "accuracy", "regression": "r2"}
 
 
@@ -156,7 +158,7 @@ def sufficient_stats(data: DataFrame) -> DataFrame:
 
 MODEL_SCHEMA = (
     "dataset_id string, kind string, stage string, model string, n_fit bigint, "
-    "classes array<string>, weights array<array<double>>"
+    "classes array<string>, weights array<array<double>>, usual string, usual_value double"
 )
 
 
@@ -253,7 +255,8 @@ def _classifiers(g: pd.DataFrame) -> list[tuple[str, list, list]]:
 
 def _fit_dataset(g: pd.DataFrame) -> pd.DataFrame:
     """All families of one dataset, fitted on extra (stage selection) and on
-    extra + selection (stage final), from that dataset's stats rows."""
+    extra + selection (stage final), from that dataset's stats rows. ``usual``
+    and ``usual_value`` are what the constant model, the last family, predicts."""
     ds, kind = g["dataset_id"].iloc[0], g["kind"].iloc[0]
     out = []
     for stage, parts in (("selection", ("extra",)), ("final", ("extra", "selection"))):
@@ -261,9 +264,13 @@ def _fit_dataset(g: pd.DataFrame) -> pd.DataFrame:
         if sub.empty or sub["n"].sum() == 0:
             continue
         fits = _classifiers(sub) if kind == "classification" else _regressors(sub)
+        _, classes, constant = fits[-1]
+        first = [w[0] for w in constant]
+        usual = (classes[int(np.argmax(first))], None) if classes else (None, first[0])
         for model, classes, weights in fits:
-            out.append((ds, kind, stage, model, int(sub["n"].sum()), classes, weights))
-    return pd.DataFrame(out, columns=["dataset_id", "kind", "stage", "model", "n_fit", "classes", "weights"])
+            out.append((ds, kind, stage, model, int(sub["n"].sum()), classes, weights, *usual))
+    columns = ["dataset_id", "kind", "stage", "model", "n_fit", "classes", "weights", "usual", "usual_value"]
+    return pd.DataFrame(out, columns=columns)
 
 
 def fit_models(data: DataFrame) -> DataFrame:
@@ -289,24 +296,32 @@ def predictions(data: DataFrame, models: DataFrame) -> DataFrame:
     scores = F.transform("weights", lambda w: _dot(w, F.col("z")))
     best = F.array_position(scores, F.array_max(scores)).cast("int")
     return j.select(
-        "row_id", "dataset_id", "kind", "part", "model", "cls", "y",
+        "row_id", "dataset_id", "kind", "part", "model", "cls", "y", "usual", "usual_value",
         F.when(F.col("kind") == "classification", F.element_at("classes", best)).alias("predicted"),
         F.when(F.col("kind") == "regression", F.element_at(scores, 1)).alias("predicted_value"),
     )
 
 
 def metrics(pred: DataFrame) -> DataFrame:
-    """Per dataset and family: selection and test metric (accuracy or r2)
-    and the test size, in one aggregate plus a fold of two parts."""
+    """Per dataset and family: selection and test metric (accuracy or r2), the
+    test size, and whether the family surely beats the constant model on the
+    selection part, by the gains of single rows. One aggregate plus a fold of two parts."""
     acc = F.avg((F.col("predicted") == F.col("cls")).cast("double"))
     y, yhat = F.col("y"), F.col("predicted_value")
     r2 = 1 - F.try_divide(F.sum((y - yhat) ** 2), F.var_pop(y) * F.count(y))
+    right = lambda guess: (F.col(guess) == F.col("cls")).cast("double")
+    gain = F.when(F.col("kind") == "classification", right("predicted") - right("usual")).otherwise(
+        (y - F.col("usual_value")) ** 2 - (y - yhat) ** 2
+    )
+    sure = F.avg(gain) > SURE_LEAD * F.stddev_samp(gain) / F.sqrt(F.count(gain))
     per_part = pred.groupBy("dataset_id", "kind", "model", "part").agg(
         F.when(F.first("kind") == "classification", acc).otherwise(r2).alias("metric"),
+        F.coalesce(sure, F.lit(False)).alias("sure"),
         F.count(F.lit(1)).alias("n"),
     )
     return per_part.groupBy("dataset_id", "kind", "model").agg(
         F.max(F.when(F.col("part") == "selection", F.col("metric"))).alias("selection_metric"),
+        F.bool_or((F.col("part") == "selection") & F.col("sure")).alias("beats_constant"),
         F.max(F.when(F.col("part") == "test", F.col("metric"))).alias("test_metric"),
         F.max(F.when(F.col("part") == "test", F.col("n"))).alias("n_test"),
     )
@@ -333,6 +348,7 @@ class TabularModels:
         metrics(predictions(self.data, self.models)).write.parquet(f"{base}/evaluation")
         self.evaluation = spark.read.parquet(f"{base}/evaluation")
         w = Window.partitionBy("dataset_id").orderBy(
+            (F.col("beats_constant") | F.col("model").isin(*CONSTANT.values())).desc(),
             F.col("selection_metric").desc_nulls_last(), _preference(F.col("model"))
         )
         self.chosen = self.evaluation.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")

@@ -55,11 +55,13 @@ def hash_rank(df: DataFrame, groups: Sequence[str], seed: int, key: str = "row_i
 
 def largest_remainder(classes: DataFrame, group: str, cls: str, size: str, total: Column, n: Column, out: str) -> DataFrame:
     """Quota per class: floor(size * total / n) plus one for the classes with
-    the largest remainders (ties by class name) until the total is reached."""
-    exact = F.col(size) * total / n
-    base = F.floor(exact)
+    the largest remainders (ties by class name) until the total is reached.
+    Remainders are whole numbers, so equal ones tie exactly."""
+    n = F.greatest(n, F.lit(1))
+    share = F.col(size).cast("long") * total.cast("long")
+    base = F.floor(share / n)
     w_sum = Window.partitionBy(group)
-    w_rank = Window.partitionBy(group).orderBy((exact - base).desc(), F.col(cls))
+    w_rank = Window.partitionBy(group).orderBy((share % n).desc(), F.col(cls))
     c = classes.withColumn("_base", base.cast("long")).withColumn("_total", total.cast("long"))
     c = c.withColumn("_left", F.col("_total") - F.sum("_base").over(w_sum)).withColumn("_pos", F.row_number().over(w_rank))
     return c.withColumn(out, F.col("_base") + F.when(F.col("_pos") <= F.col("_left"), 1).otherwise(0)).drop(
