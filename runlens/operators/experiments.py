@@ -36,7 +36,7 @@ def merge_index(spark: SparkSession, path: str, new_writes: DataFrame) -> None:
     The index is stored as its log of writes, which only grows; merging the same
     writes again adds none. ``read_index`` gives the current entries.
     """
-    append_new(spark, path, new_writes, F.date_format("written_at", "yyyyMMdd"))
+    append_new(spark, path, new_writes, F.date_format("written_at", "yyyyMM"))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

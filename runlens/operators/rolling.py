@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.sources.growing import append_new, day_of_batch
+from runlens.sources.growing import append_new, month_of_batch
 
 ROLLING_COLUMNS = [
     "batch_id", "suite", "dataset_id", "dataset_name", "run_name", "preset", "top_n", "run_id",
@@ -25,7 +25,7 @@ def append_batches(spark: SparkSession, path: str, ledger: DataFrame) -> None:
     catch up. Rows that come late for a batch are added, repeated ones aren't,
     and an append that a stop cut short can simply be repeated.
     """
-    append_new(spark, path, rolling_rows(ledger), day_of_batch(), ROLLING_COLUMNS)
+    append_new(spark, path, rolling_rows(ledger), month_of_batch(), ROLLING_COLUMNS)
 
 
 def read_rolling(spark: SparkSession, path: str) -> DataFrame:

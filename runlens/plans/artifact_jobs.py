@@ -52,8 +52,8 @@ def model_artifact_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def indexing_report_checks(spark: SparkSession, base: str) -> DataFrame:
-    """Totals and checks of every document-indexing report in the listing."""
-    return A.indexing_report_checks(table(spark, base, "artifact_objects"))
+    """Totals and checks of every stored document-indexing report."""
+    return A.indexing_report_checks(table(spark, base, "stored_objects"))
 
 
 # DuckDB statement of the key classification (tables registered as views).

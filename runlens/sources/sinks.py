@@ -11,24 +11,13 @@ from pyspark.sql import functions as F
 TEXT_END = "\x1e\n"  # the ASCII record separator before the line's end
 
 
-def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", spread: int = 8
-) -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
     """Parquet table partitioned by ``by``.
 
-    Rows are clustered by the partition columns plus a hash spread over
-    ``spread`` tasks, so each task writes few files and a hot partition value
-    (one batch holding a third of the rows) is written by ``spread`` tasks
-    rather than one.
+    Rows are brought together by the partition columns, so each value gets few
+    files; adaptive execution splits a value that holds very many rows.
     """
-    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
-    salt = F.pmod(F.xxhash64(*hashable), F.lit(spread))
-    (
-        df.repartition(*[F.col(c) for c in by], salt)
-        .write.mode(mode)
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    df.hint("rebalance", *[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def write_csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -1,7 +1,7 @@
 """Rolling ledger as a stream: result rows are typed as they land and appended
 to a ledger table; a re-delivered row adds nothing, whenever it arrives.
 
-Each micro-batch is compared with the stored rows of its own days, so no
+Each micro-batch is compared with the stored rows of its own months, so no
 streaming state grows, and one that is repeated after a stop writes nothing twice.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators.ledger import LEDGER_COLUMNS, typed_ledger
-from runlens.sources.growing import append_new, day_of_batch
+from runlens.sources.growing import append_new, month_of_batch
 
 KEYS = ["source_file", "row_seq"]
 
@@ -22,7 +22,7 @@ def start(spark: SparkSession, source: str, schema, output: str, checkpoint: str
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         typed = typed_ledger(batch, extra=False).select(*LEDGER_COLUMNS)
-        append_new(batch.sparkSession, output, typed, day_of_batch(), KEYS)
+        append_new(batch.sparkSession, output, typed, month_of_batch(), KEYS)
 
     writer = raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
