@@ -15,18 +15,23 @@ haven't counted, turns them into a probability.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.llm.frames import saved
+
 ORDER = 5
 DISCOUNT = 0.75
 SHARED_WEIGHT = 5.0  # how many characters' worth the shared counts weigh in each context
 WORDS = re.compile(r"[^\W\d_]+")
+# Odd multipliers for a gram's last character, the one before it and so on.
+MIX = np.random.default_rng(5).integers(1 << 63, size=ORDER, dtype="u8") * np.uint64(2) + np.uint64(1)
 
 
 def grams(word: str) -> list[str]:
@@ -35,52 +40,93 @@ def grams(word: str) -> list[str]:
     return [marked[max(0, i - ORDER + 1) : i + 1] for i in range(1, len(marked))]
 
 
-def word_evidence(toxic: dict[str, int], ordinary: dict[str, int]) -> dict[str, float]:
-    """The log-likelihood ratio of each gram's last character after the others."""
-    both = Counter(toxic)
-    both.update(ordinary)
-    levels: list[dict[str, float]] = [{} for _ in range(ORDER + 1)]
-    for gram, n in both.items():
-        levels[len(gram)][gram] = levels[len(gram)].get(gram, 0) + n
-    # A shorter gram counts the different characters that come before it, not how often it comes.
-    for size in range(ORDER, 1, -1):
-        for gram in levels[size]:
-            shorter = gram[1:]
-            levels[size - 1][shorter] = levels[size - 1].get(shorter, 0) + 1
-    shared: dict[str, float] = {}
-    letters = max(1, len(levels[1]))
-    for size in range(1, ORDER + 1):
-        total, kinds = defaultdict(float), defaultdict(int)
-        for gram, n in levels[size].items():
-            total[gram[:-1]] += n
-            kinds[gram[:-1]] += 1
-        for gram, n in levels[size].items():
-            context = gram[:-1]
-            below = shared[gram[1:]] if size > 1 else 1 / letters
-            shared[gram] = (max(n - DISCOUNT, 0) + DISCOUNT * kinds[context] * below) / total[context]
-
-    def likelihood(counts: dict[str, int]):
-        total, kinds = defaultdict(float), defaultdict(int)
-        for gram, n in counts.items():
-            total[gram[:-1]] += n
-            kinds[gram[:-1]] += 1
-
-        def of(gram: str) -> float:
-            context = gram[:-1]
-            backoff = (DISCOUNT * kinds.get(context, 0) + SHARED_WEIGHT) * shared[gram]
-            return (max(counts.get(gram, 0) - DISCOUNT, 0) + backoff) / (total.get(context, 0) + SHARED_WEIGHT)
-
-        return of
-
-    of_toxic, of_ordinary = likelihood(toxic), likelihood(ordinary)
-    ratios = ((gram, float(np.log(of_toxic(gram) / of_ordinary(gram)))) for gram in both)
-    return {gram: ratio for gram, ratio in ratios if abs(ratio) > 0.01}
+def gram_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit key of each character with up to four before it in its text, and where each text begins.
+
+    Two of ten million grams share a key with a probability of about 1 in 100,000.
+    """
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype("u8")
+    sizes = np.array([len(x) for x in texts], "i8")
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(len(codes)) - np.repeat(starts, sizes)
+    keys = codes * MIX[0]
+    for back in range(1, ORDER):
+        keys[back:] += np.where(place[back:] >= back, codes[:-back] * MIX[back], np.uint64(0))
+    return keys, starts
+
+
+@dataclass
+class Evidence:
+    """The log-likelihood ratios of grams, by ascending key: 12 bytes a gram."""
+
+    keys: np.ndarray
+    ratios: np.ndarray
+
+    def of(self, words: list[str]) -> list[float]:
+        """Each word's sum over its grams; unknown grams weigh nothing."""
+        if not len(self.keys) or not words:
+            return [0.0] * len(words)
+        keys, starts = gram_keys([f"^{x}$" for x in words])
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.add.reduceat(np.where(self.keys[at] == keys, self.ratios[at], 0.0), starts).tolist()
+
+
+NO_EVIDENCE = Evidence(np.zeros(0, "u8"), np.zeros(0, "f4"))
+
+
+def likelihood_ratios(counts: DataFrame) -> DataFrame:
+    """gram, ratio: the log-likelihood ratio of each gram's last character after the others.
+
+    ``counts`` has a row for each gram: gram, ordinary, toxic. Everything is
+    worked out in tables, from single characters up to whole grams; a window
+    holds the characters that follow one context, so an alphabet at most.
+    """
+    size, found, shorter = F.length("gram"), [], None
+    for n in range(1, ORDER + 1):
+        own = counts.filter(size == n).withColumn("n", F.col("ordinary") + F.col("toxic"))
+        # A shorter gram counts the different characters that come before it, not how often it comes.
+        longer = counts.filter(size > n).select(F.right("gram", F.lit(n + 1)).alias("gram")).distinct()
+        inner = longer.groupBy(F.right("gram", F.lit(n)).alias("gram")).agg(F.count("*").alias("n"))
+        level = own.unionByName(inner.withColumns({"ordinary": F.lit(0).cast("long"), "toxic": F.lit(0).cast("long")}))
+        context = Window.partitionBy(F.left("gram", F.lit(n - 1)))
+        sums = {f"{x}_total": F.sum(x).over(context) for x in ("n", "ordinary", "toxic")}
+        kinds = {f"{x}_kinds": F.count_if(F.col(x) > 0).over(context) for x in ("n", "ordinary", "toxic")}
+        level = level.withColumns(sums | kinds)
+        if shorter is None:
+            level = level.withColumn("below", 1 / F.col("n_kinds"))
+        else:
+            level = level.withColumn("rest", F.right("gram", F.lit(n - 1))).join(shorter, "rest")
+        left = lambda x: F.greatest(F.col(x) - DISCOUNT, F.lit(0.0))
+        level = level.withColumn("shared", (left("n") + DISCOUNT * F.col("n_kinds") * F.col("below")) / F.col("n_total"))
+        likelihood = lambda x: (left(x) + (DISCOUNT * F.col(f"{x}_kinds") + SHARED_WEIGHT) * F.col("shared")) / (F.col(f"{x}_total") + SHARED_WEIGHT)
+        ratio = F.when(F.col("ordinary") + F.col("toxic") > 0, F.log(likelihood("toxic") / likelihood("ordinary")))
+        level = saved(level.select("gram", "shared", ratio.alias("ratio")), "gram-likelihoods")
+        shorter = level.select(F.col("gram").alias("rest"), F.col("shared").alias("below"))
+        found.append(level.filter("ratio is not null").select("gram", "ratio"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def gather_evidence(ratios: DataFrame) -> Evidence:
+    """The ratios that tell the classes apart, as keys and numbers only."""
+
+    def pack(batches):
+        for batch in batches:
+            if batch.num_rows:
+                texts = batch.column(0).to_pylist()
+                keys, starts = gram_keys(texts)
+                last = np.r_[starts[1:], len(keys)] - 1
+                yield pa.RecordBatch.from_arrays([pa.array(keys[last].view("i8")), batch.column(1).cast(pa.float32())], ["key", "ratio"])
+
+    table = ratios.filter("abs(ratio) > 0.01").mapInArrow(pack, "key long, ratio float").toArrow()
+    keys, numbers = table["key"].to_numpy().view("u8"), table["ratio"].to_numpy()
+    order = np.argsort(keys)
+    return Evidence(keys[order], numbers[order])
 
 
 class WordScores:
     """Numbers of a text, from each word's log-likelihood ratio."""
 
-    def __init__(self, evidence: dict[str, float], known: int = 200_000):
+    def __init__(self, evidence: Evidence, known: int = 200_000):
         self.evidence, self.words, self.known = evidence, {}, known
 
     def __call__(self, text: str) -> tuple[float, float, float]:
@@ -90,9 +136,9 @@ class WordScores:
             return 0.0, 0.0, 0.0
         if len(self.words) > self.known:
             self.words.clear()
-        distinct, get = set(words), self.evidence.get
-        for word in distinct.difference(self.words):
-            self.words[word] = sum(get(x, 0.0) for x in grams(word))
+        distinct = set(words)
+        if new := list(distinct.difference(self.words)):
+            self.words.update(zip(new, self.evidence.of(new)))
         score = self.words.__getitem__
         best = sorted(map(score, distinct))[-2:]
         return sum(map(score, words)) / len(words), max(best[-1], 0.0), max(best[0], 0.0) if len(best) > 1 else 0.0
@@ -119,56 +165,68 @@ def logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np
 
 @dataclass
 class ToxicityModel:
-    evidence: dict[str, float]
+    evidence: Evidence
     weights: np.ndarray
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """About ``most`` texts of each class, chosen by a hash of their ids: toxic, text, checks.
+def known_labels(labels: DataFrame, most: int) -> DataFrame:
+    """doc_id, toxic and checks, which marks what the logistic function is fitted on.
 
-    ``checks`` marks a quarter for fitting the logistic function.
+    That is a quarter of each class, but about ``most`` at most, chosen by a hash of the ids.
     """
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").filter("doc_id is not null and toxic in (0, 1)")
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").filter("doc_id is not null and toxic in (0, 1)").distinct()
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.filter(
-        ((F.col("toxic") == 1) & (draw < most / max(1, sizes.get(1, 0)))) | ((F.col("toxic") == 0) & (draw < most / max(1, sizes.get(0, 0))))
-    ).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text is not null")
-    checks = F.pmod(F.xxhash64(F.lit("checks"), "doc_id"), F.lit(4)) == 0
-    return texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text", checks.alias("checks"))
+    share = [min(0.25, most / max(1, sizes.get(x, 0))) for x in (0, 1)]
+    draw = F.pmod(F.xxhash64(F.lit("checks"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    return known.withColumn("checks", draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel:
-    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) covers.
-
-    The classifier is fitted on a sample of at most about ``most`` labelled texts
-    of each class; its grams and the sample's numbers are what reaches the
-    driver. Without labelled texts of both classes every text scores alike and low.
-    """
-    sample = labelled_texts(docs, labels, most)
+def gram_counts(texts: DataFrame, known: int = 200_000) -> DataFrame:
+    """gram, ordinary, toxic: how often each gram comes in the different words of each of ``texts`` (toxic, text)."""
 
-    def count(batches):
+    def rows(words):
         found = (Counter(), Counter())
-        for batch in batches:
-            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for word in set(WORDS.findall(text.lower())):
-                    found[toxic].update(grams(word))
-        both = list(set(found[0]) | set(found[1]))
+        for own, counted in zip(found, words):
+            for word, n in counted.items():
+                for gram in grams(word):
+                    own[gram] += n
+            counted.clear()
+        both = list(found[0].keys() | found[1].keys())
         for at in range(0, len(both), 10_000):
             part = both[at : at + 10_000]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part), *(pa.array([x.get(g, 0) for g in part], pa.int64()) for x in found)], ["gram", "ordinary", "toxic"]
             )
 
-    counted = sample.filter("not checks").select("toxic", "text").mapInArrow(count, "gram string, ordinary long, toxic long")
-    table = counted.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
-    all_grams = table["gram"].to_pylist()
-    counts = [{g: n for g, n in zip(all_grams, table[x].to_pylist()) if n} for x in ("toxic", "ordinary")]
-    if not all(counts):
-        return ToxicityModel({}, EXPECTED)
-    evidence = word_evidence(*counts)
-    measured = measure(sample.filter("checks").select(F.col("toxic").cast("long").alias("doc_id"), "text"), evidence).toArrow()
+    def count(batches):
+        words = (Counter(), Counter())
+        for batch in batches:
+            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words[toxic].update(set(WORDS.findall(text.lower())))
+                if len(words[0]) + len(words[1]) > known:
+                    yield from rows(words)
+        yield from rows(words)
+
+    counted = texts.select("toxic", "text").mapInArrow(count, "gram string, ordinary long, toxic long")
+    return counted.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) covers.
+
+    The models count every labelled text but those that the logistic function is
+    fitted on, at most about ``most`` of each class. The driver gets these
+    texts' numbers and 12 bytes for each gram that tells the classes apart.
+    Without labelled texts of both classes every text scores alike and low.
+    """
+    known = saved(known_labels(labels, most), "known-labels")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text is not null")
+    counts = saved(gram_counts(texts.join(known.filter("not checks"), "doc_id")), "gram-counts")
+    if not all(counts.agg(F.sum("ordinary"), F.sum("toxic")).first()):
+        return ToxicityModel(NO_EVIDENCE, EXPECTED)
+    evidence = gather_evidence(likelihood_ratios(counts))
+    sample = texts.join(F.broadcast(known.filter("checks")), "doc_id")
+    measured = measure(sample.select(F.col("toxic").cast("long").alias("doc_id"), "text"), evidence).toArrow()
     features = np.stack([measured[x].to_numpy() for x in ("mean", "best", "second")], axis=1)
     toxic = measured["doc_id"].to_numpy()
     if len(set(toxic.tolist())) < 2:
@@ -176,7 +234,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Toxici
     return ToxicityModel(evidence, logistic(features, toxic))
 
 
-def measure(docs: DataFrame, evidence: dict[str, float]) -> DataFrame:
+def measure(docs: DataFrame, evidence: Evidence) -> DataFrame:
     """doc_id and the three numbers of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(evidence)
 

@@ -1,10 +1,12 @@
 """Toxicity: held-out accuracy on made-up texts, odd rows and missing labels."""
 
 import random
+from collections import Counter
+from math import log
 
 import pytest
 
-from runlens.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
+from runlens.llm.toxicity import fit_toxicity, gather_evidence, gram_counts, grams, likelihood_ratios, score_toxicity, without_toxic
 from tests.llm.rows import WORDS, documents
 
 RUDE = ["blorkface", "blorkhead", "grunkwit"]  # made-up insults with shared stems
@@ -46,3 +48,52 @@ def test_without_labels_all_texts_score_alike(spark):
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert len({r.score for r in score_toxicity(docs, model).collect()}) == 1
     assert score_toxicity(docs.filter("false"), model).count() == 0
+
+
+def slow_ratios(toxic: Counter, ordinary: Counter) -> dict[str, float]:
+    """The smoothed models written out gram by gram."""
+    both = toxic + ordinary
+    levels = {5: {g: n for g, n in both.items() if len(g) == 5}}
+    for size in (4, 3, 2, 1):
+        levels[size] = Counter(g[1:] for g in levels[size + 1]) + Counter({g: n for g, n in both.items() if len(g) == size})
+
+    def following(counts, gram):
+        return [n for g, n in counts.items() if g[:-1] == gram[:-1] and n]
+
+    def shared(gram):
+        if not gram:
+            return 1 / len(levels[1])
+        level = levels[len(gram)]
+        after = following(level, gram)
+        return (level[gram] - 0.75 + 0.75 * len(after) * shared(gram[1:])) / sum(after)
+
+    def likelihood(counts, gram):
+        after = following(counts, gram)
+        return (max(counts[gram] - 0.75, 0) + (0.75 * len(after) + 5) * shared(gram)) / (sum(after) + 5)
+
+    return {g: log(likelihood(toxic, g) / likelihood(ordinary, g)) for g in both}
+
+
+def test_ratios(spark):
+    texts = [(1, "blorkface 你好吗 river"), (1, "blorks, BLORKS river"), (0, "river rivers stone"), (0, "a stone's ñu 你好"), (0, "")]
+    counts = (Counter(), Counter())
+    for toxic, text in texts:
+        for word in set(text.lower().replace(",", "").replace("'", " ").split()):
+            counts[toxic].update(grams(word))
+    expected = slow_ratios(counts[1], counts[0])
+    for known in (1, 200_000):
+        ratios = likelihood_ratios(gram_counts(spark.createDataFrame(texts, "toxic int, text string"), known))
+        assert {r.gram: r.ratio for r in ratios.collect()} == pytest.approx(expected)
+    evidence = gather_evidence(ratios)
+    words = ["blorkface", "rivers", "你好吗", "unseen", "a"]
+    clear = {g: x for g, x in expected.items() if abs(x) > 0.01}
+    assert evidence.of(words) == pytest.approx([sum(clear.get(g, 0) for g in grams(x)) for x in words], abs=1e-5)
+
+
+def test_rare_expressions_count_however_many_texts_are_labelled(spark):
+    rows, toxic = labelled(spark, 1600)
+    for i in range(1, 1600, 320):
+        rows[i], toxic[i] = rows[i] + " zquvvix", 1  # a made-up insult
+    docs = documents(spark, [*rows, "the river moves zquvvix stone by stone"])
+    model = fit_toxicity(docs, spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int"), most=40)
+    assert score_toxicity(docs.filter("doc_id = 1600"), model).first().score >= 0.3
