@@ -54,17 +54,18 @@ def fingerprint(text: str, words_per_shingle: int = 4) -> int:
     return int(np.packbits(2 * counts > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words_per_shingle: int = 4) -> DataFrame:
-    """doc_id and the fingerprint of each whole ``text`` as a long; a null text has no words."""
+def fingerprints(docs: DataFrame, words_per_shingle: int = 4, *others: str) -> DataFrame:
+    """doc_id, print (the fingerprint of each whole ``text`` as a long) and ``others``, columns of longs; a null text has no words."""
 
     def mark(batches):
         for batch in batches:
             texts = batch.column(1).to_pylist()
             own = np.array([fingerprint(x, words_per_shingle) for x in texts], "u8").view("i8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own)], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own), *batch.columns[2:]], ["doc_id", "print", *others])
 
     text = F.coalesce("text", F.lit("")).alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(mark, "doc_id long, print long")
+    schema = ", ".join(f"{x} long" for x in ("doc_id", "print", *others))
+    return docs.select(F.col("doc_id").cast("long"), text, *others).mapInArrow(mark, schema)
 
 
 def linked(prints: np.ndarray, most_bits: int) -> np.ndarray:
@@ -169,6 +170,11 @@ def links(prints: DataFrame, most_bits: int = 4, longest: int = 2048) -> DataFra
     return short.unionByName(between.applyInArrow(meet, "a long, b long").filter("a != b"))
 
 
+def check_bits(most_bits: int) -> None:
+    if not 0 <= most_bits <= 4:
+        raise ValueError("the index guarantees shared bytes for up to 4 differing bits")
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, most_bits: int = 4) -> DataFrame:
     """doc_id, print (the fingerprint as a long) and component_id of each document.
 
@@ -178,8 +184,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, most_bits: int
     doc_id count as one document; null ids get the component of their
     fingerprint, null if no other document has it.
     """
-    if not 0 <= most_bits <= 4:
-        raise ValueError("the index guarantees shared bytes for up to 4 differing bits")
+    check_bits(most_bits)
     marked = saved(fingerprints(docs, words_per_shingle), "fingerprints")
     prints = saved(marked.groupBy("print").agg(F.min("doc_id").alias("document")), "distinct-fingerprints")
     found = components(links(prints.filter("document is not null"), most_bits))
@@ -190,7 +195,17 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, most_bits: int
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """``docs`` with one row of each group: that of the smallest doc_id. Rows without an id stay."""
-    kept = near_duplicates(docs, words_per_shingle, most_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    one = docs.join(saved(kept, "kept-documents"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.filter("doc_id is null"))
+    """``docs`` with one row of each group of texts: one of the smallest doc_id. Rows without an id stay.
+
+    Groups are of fingerprints, so different texts under one doc_id are judged each by itself.
+    """
+    check_bits(most_bits)
+    rows = docs.filter("doc_id is not null").withColumn("_text_hash", F.xxhash64("text"))
+    marked = saved(fingerprints(rows, words_per_shingle, "_text_hash"), "fingerprints")
+    least = F.min("doc_id").alias("doc_id"), F.min_by("_text_hash", "doc_id").alias("_text_hash")
+    prints = saved(marked.groupBy("print").agg(*least), "distinct-fingerprints")
+    found = components(links(prints.select("print", F.col("print").alias("document")), most_bits))
+    groups = prints.join(found, prints["print"] == found["node"], "left").groupBy(F.coalesce("component", "print").alias("group"))
+    kept = saved(groups.agg(*least).select("doc_id", "_text_hash"), "kept-documents")
+    key = ["doc_id", "_text_hash"]
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).select(*docs.columns).unionByName(docs.filter("doc_id is null"))

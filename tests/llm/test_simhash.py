@@ -69,3 +69,10 @@ def test_empty_and_repeated_rows(spark):
     twice = documents(spark, ["a b c d e", None]).unionByName(documents(spark, ["a b c d e", None]))
     assert sorted((r.doc_id, r.component_id) for r in near_duplicates(twice).collect()) == [(0, 0), (0, 0), (1, 1), (1, 1)]
     assert without_near_duplicates(twice).count() == 2
+
+
+def test_different_texts_under_one_id_are_judged_each_by_itself(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(3, one), (7, one), (7, two), (7, three), (7, three), (9, two), (None, one)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, one), (3, one), (7, two), (7, three)]
