@@ -5,22 +5,27 @@ Tokenizer and piece files are taken from the folder in TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.llm.alignment import align_tokenizers
 from runlens.llm.best_products import largest_products
 from runlens.llm.chat import describe, format_conversations
+from runlens.llm.clusters import cluster_vectors, starting_vectors
 from runlens.llm.frames import saved
 from runlens.llm.nearest import nearest_neighbours
 from runlens.llm.packing import pack_documents
 from runlens.llm.pieces import decode_pieces, encode_pieces
 from runlens.llm.pii import find_pii, fit_pii
+from runlens.llm.sharding import write_shards
 from runlens.llm.simhash import near_duplicates
 from runlens.llm.token_files import read_token_files, with_checksum, write_token_files
 from runlens.llm.toxicity import fit_toxicity, score_toxicity
+from runlens.llm.vectors import finite
 from runlens.llm.warc import read_archives, write_archives
 from runlens.session import scratch_path
 from runlens.sources.tables import read_table
@@ -106,3 +111,37 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Spans of personal data in every document."""
     docs = read_table(spark, base, "documents")
     return find_pii(docs, fit_pii(docs))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents to 40 shards of near-equal size and list what each shard holds."""
+    found = write_shards(read_table(spark, base, "documents"), new_folder(spark, "shards"), shards=40)
+    return found.select(
+        "doc.doc_id", "size", F.crc32(F.coalesce("doc.text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """16 clusters of all vectors with 64 components, on whole-number vectors, and how tight they are."""
+    rows = read_table(spark, base, "embeddings").filter(finite("embedding") & (F.size("embedding") == 64))
+    rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("embedding"))
+    found = cluster_vectors(rows, starting_vectors(rows, 16), rounds=3)
+    digests = [(i, hashlib.sha256(",".join(map(str, x)).encode()).hexdigest()) for i, x in enumerate(found.centroids.tolist())]
+    inertia = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
+    clusters = inertia.crossJoin(F.broadcast(total)).join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return found.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, grouped where both end, and how usual their links are."""
+    docs = read_table(spark, base, "documents")
+    found = align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", F.col("first_tokens").alias("n_a"), F.col("second_tokens").alias("n_b"), F.col("groups").alias("n_groups"),
+        F.col("links").alias("n_links"), F.col("best_links").alias("n_best"), F.col("link_documents").alias("count_sum"),
+        F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256)).alias("groups_sha256"),
+    )
