@@ -127,10 +127,12 @@ def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
     rows = read_table(spark, base, "embeddings").filter(finite("embedding") & (F.size("embedding") == 64))
     rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("embedding"))
     found = cluster_vectors(rows, starting_vectors(rows, 16), rounds=3)
-    digests = [(i, hashlib.sha256(",".join(map(str, x)).encode()).hexdigest()) for i, x in enumerate(found.centroids.tolist())]
-    inertia = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    total = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
-    clusters = inertia.crossJoin(F.broadcast(total)).join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    inertia = {r["cluster"]: r["inertia"] for r in found.members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = [
+        (i, inertia.get(i, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+        for i, centroid in enumerate(found.centroids.tolist())
+    ]
+    clusters = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.members.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
