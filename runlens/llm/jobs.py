@@ -142,8 +142,8 @@ def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's tokens in two vocabularies, grouped where both end, and how usual their links are."""
     docs = read_table(spark, base, "documents")
     found = align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    return found.select(
+    return found.documents.select(
         "doc_id", F.col("first_tokens").alias("n_a"), F.col("second_tokens").alias("n_b"), F.col("groups").alias("n_groups"),
         F.col("links").alias("n_links"), F.col("best_links").alias("n_best"), F.col("link_documents").alias("count_sum"),
-        F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256)).alias("groups_sha256"),
+        "groups_sha256",
     )

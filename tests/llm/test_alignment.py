@@ -1,8 +1,10 @@
 """Token alignment against both libraries' own ids and a plain search for shared ends."""
 
+import hashlib
 import json
 from collections import Counter
 
+import numpy as np
 import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
@@ -18,7 +20,7 @@ ODD = ["a ▁ b", "<|endoftext|> <s> <0x41>", "naïve 中文\n\n\n  x.,y\tz", "-
 @given(st.sets(st.integers(1, 90)), st.sets(st.integers(1, 90)))
 def test_all_common_ends_are_found(first, second):
     a, b = sorted(first), sorted(second)
-    assert common_ends(a, b) == [(a.index(x), b.index(x)) for x in sorted(first & second)]
+    assert common_ends(np.array(a, int), np.array(b, int)).tolist() == [x in second for x in a]
 
 
 def plain(rows):
@@ -52,24 +54,31 @@ def plain(rows):
     most = {}
     for (x, _), n in documents.items():
         most[x] = max(most.get(x, 0), n)
-    for a, b, groups in out:
-        times = Counter()
-        for left, right in groups:
-            for x, n in Counter(left).items():
-                for y, m in Counter(right).items():
-                    times[x, y] += n * m
-        yield (
-            len(a), len(b), len(groups), times.total(), sum(n for p, n in times.items() if documents[p] == most[p[0]]),
-            sum(n * documents[p] for p, n in times.items()),
-            ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups),
-        )
+    pairs = [(*pair, n) for pair, n in documents.items()]
+    return sorted(pairs), [described(a, b, groups, documents, most) for a, b, groups in out]
+
+
+def described(a, b, groups, documents, most):
+    times = Counter()
+    for left, right in groups:
+        for x, n in Counter(left).items():
+            for y, m in Counter(right).items():
+                times[x, y] += n * m
+    written = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
+    best = sum(n for p, n in times.items() if documents[p] == most[p[0]])
+    return len(a), len(b), len(groups), times.total(), best, sum(n * documents[p] for p, n in times.items()), written
 
 
 def test_documents_are_aligned_as_by_plain_search(spark):
     rows = texts() + ODD
-    found = align_tokenizers(documents(spark, rows).repartition(3), *map(tokenizer, FILES)).collect()
-    assert sorted(map(tuple, found)) == [(i, *x) for i, x in enumerate(plain(rows))]
+    found = align_tokenizers(documents(spark, rows).repartition(3), *map(tokenizer, FILES))
+    pairs, expected = plain(rows)
+    assert sorted(map(tuple, found.links.collect())) == pairs
+    assert dict(map(tuple, found.groups.collect())) == {i: x[-1] for i, x in enumerate(expected)}
+    digest = lambda x: hashlib.sha256(x.encode()).hexdigest() if x else ""
+    assert sorted(map(tuple, found.documents.collect())) == [(i, *x[:-1], digest(x[-1])) for i, x in enumerate(expected)]
 
 
 def test_no_documents(spark):
-    assert align_tokenizers(documents(spark, []), *map(tokenizer, FILES)).count() == 0
+    found = align_tokenizers(documents(spark, []), *map(tokenizer, FILES))
+    assert [x.count() for x in found] == [0, 0, 0]
