@@ -7,39 +7,42 @@ Arrow batches rather than through typed columns.
 
 from __future__ import annotations
 
-import json
+import hashlib
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from runlens.functions.json_text import Number, canonical_json, merged, read_object, shortest_number
 from runlens.operators.manifest import VALID_PRESETS
 
 CONFIG_ARGUMENTS = ("train_data_secret_name", "train_data_bucket_name", "top_n")
 PRESET_KEYS = ("presets", "preset")
+# Settings of a config that hold a JSON object as text, for all kinds of runs.
+RUN_SETTINGS = ("environment_identity", "orchestrator_options")
 
 
 class Rejected(ValueError):
     """Why an entry gives no runs."""
 
 
-class Number(str):
-    """A JSON number as it was written."""
+def blank(value) -> bool:
+    return value is None or (isinstance(value, str) and not value.strip())
 
 
-def canonical_json(value) -> str:
-    """JSON with sorted keys, no white space, ASCII only and numbers as written."""
-    if isinstance(value, Number):
-        return str(value)
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{json.dumps(k)}:{canonical_json(value[k])}" for k in sorted(value)) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(canonical_json, value)) + "]"
-    return json.dumps(value)
+def manifest_entry(text: str) -> dict:
+    entry = read_object(text)
+    if entry is None:
+        raise Rejected("entry is no JSON object")
+    return entry
 
 
-def blank(value) -> bool:
-    return value is None or (isinstance(value, str) and not value.strip())
+def entry_overrides(entry: dict) -> dict:
+    """The arguments that an entry sets itself, under either of their two names."""
+    own = (entry.get(k) for k in ("pipeline_arguments", "pipeline_params"))
+    return next((x for x in own if x and isinstance(x, dict)), {})
 
 
 def entry_problem(entry: dict, timeseries: bool) -> str | None:
@@ -66,12 +69,7 @@ def chosen_presets(overrides: dict, config: dict) -> list[str]:
 
 def planned_arguments(text: str, config: dict | None) -> tuple[str, list[tuple[str, str]]]:
     """An entry's kind of task, and its presets with the arguments of each; none for RAG tasks."""
-    try:
-        entry = json.loads(text, parse_int=Number, parse_float=Number)
-    except ValueError:
-        entry = None
-    if not isinstance(entry, dict):
-        raise Rejected("entry is no JSON object")
+    entry = manifest_entry(text)
     task = str(entry.get("task_type") or "").strip().lower()
     if task == "rag":
         return task, []
@@ -79,8 +77,7 @@ def planned_arguments(text: str, config: dict | None) -> tuple[str, list[tuple[s
     problem = "no configuration" if config is None else entry_problem(entry, kind == "timeseries")
     if problem:
         raise Rejected(problem)
-    own = (entry.get(k) for k in ("pipeline_arguments", "pipeline_params"))
-    overrides = next((x for x in own if x and isinstance(x, dict)), {})
+    overrides = entry_overrides(entry)
     arguments = {k: Number(config[k]) if isinstance(config[k], int) else config[k] for k in CONFIG_ARGUMENTS}
     arguments["train_data_file_key"] = entry["train_data_file_key"]
     if kind == "tabular":
@@ -100,27 +97,95 @@ def planned_arguments(text: str, config: dict | None) -> tuple[str, list[tuple[s
     return kind, [(x, canonical_json(arguments | {"preset": x} | more)) for x in chosen_presets(overrides, config)]
 
 
-def pipeline_arguments(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(arguments, rejects) of manifest entries: document_no, entry (JSON text), config.
+def by_document(
+    entries: DataFrame, settings: tuple[str, ...], describe: Callable[[str, dict | None], Iterable[tuple]], columns: str
+) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of manifest entries: document_no, entry (JSON text), config.
 
-    Arguments have one row per entry and preset; rejects give each unusable entry's reason.
+    ``describe`` gives the rows of one entry, without its number, from its text and these
+    ``settings`` of its config; where it raises Rejected, the entry has a reject with the reason.
     """
+    schema = T.StructType.fromDDL(f"document_no bigint, {columns}, reason string")
+    kinds = {"bigint": pa.int64(), "string": pa.string()}
 
     def plan(batches):
         for batch in batches:
             rows = []
             for no, text, config in zip(*(x.to_pylist() for x in batch.columns)):
                 try:
-                    kind, planned = planned_arguments(text, config)
-                    rows += [(no, preset, kind, arguments, None) for preset, arguments in planned]
+                    rows += [(no, *row, None) for row in describe(text, config)]
                 except Rejected as why:
-                    rows.append((no, None, None, None, str(why)))
-            kinds = (pa.int64(), *[pa.string()] * 4)
-            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["document_no", "preset", "kind", "arguments", "reason"])
-
-    config = F.when(F.col("config").isNotNull(), F.struct(*[F.col("config")[k].alias(k) for k in (*CONFIG_ARGUMENTS, "presets")]))
-    planned = entries.select("document_no", "entry", config.alias("config")).mapInArrow(
-        plan, "document_no bigint, preset string, kind string, arguments string, reason string"
-    )
+                    rows.append((no, *[None] * (len(schema) - 2), str(why)))
+            found = [pa.array([r[i] for r in rows], kinds[x.dataType.simpleString()]) for i, x in enumerate(schema)]
+            yield pa.RecordBatch.from_arrays(found, schema.names)
+
+    config = F.when(F.col("config").isNotNull(), F.struct(*[F.col("config")[k].alias(k) for k in settings]))
+    planned = entries.select("document_no", "entry", config.alias("config")).mapInArrow(plan, schema)
     return planned.filter("reason is null").drop("reason"), planned.filter("reason is not null").select("document_no", "reason")
+
+
+def pipeline_arguments(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(arguments, rejects) of manifest entries: document_no, entry (JSON text), config.
+
+    Arguments have one row per entry and preset; rejects give each unusable entry's reason.
+    """
+
+    def describe(text, config):
+        kind, planned = planned_arguments(text, config)
+        return [(preset, kind, arguments) for preset, arguments in planned]
+
+    return by_document(entries, (*CONFIG_ARGUMENTS, "presets"), describe, "preset string, kind string, arguments string")
+
+
+def setting_object(config: dict | None, name: str) -> dict:
+    """A setting that holds a JSON object as text."""
+    value = read_object((config or {}).get(name))
+    if value is None:
+        raise Rejected(f"{name} is no JSON object")
+    return value
+
+
+def run_fingerprint(arguments: str, entry: dict, config: dict, kind: str) -> str:
+    """SHA-256 over everything that decides a run's result, as canonical JSON.
+
+    Numbers are written by value, so neither layout nor key order nor the form of a number matters.
+    """
+    payload = {
+        "pipeline": setting_object(config, f"{kind}_pipeline"),
+        "pipeline_arguments": read_object(arguments),
+        "dataset_manifest_entry": {k: v for k, v in entry.items() if not k.startswith("_")},
+        **{x: setting_object(config, x) for x in RUN_SETTINGS},
+    }
+    try:
+        return hashlib.sha256(canonical_json(payload, shortest_number).encode()).hexdigest()
+    except ValueError as why:
+        raise Rejected(str(why)) from None
+
+
+def run_fingerprints(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(fingerprints, rejects): the configuration fingerprint of every planned run, one per entry and preset.
+
+    Entries without arguments are rejected as in ``pipeline_arguments``, the others where a part of
+    their config that the fingerprint covers is no JSON object or a number exceeds 64-bit floats.
+    """
+
+    def describe(text, config):
+        kind, planned = planned_arguments(text, config)
+        return [(preset, run_fingerprint(arguments, manifest_entry(text), config, kind)) for preset, arguments in planned]
+
+    settings = (*CONFIG_ARGUMENTS, "presets", "tabular_pipeline", "timeseries_pipeline", *RUN_SETTINGS)
+    return by_document(entries, settings, describe, "preset string, experiment_fingerprint string")
+
+
+def effective_settings(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(settings, rejects): the settings in force for each entry, as canonical JSON.
+
+    An entry's overrides are laid over the orchestrator options that its runs inherit. Nested
+    objects are merged at any depth; any other value, a list or null too, replaces the inherited one.
+    """
+
+    def describe(text, config):
+        overlay = {"orchestrator_options": entry_overrides(manifest_entry(text))}
+        return [(canonical_json(merged({x: setting_object(config, x) for x in RUN_SETTINGS}, overlay)),)]
+
+    return by_document(entries, RUN_SETTINGS, describe, "settings string")

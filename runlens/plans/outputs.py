@@ -15,7 +15,7 @@ from runlens.operators import manifest as M
 from runlens.operators import patterns as P
 from runlens.operators import sampling as S
 from runlens.operators.batch_documents import batch_metadata, documents, run_metadata
-from runlens.operators.pipeline_arguments import pipeline_arguments
+from runlens.operators.pipeline_arguments import effective_settings, pipeline_arguments, run_fingerprints
 from runlens.operators.result_files import result_records, with_named_columns
 from runlens.plans import evalset_jobs, leaderboard_jobs, ledger_jobs, pattern_jobs, sampling_jobs
 from runlens.plans.common import ledger, table
@@ -50,15 +50,21 @@ def write_leaderboards(spark: SparkSession, base: str, folder: str) -> None:
 
 
 def write_planned_runs(spark: SparkSession, base: str, folder: str) -> None:
-    """Planned runs and their arguments; invalid entries and presets with the reason."""
+    """Planned runs, their arguments, fingerprints and settings; what was rejected of each with the reason."""
     manifest = table(spark, base, "dataset_manifest")
     runs, bad_presets = M.expand_dataset_presets(manifest)
     invalid = M.validate_manifest(manifest).filter("not valid").select("line_no", F.col("ds_id").alias("dataset_id"), F.col("error").alias("reason"))
     runs.write.parquet(f"{folder}/planned_runs")
     invalid.unionByName(bad_presets).write.parquet(f"{folder}/rejected_entries")
-    arguments, rejected = pipeline_arguments(table(spark, base, "manifest_documents"))
-    arguments.write.parquet(f"{folder}/pipeline_arguments")
-    rejected.write.parquet(f"{folder}/rejected_documents")
+    documents = table(spark, base, "manifest_documents")
+    for name, rejected_name, plan in (
+        ("pipeline_arguments", "rejected_documents", pipeline_arguments),
+        ("run_fingerprints", "rejected_fingerprints", run_fingerprints),
+        ("run_settings", "rejected_settings", effective_settings),
+    ):
+        planned, rejected = plan(documents)
+        planned.write.parquet(f"{folder}/{name}")
+        rejected.write.parquet(f"{folder}/{rejected_name}")
 
 
 def write_evaluation_set(sets: tuple[DataFrame, DataFrame], folder: str) -> None:
