@@ -250,88 +250,3 @@ def model_artifact_links(lines: DataFrame, objects: DataFrame) -> DataFrame:
     return models.join(sizes, ["run_id", "model"], "left").join(notebooks, ["run_id", "model"], "left").select(
         "run_id", "model", "predictor_bytes", "notebook_key"
     )
-
-
-# Document-indexing report written by an indexing run: document totals, the
-# per-document outcome list and the settings the run used.
-INDEXING_REPORT_SCHEMA = (
-    "total_documents BIGINT, completed BIGINT, failed BIGINT, total_chunks BIGINT, "
-    "documents ARRAY<STRUCT<status: STRING>>, "
-    "settings STRUCT<vector_store_binding: STRUCT<vector_store_id: STRING, provider_id: STRING>, "
-    "chunking: STRUCT<method: STRING, chunk_size: BIGINT, chunk_overlap: BIGINT>, "
-    "embedding: STRUCT<model_id: STRING>>"
-)
-
-
-def indexing_report_checks(
-    objects: DataFrame,
-    provider_id: str | None = None,
-    embedding_model_id: str | None = None,
-    chunk_size: int | None = None,
-    chunk_overlap: int | None = None,
-) -> DataFrame:
-    """One row per indexing report object (key containing 'indexing_report',
-    any case): its totals and settings, and checks — documents were found,
-    the 'failed' field is present and zero, chunks were produced, a vector
-    store was bound, and the provider / embedding model / chunking settings
-    equal the expected ones (a check whose expectation is None is not made
-    and reads NULL). ``passed`` is true when every made check holds; an
-    unreadable body fails."""
-    reports = objects.filter(F.lower("object_key").contains("indexing_report"))
-    body = strip("body")
-    parsed = F.when(F.try_parse_json(body).isNotNull() & body.startswith("{"), F.from_json(body, INDEXING_REPORT_SCHEMA))
-    segments = F.filter(F.split("object_key", "/"), lambda s: s.rlike(RUN_ID_SEGMENT))
-    r = reports.select(
-        "object_key",
-        F.try_element_at(segments, F.lit(1)).alias("run_id"),
-        parsed.alias("r"),
-    )
-    vsb = F.col("r.settings.vector_store_binding")
-    chunking = F.col("r.settings.chunking")
-
-    def expect(actual: Column, expected) -> Column:
-        return F.lit(None).cast("boolean") if expected is None else F.coalesce(actual == F.lit(expected), F.lit(False))
-
-    checks = {
-        "has_documents": F.coalesce(F.col("r.total_documents") > 0, F.lit(False)),
-        "failed_present": F.col("r.failed").isNotNull(),
-        "no_failures": F.coalesce(F.col("r.failed") == 0, F.lit(False)),
-        "has_chunks": F.coalesce(F.col("r.total_chunks") > 0, F.lit(False)),
-        "has_vector_store": F.coalesce(strip(vsb["vector_store_id"]) != "", F.lit(False)),
-        "provider_matches": expect(vsb["provider_id"], provider_id),
-        "embedding_matches": expect(F.col("r.settings.embedding.model_id"), embedding_model_id),
-        "chunk_size_matches": expect(chunking["chunk_size"], chunk_size),
-        "chunk_overlap_matches": expect(chunking["chunk_overlap"], chunk_overlap),
-    }
-    passed = F.col("r").isNotNull()
-    for c in checks.values():
-        passed = passed & F.coalesce(c, F.lit(True))
-    failed_docs = F.size(F.filter(F.coalesce(F.col("r.documents"), F.array()), lambda d: F.lower(d["status"]) == "failed"))
-    return r.select(
-        "object_key", "run_id",
-        F.col("r").isNotNull().alias("readable"),
-        F.col("r.total_documents").alias("total_documents"),
-        F.col("r.completed").alias("completed"),
-        F.col("r.failed").alias("failed"),
-        F.col("r.total_chunks").alias("total_chunks"),
-        failed_docs.cast("int").alias("n_failed_documents"),
-        vsb["vector_store_id"].alias("vector_store_id"),
-        vsb["provider_id"].alias("provider_id"),
-        F.col("r.settings.embedding.model_id").alias("embedding_model_id"),
-        chunking["chunk_size"].alias("chunk_size"),
-        chunking["chunk_overlap"].alias("chunk_overlap"),
-        *[c.alias(n) for n, c in checks.items()],
-        passed.alias("passed"),
-    )
-
-
-def indexing_report_totals(checks: DataFrame) -> DataFrame:
-    """Per run: reports, documents, completed, failed, chunks and reports passed."""
-    return checks.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_reports"),
-        F.sum("total_documents").alias("total_documents"),
-        F.sum("completed").alias("completed"),
-        F.sum("failed").alias("failed"),
-        F.sum("total_chunks").alias("total_chunks"),
-        F.count_if("passed").alias("n_passed"),
-    )

@@ -240,7 +240,8 @@ def context_doc_id(context: Column) -> Column:
 
 def extractive_qa_eval_set(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(eval set, knowledge base): questions of nested Q&A articles; documents
-    are the distinct paragraph contexts, id = md5 prefix of the context."""
+    are the distinct contexts of all paragraphs, with or without questions; id =
+    md5 prefix of the context."""
     flat = qa_flatten(articles)
     first = flat.groupBy("qa_id").agg(
         F.min_by(F.struct("question_raw", "answer_texts", "context"), F.struct("article_id", "p_pos", "q_pos")).alias("f")
@@ -251,7 +252,8 @@ def extractive_qa_eval_set(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
         "qa_id", q.alias("question"), answers.alias("correct_answers"),
         F.array(context_doc_id(F.col("f.context"))).alias("correct_answer_document_ids"),
     ).filter((F.col("question") != "") & (F.size("correct_answers") > 0))
-    kb = flat.select(context_doc_id(F.col("context")).alias("doc_id"), "context").dropDuplicates(["doc_id"])
+    contexts = articles.select(F.explode("paragraphs.context").alias("context")).filter("context is not null")
+    kb = contexts.select(context_doc_id(F.col("context")).alias("doc_id"), "context").dropDuplicates(["doc_id"])
     return ev, kb
 
 

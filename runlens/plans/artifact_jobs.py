@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import artifacts as A
+from runlens.operators import indexing_reports as R
 from runlens.plans.common import table
 from runlens.plans.ledger_jobs import strip_sql
 
@@ -52,8 +53,8 @@ def model_artifact_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def indexing_report_checks(spark: SparkSession, base: str) -> DataFrame:
-    """Totals and checks of every stored document-indexing report."""
-    return A.indexing_report_checks(table(spark, base, "stored_objects"))
+    """Every indexing run's report, checked against the settings that the run asked for."""
+    return R.indexing_report_checks(table(spark, base, "indexing_runs"), table(spark, base, "stored_objects"))
 
 
 # DuckDB statement of the key classification (tables registered as views).

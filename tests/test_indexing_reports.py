@@ -1,56 +1,51 @@
-"""Indexing report checks on a small listing built here (made-up reports,
-including a truncated body, a JSON array and a report without 'failed')."""
+"""Indexing report checks on made-up runs and reports, with outcomes written by hand."""
 
-import datetime as dt
 import json
 
-from runlens.operators.artifacts import indexing_report_checks, indexing_report_totals
+from runlens.operators.indexing_reports import indexing_report_checks
 
-RUN_A = "0a1b2c3d-0000-4000-8000-00000000000a"
-RUN_B = "0a1b2c3d-0000-4000-8000-00000000000b"
+CHECKS = ("documents_ok", "failed_ok", "chunks_ok", "store_ok", "provider_ok", "model_ok", "chunk_size_ok", "chunk_overlap_ok")
 
 
-def _report(total, completed, failed, chunks, store="vs-1", provider="milvus", model="emb-small", size=512, overlap=64):
-    body = {
-        "total_documents": total, "completed": completed, "total_chunks": chunks,
-        "documents": [{"status": "failed"}] * (failed or 0) + [{"status": "completed"}] * completed,
-        "settings": {
-            "vector_store_binding": {"vector_store_id": store, "provider_id": provider},
-            "chunking": {"method": "recursive", "chunk_size": size, "chunk_overlap": overlap},
-            "embedding": {"model_id": model},
-        },
+def report(totals=(4, 4, 0, 30), store="vs-1", provider="milvus", model="small", size=512, overlap=64):
+    settings = {
+        "vector_store_binding": {"vector_store_id": store, "provider_id": provider},
+        "chunking": {"chunk_size": size, "chunk_overlap": overlap}, "embedding": {"model_id": model},
     }
-    if failed is not None:
-        body["failed"] = failed
-    return json.dumps(body)
-
-
-def test_indexing_report_checks(spark):
-    t = dt.datetime(2026, 5, 1)
-    rows = [
-        (f"documents-indexing-pipeline/{RUN_A}/indexing/e1/indexing_report.json", 10, t, _report(4, 4, 0, 30)),
-        (f"documents-indexing-pipeline/{RUN_A}/indexing/e2/Indexing_Report.json", 10, t, _report(3, 2, 1, 9)),
-        (f"documents-indexing-pipeline/{RUN_B}/indexing/e1/indexing_report.json", 10, t, _report(2, 2, None, 0, store=" ")),
-        (f"documents-indexing-pipeline/{RUN_B}/indexing/e3/indexing_report.json", 10, t, '{"total_documents": 3, "fail'),
-        (f"documents-indexing-pipeline/{RUN_B}/indexing/e4/indexing_report.json", 10, t, "[1, 2]"),
-        (f"documents-indexing-pipeline/{RUN_B}/indexing/e1/chunks.json", 10, t, "{}"),
-    ]
-    objects = spark.createDataFrame(rows, "object_key string, size_bytes bigint, modified_at timestamp, body string")
-    out = {r.object_key.split("/")[-2]: r for r in indexing_report_checks(objects).collect() if r.run_id == RUN_A}
-    assert out["e1"].passed and out["e1"].no_failures and out["e1"].provider_matches is None
-    assert not out["e2"].passed and out["e2"].n_failed_documents == 1
-
-    checked = indexing_report_checks(objects, provider_id="milvus", embedding_model_id="emb-large", chunk_size=512)
-    by_key = {r.object_key: r for r in checked.collect()}
-    assert len(by_key) == 5, "only report objects are checked"
-    first = by_key[rows[0][0]]
-    assert first.provider_matches and first.chunk_size_matches and not first.embedding_matches
-    assert first.chunk_overlap_matches is None and not first.passed
-    no_failed = by_key[rows[2][0]]
-    assert not no_failed.failed_present and not no_failed.has_chunks and not no_failed.has_vector_store
-    for bad in (rows[3][0], rows[4][0]):
-        assert not by_key[bad].readable and not by_key[bad].passed and by_key[bad].total_documents is None
-
-    totals = {r.run_id: r for r in indexing_report_totals(indexing_report_checks(objects)).collect()}
-    assert (totals[RUN_A].n_reports, totals[RUN_A].total_documents, totals[RUN_A].failed, totals[RUN_A].n_passed) == (2, 7, 1, 1)
-    assert totals[RUN_B].n_reports == 3 and totals[RUN_B].n_passed == 0
+    names = ("total_documents", "completed", "failed", "total_chunks")
+    return json.dumps({k: v for k, v in zip(names, totals) if v is not None} | {"settings": settings})
+
+
+# run: (chunk settings asked for, its reports, totals, failed checks, checks not made)
+RUNS = {
+    "right": ((512, 64), {"e/indexing_report.json": report()}, (4, 4, 0, 30), [], []),
+    "not asked": ((None, None), {"e/Indexing_Report.json": report(size=9)}, (4, 4, 0, 30), [], ["chunk_size_ok", "chunk_overlap_ok"]),
+    "other settings": ((512, 64), {"e/indexing_report": report(provider="Milvus", model=7, size="512", overlap=65)}, (4, 4, 0, 30), list(CHECKS[4:]), []),
+    "nothing done": ((512, 64), {"e/indexing_report": report((0, 0, 2, 0), store="")}, (0, 0, 2, 0), list(CHECKS[:4]), []),
+    "odd totals": ((512, 64), {"e/indexing_report": report((True, "4", None, 1.5))}, (None,) * 4, list(CHECKS[:3]), []),
+    "least key": ((512, 64), {"b/indexing_report": "{}", "a/indexing_report": report()}, (4, 4, 0, 30), [], []),
+    "truncated": ((512, None), {"e/indexing_report": report()[:-9]}, (None,) * 4, list(CHECKS[:7]), ["chunk_overlap_ok"]),
+    "list": ((512, 64), {"e/indexing_report": "[1]"}, (None,) * 4, list(CHECKS), []),
+    "no body": ((512, 64), {"e/indexing_report": None}, (None,) * 4, list(CHECKS), []),
+    "no report": ((512, 64), {"e/chunks.json": report()}, (None,) * 4, list(CHECKS), []),
+}
+
+
+def test_every_run_is_checked(spark):
+    runs = [(name, "milvus", "small", *asked) for name, (asked, *_) in RUNS.items()]
+    objects = [(f"documents-indexing-pipeline/{name}/indexing/{key}", body) for name, (_, own, *_) in RUNS.items() for key, body in own.items()]
+    objects.append(("other-pipeline/no report/e/indexing_report.json", report()))
+    found = indexing_report_checks(
+        spark.createDataFrame(runs, "run_id string, vector_io_provider_id string, embedding_model_id string, chunk_size int, chunk_overlap int"),
+        spark.createDataFrame(objects, "object_key string, body string"),
+    ).collect()
+    assert len(found) == len(RUNS)
+    for row in found:
+        _, reports, totals, failed, not_made = RUNS[row.run_id]
+        assert (row.total_documents, row.completed, row.failed, row.total_chunks) == totals, row.run_id
+        assert [x for x in CHECKS if row[x] is False] == failed, row.run_id
+        assert [x for x in CHECKS if row[x] is None] == not_made, row.run_id
+        assert row.passed == (not failed), row.run_id
+        assert row.readable == (row.run_id not in ("truncated", "list", "no body", "no report")), row.run_id
+        assert (row.object_key is None) == (row.run_id == "no report")
+    assert next(r.object_key for r in found if r.run_id == "least key").endswith("/a/indexing_report")
