@@ -15,7 +15,7 @@ from runlens.operators import rolling as R
 from runlens.plans.common import ledger, table
 from runlens.session import scratch_path
 from runlens.sources.tables import stream_path
-from runlens.streaming import rolling_ledger, run_monitor
+from runlens.streaming import live_monitor, rolling_ledger, run_monitor
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -45,3 +45,15 @@ def run_monitor_stream(spark: SparkSession, base: str) -> DataFrame:
     q = run_monitor.start(spark, stream_path(base, "run_events"), schema, f"{folder}/table", f"{folder}/checkpoint")
     q.awaitTermination()
     return run_monitor.read(spark, f"{folder}/table")
+
+
+def reported_run_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Outcomes and timeouts that a live monitor has reported by the end of the event feed.
+
+    Runs whose outcome could still change by then aren't reported yet.
+    """
+    folder = _run_folder(spark, "live-monitor")
+    schema = table(spark, base, "run_events").schema
+    q = live_monitor.start(spark, stream_path(base, "run_events"), schema, f"{folder}/table", f"{folder}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{folder}/table")
