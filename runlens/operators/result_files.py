@@ -7,27 +7,21 @@ a file that lands later changes no row of the others.
 
 from __future__ import annotations
 
-import re
+import csv
+import io
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A quoted cell may hold anything, its quotes doubled; each cell ends at a comma, a line end or the text's end.
-_CELL = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"|([^,\n]*?))(,|\r?\n|\Z)')
+# Cells may be as long as a file.
+csv.field_size_limit(2**31 - 1)
 
 
 def csv_records(text: str) -> Iterator[list[str]]:
-    """The records of a CSV text, blank lines left out."""
-    record: list[str] = []
-    for cell in _CELL.finditer(text):
-        quoted, plain, end = cell.groups()
-        record.append(plain if quoted is None else quoted.replace('""', '"'))
-        if end != ",":
-            if len(record) > 1 or record[0] or quoted is not None:
-                yield record
-            record = []
+    """The records of a CSV text without its byte-order mark, blank lines left out."""
+    return filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
 
 
 def distinct_names(names: Iterable[str], fold: Callable[[str], str] = str) -> list[str]:
@@ -44,6 +38,21 @@ def distinct_names(names: Iterable[str], fold: Callable[[str], str] = str) -> li
     return out
 
 
+def csv_files(objects: DataFrame) -> DataFrame:
+    return objects.filter(F.col("object_key").endswith(".csv") & F.col("body").isNotNull()).select("object_key", "body")
+
+
+def result_headers(objects: DataFrame) -> DataFrame:
+    """object_key and column names, in order, of each '.csv' object with a body."""
+
+    def parse(batches):
+        for batch in batches:
+            names = [distinct_names(next(csv_records(body), [])) for body in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.list_(pa.string()))], ["object_key", "names"])
+
+    return csv_files(objects).mapInArrow(parse, "object_key string, names array<string>")
+
+
 def result_records(objects: DataFrame) -> DataFrame:
     """object_key, record_no (from 1) and cells of each record in the '.csv' objects.
 
@@ -55,7 +64,7 @@ def result_records(objects: DataFrame) -> DataFrame:
     def parse(batches):
         for batch in batches:
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                records = csv_records(body.removeprefix("\ufeff"))
+                records = csv_records(body)
                 names = distinct_names(next(records, []))
                 rows = [[(k, v) for k, v in zip(names, x) if v] if len(x) <= len(names) else None for x in records]
                 yield pa.RecordBatch.from_arrays(
@@ -63,8 +72,7 @@ def result_records(objects: DataFrame) -> DataFrame:
                     ["object_key", "record_no", "cells"],
                 )
 
-    files = objects.filter(F.col("object_key").endswith(".csv") & F.col("body").isNotNull())
-    return files.select("object_key", "body").mapInArrow(parse, "object_key string, record_no bigint, cells map<string,string>")
+    return csv_files(objects).mapInArrow(parse, "object_key string, record_no bigint, cells map<string,string>")
 
 
 # Columns of a batch's result file. Every cell is text: one that looks numeric in

@@ -157,6 +157,29 @@ def budgeted_sample(rows: DataFrame, budget_bytes: int = 100 * 1024 * 1024, seed
     ).select("row_id", "dataset_id").unionByName(within)
 
 
+def leading_rows(rows: DataFrame, budget_bytes: int = 100 * 1024 * 1024, chunk: int = 10_000) -> DataFrame:
+    """Each dataset's first rows by row_id, up to ``budget_bytes``, with their position from 1.
+
+    Rows are taken in chunks as long as these fit together. The first chunk that
+    doesn't fit gives as many of its rows as its mean row size allows, and nothing
+    after it is taken.
+    """
+    types = [(f.name, f.dataType.simpleString()) for f in rows.schema.fields]
+    sized = rows.select("dataset_id", "row_id", row_bytes(types).alias("size"))
+    ranked = exact_rank(sized, ["dataset_id"], [F.col("row_id"), F.col("size")], F.floor(F.col("row_id") / chunk))
+    ranked = ranked.select("dataset_id", "row_id", "size", F.col("_rank").alias("position"))
+    chunks = ranked.groupBy("dataset_id", F.floor((F.col("position") - 1) / chunk).alias("chunk")).agg(
+        F.count("*").alias("n"), F.sum("size").cast("long").alias("size")
+    )
+    # A row per chunk, so far fewer than rows.
+    before = F.sum("size").over(Window.partitionBy("dataset_id").orderBy("chunk")) - F.col("size")
+    cut = chunks.withColumn("free", F.lit(budget_bytes) - before).filter("free < size")
+    cut = cut.groupBy("dataset_id").agg(F.min_by(F.struct("chunk", "n", "size", "free"), "chunk").alias("c"))
+    last = cut.select(F.col("dataset_id").alias("cut_dataset"), F.expr(f"c.chunk * {chunk} + c.free * c.n div c.size").alias("last"))
+    kept = ranked.join(last, F.col("dataset_id").eqNullSafe(F.col("cut_dataset")), "left")
+    return kept.filter(F.col("last").isNull() | (F.col("position") <= F.col("last"))).select("row_id", "dataset_id", "position")
+
+
 def fixed_size_sample(rows: DataFrame, n: int = 500, stratify: bool | None = None, seed: int = 42) -> DataFrame:
     """min(n, rows) rows per dataset; stratified quotas by largest remainder
     (the default for classification). n below the class count is an error."""
