@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from runlens.llm.components import components
 from runlens.llm.frames import saved
+from runlens.llm.members import possible_members
 
 BYTES = 8
 
@@ -180,9 +181,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, most_bits: int
 
     component_id is the smallest doc_id reachable over fingerprints at most
     ``most_bits`` (up to 4) apart. Equal fingerprints are one node, so copies
-    cost no links. Documents without words share fingerprint 0. Rows of one
-    doc_id count as one document; null ids get the component of their
-    fingerprint, null if no other document has it.
+    cost no links. Documents without words share fingerprint 0. Each row is
+    judged by its own text, also where several have one doc_id; null ids get the
+    component of their fingerprint, null if no other document has it.
     """
     check_bits(most_bits)
     marked = saved(fingerprints(docs, words_per_shingle), "fingerprints")
@@ -200,12 +201,19 @@ def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, most_bi
     Groups are of fingerprints, so different texts under one doc_id are judged each by itself.
     """
     check_bits(most_bits)
-    rows = docs.filter("doc_id is not null").withColumn("_text_hash", F.xxhash64("text"))
-    marked = saved(fingerprints(rows, words_per_shingle, "_text_hash"), "fingerprints")
-    least = F.min("doc_id").alias("doc_id"), F.min_by("_text_hash", "doc_id").alias("_text_hash")
+    hashed = next(x for x in ("text_hash", *(f"text_hash{i}" for i in range(len(docs.columns)))) if x not in docs.columns)
+    rows = docs.filter("doc_id is not null").withColumn(hashed, F.xxhash64("text"))
+    marked = saved(fingerprints(rows, words_per_shingle, hashed), "fingerprints")
+    least = F.min("doc_id").alias("doc_id"), F.min_by(hashed, "doc_id").alias(hashed)
     prints = saved(marked.groupBy("print").agg(*least), "distinct-fingerprints")
     found = components(links(prints.select("print", F.col("print").alias("document")), most_bits))
     groups = prints.join(found, prints["print"] == found["node"], "left").groupBy(F.coalesce("component", "print").alias("group"))
-    kept = saved(groups.agg(*least).select("doc_id", "_text_hash"), "kept-documents")
-    key = ["doc_id", "_text_hash"]
-    return rows.join(kept, key, "left_semi").dropDuplicates(key).select(*docs.columns).unionByName(docs.filter("doc_id is null"))
+    key = ["doc_id", hashed]
+    kept = saved(groups.agg(*least).select(*key), "kept-documents")
+
+    # Only rows that may have to go are sent to the join: those not kept, and repeats of a kept one.
+    repeated = marked.groupBy(*key).count().filter("count > 1").select(*key)
+    doubtful = saved(marked.select(*key).join(kept, key, "left_anti").unionByName(repeated), "doubtful-documents")
+    may_go = possible_members(doubtful)(F.col("doc_id").cast("long"), F.col(hashed))
+    checked = rows.filter(may_go).join(kept.hint("merge"), key, "left_semi").dropDuplicates(key)
+    return rows.filter(~may_go).unionByName(checked).select(*docs.columns).unionByName(docs.filter("doc_id is null"))

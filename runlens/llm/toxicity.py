@@ -4,7 +4,7 @@ Toxic expressions are rare, inflected and misspelt, so the models read
 characters: one is fitted on toxic texts, one on ordinary ones, both with
 Kneser-Ney discounts and both falling back on counts that they share. Where an
 expression is too rare to tell the classes apart, the shared counts speak for
-both and it weighs nothing.
+both, and only how readily each class falls back after the same beginning counts.
 
 A text's score rests on three numbers: the log-likelihood ratio per word over
 the whole text, and those of its two most telling words, so a long text can't
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.frames import saved
+from runlens.llm.members import possible_members
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -62,20 +63,36 @@ class Evidence:
     keys: np.ndarray
     ratios: np.ndarray
 
-    def of(self, words: list[str]) -> list[float]:
-        """Each word's sum over its grams; unknown grams weigh nothing."""
-        if not len(self.keys) or not words:
-            return [0.0] * len(words)
-        keys, starts = gram_keys([f"^{x}$" for x in words])
+    def at(self, keys: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.add.reduceat(np.where(self.keys[at] == keys, self.ratios[at], 0.0), starts).tolist()
+        return np.where(self.keys[at] == keys, self.ratios[at], np.nan)
 
+    def of(self, words: list[str]) -> list[float]:
+        """Each word's sum over its grams.
 
+        An unknown gram weighs what its beginning does; after an unknown beginning
+        both classes rest on the shared counts alone, and it weighs nothing.
+        """
+        if not len(self.keys) or not words:
+            return [0.0] * len(words)
+        marked = [f"^{x}$" for x in words]
+        keys, starts = gram_keys(marked)
+        ratios = self.at(keys)
+        unknown = np.flatnonzero(np.isnan(ratios))
+        last = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")[unknown].astype("u8") * MIX[0]
+        ratios[unknown] = np.nan_to_num(self.at(keys[unknown] - last))
+        ratios[starts] = 0.0  # every word begins alike
+        return np.add.reduceat(ratios, starts).tolist()
+
+
+# Stands for any character that doesn't follow a gram's beginning; its code is 0, so it adds nothing to a key.
+UNSEEN = "\0"
 NO_EVIDENCE = Evidence(np.zeros(0, "u8"), np.zeros(0, "f4"))
 
 
 def likelihood_ratios(counts: DataFrame) -> DataFrame:
-    """gram, ratio: the log-likelihood ratio of each gram's last character after the others.
+    """gram, ratio: the log-likelihood ratio of each gram's last character after the others,
+    and of each beginning with UNSEEN, for the characters that never follow it.
 
     ``counts`` has a row for each gram: gram, ordinary, toxic. Everything is
     worked out in tables, from single characters up to whole grams; a window
@@ -100,14 +117,17 @@ def likelihood_ratios(counts: DataFrame) -> DataFrame:
         level = level.withColumn("shared", (left("n") + DISCOUNT * F.col("n_kinds") * F.col("below")) / F.col("n_total"))
         likelihood = lambda x: (left(x) + (DISCOUNT * F.col(f"{x}_kinds") + SHARED_WEIGHT) * F.col("shared")) / (F.col(f"{x}_total") + SHARED_WEIGHT)
         ratio = F.when(F.col("ordinary") + F.col("toxic") > 0, F.log(likelihood("toxic") / likelihood("ordinary")))
-        level = saved(level.select("gram", "shared", ratio.alias("ratio")), "gram-likelihoods")
+        back = lambda x: (DISCOUNT * F.col(f"{x}_kinds") + SHARED_WEIGHT) / (F.col(f"{x}_total") + SHARED_WEIGHT)
+        level = saved(level.select("gram", "shared", ratio.alias("ratio"), F.log(back("toxic") / back("ordinary")).alias("back")), "gram-likelihoods")
         shorter = level.select(F.col("gram").alias("rest"), F.col("shared").alias("below"))
-        found.append(level.filter("ratio is not null").select("gram", "ratio"))
+        counted = level.filter("ratio is not null")
+        beginnings = counted.groupBy(F.concat(F.left("gram", F.lit(n - 1)), F.lit(UNSEEN)).alias("gram")).agg(F.first("back").alias("ratio"))
+        found += [counted.select("gram", "ratio"), beginnings]
     return reduce(DataFrame.unionByName, found)
 
 
 def gather_evidence(ratios: DataFrame) -> Evidence:
-    """The ratios that tell the classes apart, as keys and numbers only."""
+    """All ratios, as keys and numbers only."""
 
     def pack(batches):
         for batch in batches:
@@ -117,7 +137,7 @@ def gather_evidence(ratios: DataFrame) -> Evidence:
                 last = np.r_[starts[1:], len(keys)] - 1
                 yield pa.RecordBatch.from_arrays([pa.array(keys[last].view("i8")), batch.column(1).cast(pa.float32())], ["key", "ratio"])
 
-    table = ratios.filter("abs(ratio) > 0.01").mapInArrow(pack, "key long, ratio float").toArrow()
+    table = ratios.mapInArrow(pack, "key long, ratio float").toArrow()
     keys, numbers = table["key"].to_numpy().view("u8"), table["ratio"].to_numpy()
     order = np.argsort(keys)
     return Evidence(keys[order], numbers[order])
@@ -216,12 +236,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Toxici
 
     The models count every labelled text but those that the logistic function is
     fitted on, at most about ``most`` of each class. The driver gets these
-    texts' numbers and 12 bytes for each gram that tells the classes apart.
+    texts' numbers and 12 bytes for each gram. If a document has several labels,
+    it counts for each; repeated rows count as often as they occur.
     Without labelled texts of both classes every text scores alike and low.
     """
     known = saved(known_labels(labels, most), "known-labels")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text is not null")
-    counts = saved(gram_counts(texts.join(known.filter("not checks"), "doc_id")), "gram-counts")
+    counted = known.filter("not checks")
+    # Only texts that may be labelled are sent to the join, which is the same at every size.
+    labelled = texts.filter(possible_members(counted.select("doc_id"))("doc_id")).join(counted.hint("merge"), "doc_id")
+    counts = saved(gram_counts(labelled), "gram-counts")
     if not all(counts.agg(F.sum("ordinary"), F.sum("toxic")).first()):
         return ToxicityModel(NO_EVIDENCE, EXPECTED)
     evidence = gather_evidence(likelihood_ratios(counts))

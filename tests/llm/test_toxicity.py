@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter
-from math import log
+from math import exp, log
 
+import numpy as np
 import pytest
 
-from runlens.llm.toxicity import fit_toxicity, gather_evidence, gram_counts, grams, likelihood_ratios, score_toxicity, without_toxic
+from runlens.llm.toxicity import (
+    UNSEEN, ToxicityModel, fit_toxicity, gather_evidence, gram_counts, grams, likelihood_ratios, score_toxicity, without_toxic
+)
 from tests.llm.rows import WORDS, documents
 
 RUDE = ["blorkface", "blorkhead", "grunkwit"]  # made-up insults with shared stems
@@ -50,8 +53,8 @@ def test_without_labels_all_texts_score_alike(spark):
     assert score_toxicity(docs.filter("false"), model).count() == 0
 
 
-def slow_ratios(toxic: Counter, ordinary: Counter) -> dict[str, float]:
-    """The smoothed models written out gram by gram."""
+def slow_ratio(toxic: Counter, ordinary: Counter):
+    """The smoothed models written out: a function that gives any gram's log-likelihood ratio."""
     both = toxic + ordinary
     levels = {5: {g: n for g, n in both.items() if len(g) == 5}}
     for size in (4, 3, 2, 1):
@@ -63,31 +66,42 @@ def slow_ratios(toxic: Counter, ordinary: Counter) -> dict[str, float]:
     def shared(gram):
         if not gram:
             return 1 / len(levels[1])
-        level = levels[len(gram)]
-        after = following(level, gram)
-        return (level[gram] - 0.75 + 0.75 * len(after) * shared(gram[1:])) / sum(after)
+        after = following(levels[len(gram)], gram)
+        if not after:
+            return shared(gram[1:])
+        return (max(levels[len(gram)].get(gram, 0) - 0.75, 0) + 0.75 * len(after) * shared(gram[1:])) / sum(after)
 
     def likelihood(counts, gram):
         after = following(counts, gram)
         return (max(counts[gram] - 0.75, 0) + (0.75 * len(after) + 5) * shared(gram)) / (sum(after) + 5)
 
-    return {g: log(likelihood(toxic, g) / likelihood(ordinary, g)) for g in both}
+    return lambda gram: log(likelihood(toxic, gram) / likelihood(ordinary, gram))
 
 
-def test_ratios(spark):
+def test_ratios_of_grams_words_and_texts(spark):
     texts = [(1, "blorkface 你好吗 river"), (1, "blorks, BLORKS river"), (0, "river rivers stone"), (0, "a stone's ñu 你好"), (0, "")]
     counts = (Counter(), Counter())
     for toxic, text in texts:
         for word in set(text.lower().replace(",", "").replace("'", " ").split()):
             counts[toxic].update(grams(word))
-    expected = slow_ratios(counts[1], counts[0])
+    expected = slow_ratio(counts[1], counts[0])
     for known in (1, 200_000):
         ratios = likelihood_ratios(gram_counts(spark.createDataFrame(texts, "toxic int, text string"), known))
-        assert {r.gram: r.ratio for r in ratios.collect()} == pytest.approx(expected)
+        found = {r.gram: r.ratio for r in ratios.collect() if UNSEEN not in r.gram}
+        assert found == pytest.approx({g: expected(g) for g in counts[0] | counts[1]})
     evidence = gather_evidence(ratios)
-    words = ["blorkface", "rivers", "你好吗", "unseen", "a"]
-    clear = {g: x for g, x in expected.items() if abs(x) > 0.01}
-    assert evidence.of(words) == pytest.approx([sum(clear.get(g, 0) for g in grams(x)) for x in words], abs=1e-5)
+    word = lambda x: sum(map(expected, grams(x)))
+    words = ["blorkface", "rivers", "你好吗", "unseen", "a", "blorkz", "stork", "rivet"]
+    assert evidence.of(words) == pytest.approx([word(x) for x in words], abs=1e-5)
+    assert abs(word("blorkz")) > 0.01 and "lorkz" not in counts[0] | counts[1]
+
+    weights = np.array([2.0, 1.0, 0.5, -3.0])
+    text = "A rivet, a blorkz: stork? Blorkz 7"
+    known = sorted(map(word, {"a", "rivet", "blorkz", "stork"}))
+    mean = sum(map(word, ["a", "rivet", "a", "blorkz", "stork", "blorkz"])) / 6
+    numbers = [mean, max(known[-1], 0), max(known[-2], 0), 1]
+    score = score_toxicity(documents(spark, [text]), ToxicityModel(evidence, weights)).first().score
+    assert score == pytest.approx(1 / (1 + exp(-(weights @ numbers))), abs=1e-6)
 
 
 def test_rare_expressions_count_however_many_texts_are_labelled(spark):
