@@ -6,9 +6,9 @@ Kneser-Ney discounts and both falling back on counts that they share. Where an
 expression is too rare to tell the classes apart, the shared counts speak for
 both, and only how readily each class falls back after the same beginning counts.
 
-A text's score rests on three numbers: the log-likelihood ratio per word over
-the whole text, and those of its two most telling words, so a long text can't
-bury an insult. A logistic function, fitted on labelled texts that the models
+A text's score rests on four numbers: the log-likelihood ratio per word over
+the whole text, those of its two most telling words, so a long text can't bury
+an insult, and how many words these two were chosen from. A logistic function, fitted on labelled texts that the models
 haven't counted, turns them into a probability.
 """
 
@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -149,11 +150,11 @@ class WordScores:
     def __init__(self, evidence: Evidence, known: int = 200_000):
         self.evidence, self.words, self.known = evidence, {}, known
 
-    def __call__(self, text: str) -> tuple[float, float, float]:
-        """The ratio per word, the highest and the second highest of different words."""
+    def __call__(self, text: str) -> tuple[float, ...]:
+        """The ratio per word, the highest and the second highest of different words, and the logarithm of their number."""
         words = WORDS.findall(text.lower())
         if not words:
-            return 0.0, 0.0, 0.0
+            return 0.0, 0.0, 0.0, 0.0
         if len(self.words) > self.known:
             self.words.clear()
         distinct = set(words)
@@ -161,11 +162,12 @@ class WordScores:
             self.words.update(zip(new, self.evidence.of(new)))
         score = self.words.__getitem__
         best = sorted(map(score, distinct))[-2:]
-        return sum(map(score, words)) / len(words), max(best[-1], 0.0), max(best[0], 0.0) if len(best) > 1 else 0.0
+        return sum(map(score, words)) / len(words), max(best[-1], 0.0), max(best[0], 0.0) if len(best) > 1 else 0.0, log(len(distinct))
 
 
 # Weights that few labelled texts are held to: a word's evidence as it is, against long odds.
-EXPECTED = np.array([0.0, 1.0, 0.5, -6.0])
+EXPECTED = np.array([0.0, 1.0, 0.5, 0.0, -6.0])
+NUMBERS = ("mean", "best", "second", "words")
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -251,7 +253,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Toxici
     evidence = gather_evidence(likelihood_ratios(counts))
     sample = texts.join(F.broadcast(known.filter("checks")), "doc_id")
     measured = measure(sample.select(F.col("toxic").cast("long").alias("doc_id"), "text"), evidence).toArrow()
-    features = np.stack([measured[x].to_numpy() for x in ("mean", "best", "second")], axis=1)
+    features = np.stack([measured[x].to_numpy() for x in NUMBERS], axis=1)
     toxic = measured["doc_id"].to_numpy()
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(evidence, EXPECTED)
@@ -259,23 +261,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Toxici
 
 
 def measure(docs: DataFrame, evidence: Evidence) -> DataFrame:
-    """doc_id and the three numbers of each whole text."""
+    """doc_id and the NUMBERS of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(evidence)
 
     def read(batches):
         scores = WordScores(shared.value)
         for batch in batches:
-            found = np.array([scores(x or "") for x in batch.column(1).to_pylist()], "f8").reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T)], ["doc_id", "mean", "best", "second"])
+            found = np.array([scores(x or "") for x in batch.column(1).to_pylist()], "f8").reshape(-1, len(NUMBERS))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T)], ["doc_id", *NUMBERS])
 
-    schema = "doc_id long, mean double, best double, second double"
+    schema = ", ".join(["doc_id long", *(f"{x} double" for x in NUMBERS)])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, schema)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and a score from 0 to 1 for each row of ``docs``; null and empty texts have no evidence."""
-    mean, best, second, constant = map(float, model.weights)
-    sums = F.col("mean") * mean + F.col("best") * best + F.col("second") * second + constant
+    *weights, constant = model.weights.tolist()
+    sums = sum((F.col(x) * weight for x, weight in zip(NUMBERS, weights)), F.lit(constant))
     return measure(docs, model.evidence).select("doc_id", (1 / (1 + F.exp(-sums))).alias("score"))
 
 
@@ -287,7 +289,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3)
     def keep(batches):
         scores = WordScores(shared.value)
         for batch in batches:
-            found = np.array([scores(x or "") for x in batch.column(at).to_pylist()], "f8").reshape(-1, 3)
+            found = np.array([scores(x or "") for x in batch.column(at).to_pylist()], "f8").reshape(-1, len(NUMBERS))
             sums = np.c_[found, np.ones(len(found))] @ weights
             yield batch.filter(pa.array(1 / (1 + np.exp(-sums)) < threshold))
 

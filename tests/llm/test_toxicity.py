@@ -95,11 +95,11 @@ def test_ratios_of_grams_words_and_texts(spark):
     assert evidence.of(words) == pytest.approx([word(x) for x in words], abs=1e-5)
     assert abs(word("blorkz")) > 0.01 and "lorkz" not in counts[0] | counts[1]
 
-    weights = np.array([2.0, 1.0, 0.5, -3.0])
+    weights = np.array([2.0, 1.0, 0.5, -0.25, -3.0])
     text = "A rivet, a blorkz: stork? Blorkz 7"
     known = sorted(map(word, {"a", "rivet", "blorkz", "stork"}))
     mean = sum(map(word, ["a", "rivet", "a", "blorkz", "stork", "blorkz"])) / 6
-    numbers = [mean, max(known[-1], 0), max(known[-2], 0), 1]
+    numbers = [mean, max(known[-1], 0), max(known[-2], 0), log(4), 1]
     score = score_toxicity(documents(spark, [text]), ToxicityModel(evidence, weights)).first().score
     assert score == pytest.approx(1 / (1 + exp(-(weights @ numbers))), abs=1e-6)
 
