@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.exprs import md5_order, ordered_distinct_stripped, split_paragraphs, strip
+from runlens.sources.document_files import file_name
 
 EVAL_COLUMNS = ["question", "correct_answers", "correct_answer_document_ids"]
 
@@ -121,6 +122,42 @@ def select_questions(
     return out.orderBy(md5_order(seed, "qid"), "qid").limit(n)
 
 
+def distractor_eval_set(
+    questions: DataFrame, judgements: DataFrame, corpus: DataFrame,
+    source: str | None = None, category: str | None = None, distractors: int = 500, seed: int = 42,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(eval set, knowledge base, selected questions): questions over their gold documents among distractors.
+
+    The knowledge base holds the relevant documents of the selected questions and
+    ``distractors`` others with text, chosen by ``seed``; with a ``source`` only from
+    that collection. A question is dropped if it expects documents and none of them
+    has text; one that expects none stays. Documents are named by their files.
+    """
+    ids = select_questions(questions, [category] if category else None, [source] if source else None, include_all=True)
+    selected = questions.join(ids.select("qid"), "qid", "left_semi")
+    expected = parse_judgements(judgements).filter("relevant").join(selected.select("qid"), "qid", "left_semi").select("qid", "doc_id")
+    docs = load_corpus_last_wins(corpus).filter(F.col("passage") != "")
+    gold = docs.join(expected.select("doc_id"), "doc_id", "left_semi")
+    others = docs.join(expected.select("doc_id"), "doc_id", "left_anti")
+    if source:
+        others = others.filter(F.substring_index("source", "/", 1) == source)
+    chosen = others.select("doc_id").orderBy(md5_order(seed, "doc_id"), "doc_id").limit(distractors)
+    knowledge = gold.withColumn("is_gold", F.lit(True)).unionByName(others.join(chosen, "doc_id", "left_semi").withColumn("is_gold", F.lit(False)))
+
+    written = expected.join(gold.select("doc_id", file_name(F.col("doc_id")).alias("file")), "doc_id", "left")
+    files = written.groupBy("qid").agg(F.array_sort(F.collect_set("file")).alias("correct_answer_document_ids"))
+    none = F.array().cast("array<string>")
+    entries = selected.join(files, "qid", "left").filter("correct_answer_document_ids is null or size(correct_answer_document_ids) > 0")
+    return (
+        entries.select(
+            "qid", strip("question").alias("question"), ordered_distinct_stripped(F.coalesce("answers", none)).alias("correct_answers"),
+            F.coalesce("correct_answer_document_ids", none).alias("correct_answer_document_ids"),
+        ),
+        knowledge,
+        selected,
+    )
+
+
 def add_distractors(kb: DataFrame, corpus_docs: DataFrame, k: int = 50, seed: int = 42) -> DataFrame:
     """Gold documents plus min(k, candidates) seeded non-gold documents whose
     collection (source before '/') is that of some gold document."""
