@@ -349,7 +349,8 @@ def slide_and_paper_eval_sets(articles: DataFrame, min_chars: int = 50) -> tuple
 
     * slides: every paragraph is a page of the article's deck (pages
       unpivoted to (deck, page_no, text)); a question's evidence page is
-      the page holding its context;
+      the page holding its context, or every page of the deck if that one
+      has no text;
     * papers: the article's pages joined as one document, cleaned of data
       links, image URLs and base64 runs; documents under ``min_chars`` are
       dropped with their questions.
@@ -361,8 +362,8 @@ def slide_and_paper_eval_sets(articles: DataFrame, min_chars: int = 50) -> tuple
     page_docs = pages.select(
         F.lit("slides").alias("set"),
         F.concat("deck_id", F.lit("/page-"), F.col("page_no").cast("string")).alias("doc_id"),
-        "article_id", "page_text",
-    )
+        "article_id", "page_no", "page_text",
+    ).filter(strip("page_text") != "")
     kept_pages = F.filter(
         F.transform(F.sort_array(F.collect_list(F.struct("page_no", "page_text"))), lambda s: s["page_text"]),
         lambda t: ~_drop_paragraph(t),
@@ -373,7 +374,7 @@ def slide_and_paper_eval_sets(articles: DataFrame, min_chars: int = 50) -> tuple
         "article_id",
         strip(F.regexp_replace(F.array_join("pp", "\n\n"), r"\n{3,}", "\n\n")).alias("page_text"),
     ).filter(F.length("page_text") >= min_chars)
-    docs = page_docs.unionByName(papers)
+    docs = page_docs.drop("page_no").unionByName(papers)
     flat = qa_flatten(articles)
     q = strip("question_raw")
     answers = ordered_distinct_stripped("answer_texts")
@@ -381,9 +382,11 @@ def slide_and_paper_eval_sets(articles: DataFrame, min_chars: int = 50) -> tuple
         "qa_id", "article_id", (F.col("p_pos") + 1).cast("int").alias("page_no"),
         q.alias("question"), answers.alias("correct_answers"),
     ).filter((F.col("question") != "") & (F.size("correct_answers") > 0))
-    slides = base.select(
+    deck = page_docs.groupBy("article_id").agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("page_no", "doc_id")))).alias("pages"))
+    own_page = F.try_element_at("pages", F.col("page_no"))
+    slides = base.join(deck, "article_id").select(
         F.lit("slides").alias("set"), "qa_id", "question", "correct_answers",
-        F.array(F.concat(F.lit("deck-"), F.col("article_id").cast("string"), F.lit("/page-"), F.col("page_no").cast("string"))).alias("correct_answer_document_ids"),
+        F.when(own_page.isNotNull(), F.array(own_page)).otherwise(F.map_values("pages")).alias("correct_answer_document_ids"),
     )
     paper_q = base.join(papers.select("article_id"), "article_id", "left_semi").select(
         F.lit("papers").alias("set"), "qa_id", "question", "correct_answers",

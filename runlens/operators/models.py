@@ -335,14 +335,17 @@ def _preference(model: Column) -> Column:
 class TabularModels:
     """Trained models of every tabular dataset, saved under ``model_dir``.
 
-    ``models`` holds one row per dataset, stage and family (the saved
+    ``data`` holds the split rows with their features, saved once for fitting,
+    choosing and predicting; ``models`` holds one row per dataset, stage and family (the saved
     weights); ``evaluation`` one row per dataset and family with its
     selection and test metric; ``chosen`` the family each dataset uses.
     """
 
     def __init__(self, spark: SparkSession, rows: DataFrame, model_dir: str, seed: int = 42):
-        self.data = prepared_rows(rows, seed)
         base = model_dir.rstrip("/")
+        prepared = prepared_rows(rows, seed)
+        prepared.write.parquet(f"{base}/rows")
+        self.data = spark.read.schema(prepared.schema).parquet(f"{base}/rows")
         fit_models(self.data).write.parquet(f"{base}/models")
         self.models = spark.read.parquet(f"{base}/models")
         metrics(predictions(self.data, self.models)).write.parquet(f"{base}/evaluation")
