@@ -59,14 +59,18 @@ SURE_LEAD = 1.645  # one-sided 95 %
 METRIC = {"classification": "accuracy", "regression": "r2"}
 
 
+def category() -> Column:
+    return F.coalesce(F.lower(strip("furnished")), F.lit(""))
+
+
 def with_category_slot(df: DataFrame) -> DataFrame:
-    """Adds ``slot``, the rank of a row's category among those of its dataset."""
-    named = df.withColumn("_category", F.coalesce(F.lower(strip("furnished")), F.lit("")))
-    order = Window.partitionBy("dataset_id").orderBy(F.col("count").desc(), "_category")
-    ranks = named.groupBy("dataset_id", "_category").count().withColumn(
+    """Adds ``category`` and ``slot``, its rank among those of its dataset."""
+    named = df.withColumn("category", category())
+    order = Window.partitionBy("dataset_id").orderBy(F.col("count").desc(), "category")
+    ranks = named.groupBy("dataset_id", "category").count().withColumn(
         "slot", F.least(F.row_number().over(order) - 1, F.lit(CATEGORY_SLOTS - 1))
     )
-    return named.join(ranks.drop("count"), ["dataset_id", "_category"]).drop("_category")
+    return named.join(ranks.drop("count"), ["dataset_id", "category"])
 
 
 def feature_vector() -> Column:
@@ -96,7 +100,7 @@ def prepared_rows(rows: DataFrame, seed: int = 42) -> DataFrame:
         "row_id", "dataset_id", "kind", F.col("split").alias("part"),
         F.when(F.col("kind") == "classification", F.col("cls")).alias("cls"),
         F.when(F.col("kind") == "regression", y).otherwise(F.lit(0.0)).alias("y"),
-        feature_vector().alias("z"),
+        feature_vector().alias("z"), "category", "slot",
     )
 
 
@@ -332,6 +336,15 @@ def _preference(model: Column) -> Column:
     return F.coalesce(*[F.when(model == m, F.lit(i)) for i, m in enumerate(order)], F.lit(len(order)))
 
 
+def chosen_models(evaluation: DataFrame) -> DataFrame:
+    """The evaluation of the model that each dataset uses."""
+    w = Window.partitionBy("dataset_id").orderBy(
+        (F.col("beats_constant") | F.col("model").isin(*CONSTANT.values())).desc(),
+        F.col("selection_metric").desc_nulls_last(), _preference(F.col("model"))
+    )
+    return evaluation.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+
+
 class TabularModels:
     """Trained models of every tabular dataset, saved under ``model_dir``.
 
@@ -346,15 +359,12 @@ class TabularModels:
         prepared = prepared_rows(rows, seed)
         prepared.write.parquet(f"{base}/rows")
         self.data = spark.read.schema(prepared.schema).parquet(f"{base}/rows")
+        self.data.select("dataset_id", "category", "slot").distinct().write.parquet(f"{base}/categories")
         fit_models(self.data).write.parquet(f"{base}/models")
         self.models = spark.read.parquet(f"{base}/models")
         metrics(predictions(self.data, self.models)).write.parquet(f"{base}/evaluation")
         self.evaluation = spark.read.parquet(f"{base}/evaluation")
-        w = Window.partitionBy("dataset_id").orderBy(
-            (F.col("beats_constant") | F.col("model").isin(*CONSTANT.values())).desc(),
-            F.col("selection_metric").desc_nulls_last(), _preference(F.col("model"))
-        )
-        self.chosen = self.evaluation.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+        self.chosen = chosen_models(self.evaluation)
 
     def scores(self) -> DataFrame:
         """One row per dataset: the chosen model's test score against the
@@ -397,6 +407,23 @@ def train_tabular_models(
     return trained.scores(), trained.test_predictions()
 
 
+def score_rows(spark: SparkSession, rows: DataFrame, model_dir: str) -> DataFrame:
+    """Each row's prediction by the model that was saved for its dataset in ``model_dir``.
+
+    Only features are read. A category that the training rows lacked counts as a
+    rare one. Rows of datasets without a model are left out.
+    """
+    models, evaluation, categories = (spark.read.parquet(f"{model_dir.rstrip('/')}/{x}") for x in ("models", "evaluation", "categories"))
+    chosen = chosen_models(evaluation).select("dataset_id", "kind", "model")
+    named = rows.withColumn("category", category()).join(categories, ["dataset_id", "category"], "left")
+    data = named.withColumn("slot", F.coalesce("slot", F.lit(CATEGORY_SLOTS - 1))).join(chosen.select("dataset_id", "kind"), "dataset_id")
+    data = data.select(
+        "row_id", "dataset_id", "kind", F.lit("test").alias("part"), F.lit(None).cast("string").alias("cls"), F.lit(0.0).alias("y"), feature_vector().alias("z")
+    )
+    found = predictions(data, models.join(chosen.drop("kind"), ["dataset_id", "model"]))
+    return found.select("row_id", "dataset_id", F.col("predicted").alias("predicted_label"), "predicted_value")
+
+
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("dataset_id", "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
 

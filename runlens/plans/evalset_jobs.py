@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import evalsets as V
+from runlens.operators.word_search import word_search_recall
 from runlens.plans.common import table
 from runlens.plans.ledger_jobs import strip_sql
 
@@ -100,6 +101,13 @@ def build_slide_and_paper_qa_eval_sets(spark: SparkSession, base: str) -> DataFr
     return ev
 
 
+def retrieval_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """How well plain word search finds the gold documents of the binary-relevance set."""
+    q, j, c = _inputs(spark, base)
+    entries, _ = V.binary_relevance_eval_set(q, j, c)
+    return word_search_recall(entries, V.load_corpus_last_wins(c).filter("passage <> ''"))
+
+
 def eval_set_statistics(spark: SparkSession, base: str) -> DataFrame:
     """Size and make-up of the binary-relevance set per question source and category."""
     q, j, c = _inputs(spark, base)

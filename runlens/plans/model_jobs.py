@@ -26,6 +26,13 @@ def train_tabular_models(spark: SparkSession, base: str) -> DataFrame:
     return scores
 
 
+def score_rows_with_saved_models(spark: SparkSession, base: str) -> DataFrame:
+    """Every training row's prediction, by the models that a training run saved."""
+    rows, folder = table(spark, base, "training_rows"), _model_dir(spark)
+    M.TabularModels(spark, rows, folder)
+    return M.score_rows(spark, rows, folder)
+
+
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Actual x predicted class counts of each classifier on its test part."""
     _, predictions = M.train_tabular_models(spark, table(spark, base, "training_rows"), _model_dir(spark))

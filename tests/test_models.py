@@ -37,6 +37,27 @@ def test_models_beat_baselines_and_confusion_matrix_agrees(spark, sf001, tmp_pat
     assert {r.dataset_id for r in saved.select("dataset_id").distinct().collect()} == set(by_ds)
 
 
+def test_saved_models_score_rows_as_reported(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "training_rows")
+    trained = M.TabularModels(spark, rows, str(tmp_path / "m"))
+    reported = {r.dataset_id: r for r in trained.scores().collect()}
+    # Neither labels nor targets may matter; a category that no row had counts as a rare one.
+    blind = rows.withColumns({"label": F.lit("x"), "target": F.lit(None).cast("double")})
+    new = blind.limit(1).withColumns({"row_id": F.lit(-1).cast("long"), "furnished": F.lit("brand new"), "x1": F.lit(None).cast("double")})
+    found = M.score_rows(spark, blind.unionByName(new), str(tmp_path / "m"))
+    scored = found.toPandas()
+    assert len(scored) == rows.join(trained.chosen, "dataset_id", "left_semi").count() + 1
+    test = trained.data.filter("part = 'test'").select("row_id", "kind", "cls", "y").toPandas().merge(scored, on="row_id")
+    for dataset, g in test.groupby("dataset_id"):
+        if g["kind"].iloc[0] == "classification":
+            score = np.mean(g["predicted_label"] == g["cls"])
+            assert g["predicted_value"].isna().all()
+        else:
+            score = 1 - np.sum((g["y"] - g["predicted_value"]) ** 2) / np.sum((g["y"] - g["y"].mean()) ** 2)
+            assert g["predicted_label"].isna().all()
+        assert abs(score - reported[dataset].score) < 1e-9, dataset
+
+
 def test_leaderboard_metrics_recompute_from_predictions(spark, sf001, tmp_path):
     rows = read_table(spark, sf001, "training_rows")
     trained = M.TabularModels(spark, rows, str(tmp_path / "m"))

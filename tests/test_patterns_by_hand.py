@@ -78,6 +78,17 @@ def test_history_is_right_aligned(spark):
     assert found == {(label % "a", n - 2): f"r{n}" for n in range(3, 13)} | {(label % "b", 10): "r20", (label % "b", 9): "r22"}
 
 
+def test_settings_are_compared_within_runs(spark):
+    rows = [
+        ("f", 1, "r1", "b", "d", "p1", 0.25, None, "v/a"), ("f", 1, "r1", "b", "d", "p2", 0.75, None, "v/b"), ("f", 2, "r2", "b", "e", "p1", 1.0, None, "v/a"),
+        ("f", 3, "r3", "b", "d", "p1", 0.5, None, None), ("f", 3, "r3", "b", "d", "p2", 0.75, None, "v/a"), ("f", 3, "r3", "b", "d", "p3", None, None, "v/a"),
+    ]
+    found = {(r.setting, r.value): tuple(r)[2:] for r in P.rag_setting_effects(scored(spark, rows)).collect()}
+    model = {k[1]: v for k, v in found.items() if k[0] == "generation_model_id"}
+    assert model == {"v/a": (3, 3, 2 / 3, round((-0.25 + 0 + 0.125) / 3, 9)), "v/b": (1, 1, 0.75, 0.25), None: (1, 1, 0.5, -0.125)}
+    assert found["chunking_chunk_size", "512"] == (5, 3, 0.65, 0.0) and len(found) == 11
+
+
 def test_notebooks_of_the_best_pattern(spark):
     keys = [FOLDER % (run, "e", folder, name) for run, folder, name in [
         ("r1", "p2", "b.ipynb"), ("r1", "p2", "a.ipynb"), ("r1", "p1", "c.ipynb"), ("r1", "p2", "pattern.json"), ("r2", "p3", "d.ipynb"), ("r2", "p1", "e/f.ipynb")]]
