@@ -65,18 +65,16 @@ def dedupe_side(long_lb: DataFrame, batch: str, metric: str) -> DataFrame:
     return first_per_model(latest.filter(F.col("model").isNotNull()), metric)
 
 
-def compare_side(long_lb: DataFrame, batch: str, metric: str) -> DataFrame:
-    """Rows with a model first, then the latest collapse and first-row dedupe."""
-    rows = batch_rows(long_lb, batch).filter(F.col("model").isNotNull())
-    return first_per_model(latest_per_dataset(rows), metric)
+def latest_lines(long_lb: DataFrame, baseline: str, candidate: str) -> DataFrame:
+    """The model lines of both batches, of each dataset's latest runs only."""
+    return latest_per_dataset(long_lb.filter(F.col("batch_id").isin(baseline, candidate) & F.col("model").isNotNull()))
 
 
 def line_pairs(long_lb: DataFrame, baseline: str, candidate: str) -> DataFrame:
     """Datasets and models that both batches have: dataset_name, model and each
     side's line, b and c. Each batch is collapsed to its datasets' latest runs
     and then to a model's first line; both go through one pass."""
-    lines = long_lb.filter(F.col("batch_id").isin(baseline, candidate) & F.col("model").isNotNull())
-    both = latest_per_dataset(lines).groupBy("batch_id", "dataset_name", "model").agg(
+    both = latest_lines(long_lb, baseline, candidate).groupBy("batch_id", "dataset_name", "model").agg(
         F.min_by(F.struct("task_type", "metrics"), F.struct(*ORDER_KEY)).alias("line")
     )
     of = lambda batch: F.first(F.when(F.col("batch_id") == batch, F.col("line")), ignorenulls=True)
@@ -146,29 +144,20 @@ def unmatched_keys(long_lb: DataFrame, baseline: str, candidate: str, metric: st
     )
 
 
-def comparison_coverage(long_lb: DataFrame, baseline: str, candidate: str, metric: str = "accuracy") -> DataFrame:
-    """One row: matched pairs and distinct dataset counts per side, in one
-    aggregate over the tagged rows of the three inputs. A dataset name is
-    counted as a one-field struct, so NULL counts as one value."""
-    tagged = (
-        compare_batches(long_lb, baseline, candidate, metric).select(F.lit("m").alias("t"), "dataset_name")
-        .unionByName(compare_side(long_lb, baseline, metric).select(F.lit("b").alias("t"), "dataset_name"))
-        .unionByName(compare_side(long_lb, candidate, metric).select(F.lit("c").alias("t"), "dataset_name"))
-    )
-
-    def n_datasets(tag: str):
-        return F.count_distinct(F.when(F.col("t") == tag, F.struct("dataset_name")))
-
-    counts = tagged.agg(
-        F.count_if(F.col("t") == "m").alias("matched_pairs"),
-        n_datasets("b").alias("baseline_datasets"),
-        n_datasets("c").alias("candidate_datasets"),
-        n_datasets("m").alias("matched_datasets"),
-    )
-    return counts.select(
-        "matched_pairs", "baseline_datasets", "candidate_datasets", "matched_datasets",
-        F.when(F.col("baseline_datasets") > 0, F.col("matched_datasets") / F.col("baseline_datasets") * 100).alias("pct_baseline_matched"),
+def comparison_coverage(long_lb: DataFrame, baseline: str, candidate: str) -> DataFrame:
+    """One row: matched pairs and distinct dataset counts per side, in one pass
+    over both batches. A dataset name is counted as a one-field struct, so NULL
+    counts as one value."""
+    held = lambda batch: F.bool_or(F.col("batch_id") == batch)
+    keys = latest_lines(long_lb, baseline, candidate).groupBy("dataset_name", "model").agg(held(baseline).alias("b"), held(candidate).alias("c"))
+    datasets = lambda side: F.count_distinct(F.when(side, F.struct("dataset_name")))
+    both = F.col("b") & F.col("c")
+    counts = keys.agg(
+        F.count_if(both).alias("matched_pairs"), datasets(F.col("b")).alias("baseline_datasets"),
+        datasets(F.col("c")).alias("candidate_datasets"), datasets(both).alias("matched_datasets"),
     )
+    share = F.when(F.col("baseline_datasets") > 0, F.col("matched_datasets") / F.col("baseline_datasets") * 100)
+    return counts.withColumn("pct_baseline_matched", share)
 
 
 def changed_scores(compared: DataFrame, task_type: str = "all") -> DataFrame:

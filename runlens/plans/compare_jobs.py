@@ -47,7 +47,7 @@ def unmatched_compare_keys(spark: SparkSession, base: str) -> DataFrame:
 def comparison_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Matched pairs and dataset coverage of the comparison (one row)."""
     b, c = baseline_and_candidate(spark, base)
-    return C.comparison_coverage(long_lb(spark, base, [b, c]), b, c, METRIC)
+    return C.comparison_coverage(long_lb(spark, base, [b, c]), b, c)
 
 
 def changed_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_compare_deltas_keys_and_coverage(spark):
     assert all(r.improved and not r.lower_is_better for r in cmp.collect())
     only = rows_of(C.unmatched_keys(lb, B, K, "score_val"), "side", "dataset_name", "model")
     assert only == [("baseline_only", "ds_b", "m1"), ("candidate_only", "ds_c", "m1")]
-    cov = C.comparison_coverage(lb, B, K, "score_val").collect()[0]
+    cov = C.comparison_coverage(lb, B, K).collect()[0]
     assert (cov.matched_pairs, cov.baseline_datasets, cov.candidate_datasets, cov.matched_datasets) == (2, 2, 2, 1)
     assert cov.pct_baseline_matched == pytest.approx(50.0)
     cells = C.score_matrix(lb, K, "score_val")
