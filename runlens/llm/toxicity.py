@@ -144,6 +144,11 @@ def gather_evidence(ratios: DataFrame) -> Evidence:
     return Evidence(keys[order], numbers[order])
 
 
+def chances(words: int) -> float:
+    """How many different words a text has, as a logarithm that is 0 for 150 and falls little below 20."""
+    return log((words + 20) / 170)
+
+
 class WordScores:
     """Numbers of a text, from each word's log-likelihood ratio."""
 
@@ -151,10 +156,10 @@ class WordScores:
         self.evidence, self.words, self.known = evidence, {}, known
 
     def __call__(self, text: str) -> tuple[float, ...]:
-        """The ratio per word, the highest and the second highest of different words, and the logarithm of their number."""
+        """The ratio per word, the highest and the second highest of different words, and the chances that these had."""
         words = WORDS.findall(text.lower())
         if not words:
-            return 0.0, 0.0, 0.0, 0.0
+            return 0.0, 0.0, 0.0, chances(0)
         if len(self.words) > self.known:
             self.words.clear()
         distinct = set(words)
@@ -162,23 +167,27 @@ class WordScores:
             self.words.update(zip(new, self.evidence.of(new)))
         score = self.words.__getitem__
         best = sorted(map(score, distinct))[-2:]
-        return sum(map(score, words)) / len(words), max(best[-1], 0.0), max(best[0], 0.0) if len(best) > 1 else 0.0, log(len(distinct))
+        return sum(map(score, words)) / len(words), max(best[-1], 0.0), max(best[0], 0.0) if len(best) > 1 else 0.0, chances(len(distinct))
 
 
-# Weights that few labelled texts are held to: a word's evidence as it is, against long odds.
-EXPECTED = np.array([0.0, 1.0, 0.5, 0.0, -6.0])
+# Weights that few labelled texts are held to: a word's evidence as it is, against long odds, which
+# grow with the number of words that had a chance to look telling.
+EXPECTED = np.array([0.0, 1.0, 0.5, -1.0, -6.0])
 NUMBERS = ("mean", "best", "second", "words")
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights (the last for a constant) by Newton's method, drawn towards the expected ones."""
     x = np.c_[features, np.ones(len(features))]
+    loss = lambda w: np.logaddexp(0, np.where(labels == 1, -1, 1) * (x @ w)).sum() + ridge / 2 * ((w - EXPECTED) ** 2).sum()
     weights = EXPECTED.copy()
-    for _ in range(50):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - labels) + ridge * (weights - EXPECTED)
         bend = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(weights))
         step = np.linalg.solve(bend, slope)
+        while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:  # a whole step may lead too far
+            step /= 2
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
@@ -249,7 +258,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Toxici
     labelled = texts.filter(possible_members(counted.select("doc_id"))("doc_id")).join(counted.hint("merge"), "doc_id")
     counts = saved(gram_counts(labelled), "gram-counts")
     if not all(counts.agg(F.sum("ordinary"), F.sum("toxic")).first()):
-        return ToxicityModel(NO_EVIDENCE, EXPECTED)
+        return ToxicityModel(NO_EVIDENCE, np.r_[np.zeros(len(NUMBERS)), EXPECTED[-1]])
     evidence = gather_evidence(likelihood_ratios(counts))
     sample = texts.join(F.broadcast(known.filter("checks")), "doc_id")
     measured = measure(sample.select(F.col("toxic").cast("long").alias("doc_id"), "text"), evidence).toArrow()

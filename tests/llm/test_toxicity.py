@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from runlens.llm.toxicity import (
-    UNSEEN, ToxicityModel, fit_toxicity, gather_evidence, gram_counts, grams, likelihood_ratios, score_toxicity, without_toxic
+    EXPECTED, UNSEEN, ToxicityModel, fit_toxicity, gather_evidence, gram_counts, grams, likelihood_ratios, logistic,
+    score_toxicity, without_toxic
 )
 from tests.llm.rows import WORDS, documents
 
@@ -53,6 +54,17 @@ def test_without_labels_all_texts_score_alike(spark):
     assert score_toxicity(docs.filter("false"), model).count() == 0
 
 
+def test_weights_minimise_the_loss_on_few_texts():
+    """Features for which whole Newton steps lead ever further away."""
+    pick = np.random.default_rng(0)
+    for _ in range(30):
+        labels = (np.arange(25) < 4).astype(int)
+        x = np.c_[pick.normal(size=(25, 1)), pick.normal(3, 4, (25, 2)) * 3, pick.normal(size=(25, 1))]
+        weights = logistic(x, labels)
+        p = 1 / (1 + np.exp(-np.c_[x, np.ones(25)] @ weights))
+        assert np.abs(np.c_[x, np.ones(25)].T @ (p - labels) + weights - EXPECTED).max() < 1e-3
+
+
 def slow_ratio(toxic: Counter, ordinary: Counter):
     """The smoothed models written out: a function that gives any gram's log-likelihood ratio."""
     both = toxic + ordinary
@@ -99,7 +111,7 @@ def test_ratios_of_grams_words_and_texts(spark):
     text = "A rivet, a blorkz: stork? Blorkz 7"
     known = sorted(map(word, {"a", "rivet", "blorkz", "stork"}))
     mean = sum(map(word, ["a", "rivet", "a", "blorkz", "stork", "blorkz"])) / 6
-    numbers = [mean, max(known[-1], 0), max(known[-2], 0), log(4), 1]
+    numbers = [mean, max(known[-1], 0), max(known[-2], 0), log(24 / 170), 1]
     score = score_toxicity(documents(spark, [text]), ToxicityModel(evidence, weights)).first().score
     assert score == pytest.approx(1 / (1 + exp(-(weights @ numbers))), abs=1e-6)
 
