@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.exprs import md5_order, ordered_distinct_stripped, split_paragraphs, strip
+from runlens.functions.exprs import is_blank, md5_order, ordered_distinct_stripped, split_paragraphs, strip
 from runlens.sources.document_files import file_name
 
 EVAL_COLUMNS = ["question", "correct_answers", "correct_answer_document_ids"]
@@ -49,6 +49,12 @@ def load_corpus_last_wins(corpus: DataFrame) -> DataFrame:
     )
 
 
+def ids_with_text(corpus: DataFrame) -> DataFrame:
+    """The doc_ids of ``load_corpus_last_wins`` rows with a non-empty passage; no text is shuffled for them."""
+    lines = corpus.select("doc_id", "line_no", (~is_blank("title") | ~is_blank("text")).alias("has_text"))
+    return lines.groupBy("doc_id").agg(F.max_by("has_text", "line_no").alias("has_text")).filter("has_text").select("doc_id")
+
+
 def parse_judgements(judgements: DataFrame) -> DataFrame:
     rel = strip("relevance")
     grade = F.when(rel.rlike(r"^[+-]?\d+$"), rel.try_cast("int"))
@@ -77,7 +83,7 @@ def binary_relevance_eval_set(questions: DataFrame, judgements: DataFrame, corpu
     documents are skipped; a question is dropped only if none remain."""
     docs = load_corpus_last_wins(corpus).filter(F.col("passage") != "")
     pairs = parse_judgements(judgements).filter(F.col("grade") == 1).select("qid", "doc_id")
-    present = pairs.join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = pairs.join(ids_with_text(corpus), "doc_id", "left_semi")
     gold = _gold_lists(present)
     ev = _questions(questions).join(gold, "qid").select("qid", *EVAL_COLUMNS)
     kb_ids = ev.select(F.explode("correct_answer_document_ids").alias("doc_id")).distinct()

@@ -4,7 +4,8 @@ import random
 import re
 from math import log
 
-from runlens.operators.word_search import word_search_recall
+from runlens.operators import word_search as search
+from runlens.operators.word_search import word_search, word_search_recall
 
 
 def plain(question, docs, gold, k):
@@ -30,3 +31,26 @@ def test_equals_the_formula(spark):
         spark.createDataFrame(list(docs.items()), "doc_id string, passage string"), k=7,
     )
     assert {r.qid: tuple(r)[1:] for r in found.collect()} == {q: plain(x, docs, gold, 7) for q, x, gold in entries}
+
+
+def test_many_blocks_and_long_questions(spark, monkeypatch):
+    monkeypatch.setattr(search, "WORDS_PER_BLOCK", 300)
+    monkeypatch.setattr(search, "QUESTIONS_PER_BLOCK", 5)
+    pick = random.Random(5)
+    text = lambda n: " ".join(f"w{int(pick.paretovariate(0.5)) % 90}" for _ in range(n))
+    docs = {f"d{i:03}": text(pick.randint(1, 40)) for i in range(150)}
+    docs |= {f"copy{i}": docs["d007"] for i in range(9)}
+    entries = [(f"q{i}", text(3 + 4 * i), sorted(pick.sample(sorted(docs), 2))) for i in range(14)] + [("copied", docs["d007"], ["copy3"])]
+    found = word_search_recall(
+        spark.createDataFrame(entries, "qid string, question string, correct_answer_document_ids array<string>"),
+        spark.createDataFrame(list(docs.items()), "doc_id string, passage string"), k=6,
+    )
+    assert {r.qid: tuple(r)[1:] for r in found.collect()} == {q: plain(x, docs, gold, 6) for q, x, gold in entries}
+
+
+def test_matches_never_become_rows(spark):
+    questions = spark.createDataFrame([("q", "a stone")], "qid string, question string")
+    found = word_search(questions, spark.createDataFrame([("d", "A river")], "doc_id string, passage string"))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.doc_id, r.place) for r in found.collect()] == [("d", 1)]
+    assert word_search(questions, spark.createDataFrame([], "doc_id string, passage string")).count() == 0
