@@ -28,7 +28,8 @@ def with_neighbours(paths: DataFrame, texts: DataFrame) -> DataFrame:
     """Adds to each distinct ``text`` the last path up to it (``before``) and the first from it on (``after``).
 
     ``paths`` has one column, path. Both are sorted together in ranges; a range
-    learns from a table of one row per range what the others hold.
+    learns from a table of one row per range what the others hold. What follows a row is
+    looked up in descending order, since a window to the end is read again for each row.
     """
     checkpoint_dir(texts.sparkSession)
     rows = paths.select(F.col("path").alias("text"), "path").unionByName(texts.select("text"), allowMissingColumns=True)
@@ -36,15 +37,15 @@ def with_neighbours(paths: DataFrame, texts: DataFrame) -> DataFrame:
     ranges = rows.repartitionByRange("text").withColumn("part", F.spark_partition_id()).checkpoint()
 
     edges = ranges.groupBy("part").agg(F.min("path").alias("first"), F.max("path").alias("last"))
-    by_part = Window.orderBy("part")
+    up_to = lambda window, last: window.rowsBetween(Window.unboundedPreceding, last)
     edges = edges.select(
         "part",
-        F.max("last").over(by_part.rowsBetween(Window.unboundedPreceding, -1)).alias("last_before"),
-        F.min("first").over(by_part.rowsBetween(1, Window.unboundedFollowing)).alias("first_after"),
+        F.max("last").over(up_to(Window.orderBy("part"), -1)).alias("last_before"),
+        F.min("first").over(up_to(Window.orderBy(F.desc("part")), -1)).alias("first_after"),
     )
-    own = Window.partitionBy("part").orderBy("text")
-    before = F.max("path").over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.min("path").over(own.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    own = Window.partitionBy("part")
+    before = F.max("path").over(up_to(own.orderBy("text"), Window.currentRow))
+    after = F.min("path").over(up_to(own.orderBy(F.desc("text")), Window.currentRow))
     found = ranges.withColumns({"before": before, "after": after}).join(edges, "part")
     found = found.select("text", F.coalesce("before", "last_before").alias("before"), F.coalesce("after", "first_after").alias("after"))
     return texts.select("text").distinct().join(found, "text")

@@ -3,7 +3,7 @@
 import os
 import random
 
-from runlens.operators.closest import closest_paths
+from runlens.operators.closest import closest_paths, with_neighbours
 
 
 def plain(key, stored):
@@ -33,3 +33,10 @@ def test_ties_and_nothing_stored(spark):
     assert found(spark, ["b/z", "q", "b/x.csv"], stored) == [("b/x.csv", "./b/x.csv", 7, True), ("b/z", "b/a.csv", 2, False), ("q", "a", 0, False)]
     assert found(spark, ["q"], [None]) == [("q", None, 0, False)]
     assert found(spark, [None], ["q"]) == []
+
+
+def test_no_window_is_read_again_for_each_row(spark):
+    paths = spark.createDataFrame([("a/b",), ("a/d",)], "path string")
+    found = with_neighbours(paths, spark.createDataFrame([("a/c",), ("b",)], "text string"))
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+    assert sorted(map(tuple, found.collect())) == [("a/c", "a/b", "a/d"), ("b", "a/d", None)]
