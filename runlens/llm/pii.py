personal_data: search for numbers without trying every letter

Symptom: personal_data spent 534 CPU seconds per GB of documents, 516 of them in Python.
Evidence: The patterns for addresses and numbers began with a look behind, so a search tried every character of a text; over plain prose this took 218 seconds per GB in each of the two passes.
Fix: The patterns begin with the digit or sign that a match begins with, texts without digits skip the number patterns, and card numbers need 14 digits to match at all. The spans found are the same.
Effect: at 0.6 GB of input CPU 654 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3183 -> 807 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 49 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 284 -> 191 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -26,9 +26,11 @@ KINDS = ("email", "ip", "card", "phone")
 
 LOCAL_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# What may not stand before a match is looked at after the match's first character: a search passes
+# over letters quickly only if the pattern begins with the characters that a match begins with.
 # A match never starts within a run of digits, as it would have started with the run.
-IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
-CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*(?:\.[0-9]+){3}")
+CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9]){13,}")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Looser shapes of the same kinds, each a whole number or address of its own.
@@ -39,11 +41,23 @@ PROPOSALS = {
         r"| at [A-Za-z0-9-]{1,63}(?: dot [A-Za-z]{2,10}){1,3})(?![\w@-])",
         re.ASCII,
     ),
-    "ip": re.compile(r"(?<![\w.:])(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7})(?![\w:]|\.[0-9])", re.ASCII),
-    "card": re.compile(r"(?<![\w+.-])(?:[0-9]{13,19}|[0-9]{4}(?:([ -])[0-9]{4})(?:\1[0-9]{4}){2}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})(?![\w-]|\.[0-9])", re.ASCII),
-    "phone": re.compile(r"(?<![\w+.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-]|\.[0-9])", re.ASCII),
+    "ip": re.compile(r"[0-9](?<![\w.:][0-9])[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?![\w:]|\.[0-9])", re.ASCII),
+    "ipv6": re.compile(r"(?<![\w.:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![\w:]|\.[0-9])", re.ASCII),
+    "card": re.compile(
+        r"[0-9](?<![\w+.-][0-9])(?:[0-9]{12,18}|[0-9]{3}(?:([ -])[0-9]{4})(?:\1[0-9]{4}){2}|[0-9]{3}([ -])[0-9]{6}\2[0-9]{5})(?![\w-]|\.[0-9])",
+        re.ASCII,
+    ),
+    "phone": re.compile(
+        r"[+(0-9](?<![\w+.-].)(?:"
+        r"(?<=\+)[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])"
+        r"|(?<=\()[0-9]{2,4}\) ?"
+        r"|(?<=[0-9])[0-9]{1,3}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-]|\.[0-9])",
+        re.ASCII,
+    ),
 }
-HINTS = {"email": re.compile(r"[(\[]at[)\]]| dot ")}  # without these no such shape occurs
+# Without these no such shape occurs.
+EMAIL_HINTS = (" dot ", "(at)", "[at]", "(at]", "[at)")
+IPV6_HINT = re.compile(r":[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){6}")
 
 # Common endings of mail addresses; first digits of card issuers; calling codes with many subscribers.
 MAIL_ENDINGS = frozenset("com org net edu gov info io co de fr es it uk eu us ca au in br mx nl ch".split())
@@ -59,6 +73,10 @@ CUES = {
 OTHER_CUES = frozenset("version section chapter isbn issn order invoice item page build release figure table".split())
 
 
+def has_digits(text: str) -> bool:
+    return any(x in text for x in string.digits)
+
+
 def digits(text: str) -> str:
     return "".join(x for x in text if "0" <= x <= "9")
 
@@ -99,12 +117,22 @@ def emails(text: str):
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind's number, end) of what the fixed rules find, in order."""
     found = [(a, 0, b) for a, b in emails(text)]
-    for kind, pattern, holds in ((1, IP, is_ip), (2, CARD, is_card), (3, PHONE, is_phone)):
-        if kind != 3 or "+" in text:
+    if has_digits(text):
+        for kind, pattern, holds in ((1, IP, is_ip), (2, CARD, is_card), (3, PHONE, is_phone)):
             found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if holds(m.group())]
     return sorted(found)
 
 
+def possible_shapes(text: str) -> list[tuple[int, str]]:
+    """(kind's number, name) of the looser shapes that a text may hold, by signs that are quick to find."""
+    shapes = [(1, "ip"), (2, "card"), (3, "phone")] if has_digits(text) else []
+    if any(x in text for x in EMAIL_HINTS):
+        shapes.append((0, "email"))
+    if IPV6_HINT.search(text):
+        shapes.append((1, "ipv6"))
+    return shapes
+
+
 def test_vote(kind: int, text: str) -> int:
     """Checksum, range or length of what stands in the span."""
     if kind == 0:
@@ -142,11 +170,8 @@ class Proposal:
 
 def proposals(text: str, spans: list[tuple[int, int, int]]) -> list[Proposal]:
     """What the rules found and what the looser shapes add, with the labelers' votes."""
-    rules, found = set(spans), []
-    for kind, name in enumerate(KINDS):
-        if name in HINTS and not HINTS[name].search(text):
-            continue
-        found += [(m.start(), kind, m.end()) for m in PROPOSALS[name].finditer(text)]
+    rules = set(spans)
+    found = [(m.start(), kind, m.end()) for kind, name in possible_shapes(text) for m in PROPOSALS[name].finditer(text)]
     out = []
     for start, kind, end in sorted(rules.union(found)):
         inside, before = text[start:end], text[max(0, start - 48) : start]
