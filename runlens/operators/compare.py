tabular_score_history: shuffle only the score, not all metrics

Symptom: tabular_score_history shuffled 153 MB for 0.05 GB of ledger and leaderboard tables.
Evidence: The join that keeps each dataset's latest runs and the choice of a model's first line carried all metrics, run ids and task types (39 and 25 MB). The ledger was read and shuffled twice, as its two uses asked for different columns.
Fix: The score is taken out of the metrics before the join, and only columns that decide which line counts go with it. Both uses of the ledger now need the same columns, so Spark shuffles it once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 776 -> 732 s, shuffle 1.63 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.27 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 505 -> 438 MB; at 6 GB of input CPU 2021 -> 1779 s, shuffle 9.71 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.64 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 591 -> 480 MB; with hot keys, at 1 GB of input CPU 705 -> 647 s, shuffle 1.50 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 579 -> 545 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.exprs import batch_time, pct_change, strip
@@ -40,13 +40,11 @@ def latest_per_dataset(rows: DataFrame) -> DataFrame:
     return j.filter(F.col("_mx").isNull() | (F.col("finished_at") == F.col("_mx"))).drop("_mx")
 
 
-def first_per_model(rows: DataFrame, metric: str) -> DataFrame:
+def first_per_model(rows: DataFrame, score: Column, carry: Sequence[str] = ("run_id", "task_type", "finished_at")) -> DataFrame:
     """One row per (batch_id, dataset_name, model): the first by
-    (source_file, row_seq, rank); score = metrics[metric]; n_dropped counts the
-    other rows of the key."""
-    keep = F.struct(
-        "run_id", "task_type", F.col("metrics")[metric].alias("score"), "finished_at"
-    )
+    (source_file, row_seq, rank), with its score and the columns ``carry``;
+    n_dropped counts the other rows of the key."""
+    keep = F.struct(score.alias("score"), *carry)
     agg = rows.groupBy("batch_id", "dataset_name", "model").agg(
         F.min_by(keep, F.struct(*ORDER_KEY)).alias("k"),
         (F.count(F.lit(1)) - 1).alias("n_dropped"),
@@ -62,7 +60,7 @@ def dedupe_side(long_lb: DataFrame, batch: str, metric: str) -> DataFrame:
     """Collapse to the latest run (all rows of the batch), then keep the first
     row per (dataset, model) among rows with a model."""
     latest = latest_per_dataset(batch_rows(long_lb, batch))
-    return first_per_model(latest.filter(F.col("model").isNotNull()), metric)
+    return first_per_model(latest.filter(F.col("model").isNotNull()), F.col("metrics")[metric])
 
 
 def latest_lines(long_lb: DataFrame, baseline: str, candidate: str) -> DataFrame:
@@ -177,7 +175,7 @@ def matrix_cells(long_lb: DataFrame, batches: Sequence[str], metric: str, latest
     rows = rows.filter(
         F.col("dataset_name").isNotNull() & F.col("model").isNotNull() & F.col("metrics")[metric].isNotNull()
     ).withColumn("dataset_name", strip("dataset_name"))
-    return first_per_model(rows, metric).select("batch_id", "dataset_name", "model", "score")
+    return first_per_model(rows, F.col("metrics")[metric]).select("batch_id", "dataset_name", "model", "score")
 
 
 def score_matrix(long_lb: DataFrame, batch: str, metric: str = "accuracy", latest: bool = True, task_type: str = "all") -> DataFrame:
@@ -218,10 +216,16 @@ def aligned_score_matrix(long_lb: DataFrame, baseline: str, candidate: str, metr
 
 def batch_entries(long_lb: DataFrame, metric: str = "accuracy") -> DataFrame:
     """dedupe per (well-formed batch, dataset, model) with a score, all batches
-    at once (the grouping carries batch_id)."""
-    rows = long_lb.filter(batch_time("batch_id").isNotNull())
+    at once (the grouping carries batch_id).
+
+    The score is taken out of the metrics before the rows are shuffled, and only
+    columns that decide which row counts go with it. Both uses of the ledger then
+    need the same columns, so it is shuffled once for both."""
+    rows = long_lb.filter(batch_time("batch_id").isNotNull()).select(
+        "batch_id", "dataset_name", "finished_at", "model", *ORDER_KEY, F.col("metrics")[metric].alias("score")
+    )
     latest = latest_per_dataset(rows).filter(F.col("model").isNotNull())
-    firsts = first_per_model(latest, metric)
+    firsts = first_per_model(latest, F.col("score"), carry=())
     return firsts.filter(F.col("score").isNotNull() & F.col("dataset_name").isNotNull())
 
 

@@ -85,6 +85,28 @@ def test_odd_rows(spark):
     assert changed == [("ds_a", "m1"), ("ds_a", "m2")]
 
 
+def test_batch_entries_of_odd_rows(spark):
+    fb = f"results/tabular/{B}/aggregated/results.csv"
+    rows = base_rows() + [
+        # The first delivered line of a model decides, also if it has no score; so does a later run without models.
+        (B, fb, 4, 1, "no_score", t(1, 1), "r", "m1", {"accuracy": 0.5}, "binary"),
+        (B, fb, 5, 1, "no_score", t(1, 1), "r", "m1", {"score_val": 0.5}, "binary"),
+        (B, fb, 6, 1, "no_models", t(1, 1), "r", "m1", {"score_val": 0.5}, "binary"),
+        (B, fb, 7, None, "no_models", t(1, 2), "s", None, None, "binary"),
+        # Without any time all rows count, and a row that comes twice counts once.
+        (B, fb, 9, 1, "no_time", None, "r", "m1", {"score_val": 0.2}, None),
+        (B, fb, 8, 1, "no_time", None, "r", "m1", {"score_val": 0.3}, None),
+        (B, fb, 8, 1, "no_time", None, "r", "m1", {"score_val": 0.3}, None),
+        (B, fb, 10, 1, None, t(1, 1), "r", "m1", {"score_val": 0.5}, "binary"),
+        ("latest", fb, 11, 1, "ds_a", t(1, 1), "r", "m1", {"score_val": 0.5}, "binary"),
+    ]
+    entries = C.batch_entries(spark.createDataFrame(rows, SCHEMA), "score_val")
+    assert rows_of(entries, "batch_id", "dataset_name", "model", "score") == [
+        (B, "ds_a", "m1", 0.85), (B, "ds_a", "m2", 0.75), (B, "ds_b", "m1", 0.9), (B, "no_time", "m1", 0.3),
+        (K, "ds_a", "m1", 0.88), (K, "ds_a", "m2", 0.8), (K, "ds_c", "m1", 0.5),
+    ]
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 7])
 def test_partition_invariance(spark, partitions):
     lb = spark.createDataFrame(base_rows(), SCHEMA).repartition(partitions)

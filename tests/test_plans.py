@@ -70,6 +70,13 @@ def test_comparison_prunes_ledger_columns(spark, sf0001):
         assert "metrics_blob" not in s and "error" not in s, s
 
 
+@pytest.mark.parametrize("job", [compare_jobs.tabular_score_history, compare_jobs.consecutive_batch_deltas])
+def test_score_series_read_the_same_ledger_columns_twice(spark, sf0001, job):
+    """Only then is the ledger shuffled once for both of its uses."""
+    schemas = read_schemas(plan_text(job(spark, sf0001)), "run_ledger")
+    assert len(schemas) == 2 and len(set(schemas)) == 1, schemas
+
+
 @pytest.mark.parametrize(
     "job, tables",
     [
