@@ -31,13 +31,13 @@ def lower_is_better(metric: str) -> bool:
 
 def latest_per_dataset(rows: DataFrame) -> DataFrame:
     """Per (batch_id, dataset_name), NULL name being one group: keep every row
-    at the group's greatest finished_at; groups with no finished_at keep all."""
+    at the group's greatest finished_at; groups with no finished_at keep all.
+
+    A semi join, because Spark can move it below the join of runs and model
+    lines, so that only the latest runs meet their lines."""
     mx = rows.groupBy("batch_id", "dataset_name").agg(F.max("finished_at").alias("_mx"))
-    j = rows.join(
-        mx,
-        (rows.batch_id == mx.batch_id) & rows.dataset_name.eqNullSafe(mx.dataset_name),
-    ).drop(mx.batch_id, mx.dataset_name)
-    return j.filter(F.col("_mx").isNull() | (F.col("finished_at") == F.col("_mx"))).drop("_mx")
+    group = (rows.batch_id == mx.batch_id) & rows.dataset_name.eqNullSafe(mx.dataset_name)
+    return rows.join(mx, group & (mx["_mx"].isNull() | (rows.finished_at == mx["_mx"])), "left_semi")
 
 
 def first_per_model(rows: DataFrame, score: Column, carry: Sequence[str] = ("run_id", "task_type", "finished_at")) -> DataFrame:
@@ -218,14 +218,16 @@ def batch_entries(long_lb: DataFrame, metric: str = "accuracy") -> DataFrame:
     """dedupe per (well-formed batch, dataset, model) with a score, all batches
     at once (the grouping carries batch_id).
 
-    The score is taken out of the metrics before the rows are shuffled, and only
-    columns that decide which row counts go with it. Both uses of the ledger then
-    need the same columns, so it is shuffled once for both."""
+    Only columns that decide which row counts are selected, so both uses of the
+    ledger need the same ones and share its shuffle. The score is computed after
+    the latest runs are chosen: Spark moves a semi join only below columns that
+    are passed on as they are."""
     rows = long_lb.filter(batch_time("batch_id").isNotNull()).select(
-        "batch_id", "dataset_name", "finished_at", "model", *ORDER_KEY, F.col("metrics")[metric].alias("score")
+        "batch_id", "dataset_name", "finished_at", "model", *ORDER_KEY, "metrics"
     )
     latest = latest_per_dataset(rows).filter(F.col("model").isNotNull())
-    firsts = first_per_model(latest, F.col("score"), carry=())
+    scored = latest.withColumn("score", F.col("metrics")[metric]).drop("metrics")
+    firsts = first_per_model(scored, F.col("score"), carry=())
     return firsts.filter(F.col("score").isNotNull() & F.col("dataset_name").isNotNull())
 
 

@@ -53,14 +53,18 @@ def rank_documents(lines: DataFrame, doc_key: Sequence[str] = DOC_KEY) -> DataFr
 
 
 def chosen_documents(lines: DataFrame) -> DataFrame:
-    """Keep only the lines of each run's preferred document."""
+    """Keep only the lines of each run's preferred document.
+
+    The run's lines are sorted by document, which ``rank_documents`` needs too,
+    so that one sort serves both.
+    """
     pref = F.struct(
         order_rank("source", SOURCE_ORDER).alias("s"),
         order_rank("folder", FOLDER_ORDER).alias("f"),
         F.col("folder").alias("folder_name"),
         F.col("source").alias("source_name"),
     )
-    w = Window.partitionBy("run_id")
+    w = Window.partitionBy("run_id").orderBy("source", "folder").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         lines.withColumn("_pref", pref)
         .withColumn("_best", F.min("_pref").over(w))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from runlens.operators import leaderboard as LB
 from runlens.plans import (
     blob_jobs,
     compare_jobs,
@@ -18,6 +19,7 @@ from runlens.plans import (
     pattern_jobs,
     sampling_jobs,
 )
+from runlens.sources.tables import read_table
 
 JOBS = [
     ledger_jobs.build_run_ledger,
@@ -77,6 +79,21 @@ def test_score_series_read_the_same_ledger_columns_twice(spark, sf0001, job):
     assert len(schemas) == 2 and len(set(schemas)) == 1, schemas
 
 
+@pytest.mark.parametrize("job", [compare_jobs.tabular_score_history, compare_jobs.consecutive_batch_deltas])
+def test_score_series_join_only_the_latest_runs_to_their_lines(spark, sf0001, job):
+    # The plan tree prints a join above its inputs.
+    joins = re.findall(r"Join (\w+), (.*)", job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString())
+    assert [kind for kind, _ in joins] == ["Inner", "LeftSemi"], joins
+    assert "run_id" in joins[0][1] and "finished_at" in joins[1][1]
+
+
+def test_documents_are_chosen_and_ranked_with_two_sorts(spark, sf0001):
+    """The choice of a run's document and the document's first line share a sort; ranking needs its own."""
+    lines = read_table(spark, sf0001, "leaderboard_rows")
+    ranked = LB.rank_documents(LB.chosen_documents(lines))
+    assert len(re.findall(r"Sort \[", ranked._jdf.queryExecution().executedPlan().toString())) == 2
+
+
 @pytest.mark.parametrize(
     "job, tables",
     [
@@ -113,7 +130,6 @@ def test_model_statistics_aggregate_partially_before_the_shuffle(spark, sf0001):
     rows are combined map-side again, and Python solves only the summed
     rows; no row-at-a-time Python evaluation anywhere."""
     from runlens.operators import models as M
-    from runlens.sources.tables import read_table
 
     data = M.prepared_rows(read_table(spark, sf0001, "training_rows"))
     # The plan tree prints a node above its inputs.
